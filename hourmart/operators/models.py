@@ -88,8 +88,11 @@ def dim_condition(weather_conditions: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(history: DataFrame) -> DataFrame:
-    """Observation fact: re-hashed keys, the seven measures and the load time."""
+def fact_rows(history: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Observation fact: re-hashed keys, the seven measures and the load time.
+
+    ``extra`` history columns (such as a partition column) are carried along.
+    """
     cols = [
         F.col("weather_data_id"),
         date_key("validdate").alias("date_id"),
@@ -100,6 +103,7 @@ def fact_rows(history: DataFrame) -> DataFrame:
         cols.append(F.col(business))
         cols.append(text_key(f"{business}_unit").alias(f"{business}_unit_id"))
     cols.append(F.col("load_timestamp"))
+    cols += [F.col(c) for c in extra or []]
     return history.select(*cols)
 
 

@@ -152,11 +152,13 @@ class Store:
         name: str,
         batch: DataFrame,
         keys: Sequence[str],
-        time_column: str,
+        time_column: str | None,
         sequence_by: str | None = None,
     ) -> None:
         """Merge ``batch`` into a table partitioned by the date of ``time_column``.
 
+        With ``time_column=None`` the batch already carries the partition column.
+
         Without ``sequence_by`` an incoming row replaces the stored row of its
         key entirely (NULLs included); with it the row with the greatest
         ``sequence_by`` wins, whichever side it comes from.  Stored keys not in
@@ -165,7 +167,8 @@ class Store:
         """
         keys = list(keys)
         target = self.path(layer, name)
-        batch = batch.withColumn(PARTITION_COLUMN, utc_day(time_column))
+        if time_column is not None:
+            batch = batch.withColumn(PARTITION_COLUMN, utc_day(time_column))
 
         batch_dir = self._side("batch", layer, name)
         batch.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(batch_dir)
@@ -218,6 +221,16 @@ class Store:
                 remove_own_folder(self.spark, d)
         return done
 
+    def materialize(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+        """Write ``df`` to a side folder of this run and read it back (cuts lineage)."""
+        side = f"{self.root}/_side/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(side)
+        return self.spark.read.parquet(side), side
+
+    def release(self, side: str) -> None:
+        """Remove a side folder made by :meth:`materialize`."""
+        remove_own_folder(self.spark, side)
+
     def insert_new(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows of ``batch`` whose key is not stored yet; stored rows stay."""
         stored = self.read(layer, name)
