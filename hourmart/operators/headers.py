@@ -120,6 +120,18 @@ def stage_columns(specs: list[str], available: list[str]) -> list[F.Column]:
     return values + units
 
 
+def stage_rows(provider_rows: DataFrame, specs: list[str], load_time: F.Column) -> DataFrame:
+    """Provider rows in staging shape with a load time (a literal clock or a column)."""
+    from hourmart.sources.schemas import WEATHER_RAW
+
+    projected = provider_rows.select(
+        *KEY_COLUMNS,
+        *stage_columns(specs, provider_rows.columns),
+        load_time.cast("timestamp_ntz").alias("load_timestamp"),
+    )
+    return conform(projected, WEATHER_RAW, "weather_raw")
+
+
 def header_normalize(provider_rows: DataFrame, specs: list[str]) -> DataFrame:
     """Provider rows in staging shape: values and unit columns, keys copied.
 

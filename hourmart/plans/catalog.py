@@ -21,7 +21,8 @@ from hourmart.plans import jobs
 from hourmart.session import scratch_folder
 from hourmart.sources.schemas import WEATHER_RAW
 from hourmart.sources.store import PARTITION_COLUMN, Store
-from hourmart.sources.tables import Tables
+from hourmart.sources.tables import Tables, provider_landing_pattern
+from hourmart.streaming import ingest as streams
 
 
 # -- analytics -----------------------------------------------------------------
@@ -453,3 +454,47 @@ def history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, scratch_folder(spark, "rebuild"))
     jobs.history_rebuild(spark, store, jobs.Sources.from_folder(spark, folder))
     return store.read(*jobs.FACT).drop(PARTITION_COLUMN)
+
+
+# -- streaming over the landed files of the folder ---------------------------------
+def _stream_store(spark: SparkSession, purpose: str) -> tuple[Store, str]:
+    root = scratch_folder(spark, purpose)
+    return Store(spark, f"{root}/store"), f"{root}/checkpoint"
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed provider files streamed into the keyed history (newest delivery wins)."""
+    store, checkpoint = _stream_store(spark, "stream-ingest")
+    t = Tables(spark, folder)
+    streams.stream_ingest(spark, provider_landing_pattern(folder), store, checkpoint, t.data_parameters)
+    return _read_history(store)
+
+
+def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed provider rows with exact repeat deliveries dropped."""
+    store, checkpoint = _stream_store(spark, "stream-dedupe")
+    streams.stream_dedupe(spark, provider_landing_pattern(folder), store, checkpoint)
+    return store.read(*streams.DEDUPED).drop(PARTITION_COLUMN)
+
+
+def stream_staging_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed provider rows appended to staging as they arrive."""
+    store, checkpoint = _stream_store(spark, "stream-staging")
+    t = Tables(spark, folder)
+    streams.stream_staging_append(spark, provider_landing_pattern(folder), store, checkpoint, t.data_parameters)
+    return store.read(*streams.LANDED_STAGING).drop(PARTITION_COLUMN)
+
+
+def stream_location_watermarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest hour and delivery per delivered coordinate pair, tracked while files land."""
+    store, checkpoint = _stream_store(spark, "stream-marks")
+    streams.stream_location_watermarks(spark, provider_landing_pattern(folder), store, checkpoint)
+    return store.read(*streams.LOCATION_MARKS)
+
+
+def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-country daily summary kept current while files land."""
+    store, checkpoint = _stream_store(spark, "stream-summary")
+    t = Tables(spark, folder)
+    streams.stream_daily_summary(spark, provider_landing_pattern(folder), store, checkpoint, t.location_parameters)
+    return store.read(*streams.DAILY_SUMMARY).drop(PARTITION_COLUMN)

@@ -128,7 +128,7 @@ def validate_headers(spark: SparkSession, provider_rows: DataFrame, data_paramet
 
 def stage(extracted: DataFrame, specs: list[str], load_time: F.Column) -> DataFrame:
     """Split unit headers and stamp the load time: rows in staging shape."""
-    return headers.header_normalize(extracted, specs).withColumn("load_timestamp", load_time.cast("timestamp_ntz"))
+    return headers.stage_rows(extracted, specs, load_time)
 
 
 def provider_stage(
@@ -338,11 +338,7 @@ def late_correction_backfill(spark: SparkSession, store: Store, src: Sources, cl
 def landed_history(provider_rows: DataFrame, specs: list[str]) -> DataFrame:
     """History rows from the whole landing archive: newest delivery per key, stamped with its arrival."""
     newest = latest_provider_rows(provider_rows)
-    staged = headers.header_normalize(newest, specs).join(
-        newest.select(*PROVIDER_KEYS, "received_at"), PROVIDER_KEYS
-    )
-    staged = staged.withColumn("load_timestamp", F.col("received_at")).drop("received_at")
-    return models.history_rows(staged)
+    return models.history_rows(headers.stage_rows(newest, specs, F.col("received_at")))
 
 
 def history_rebuild(spark: SparkSession, store: Store, src: Sources) -> None:

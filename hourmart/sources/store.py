@@ -231,6 +231,26 @@ class Store:
         """Remove a side folder made by :meth:`materialize`."""
         remove_own_folder(self.spark, side)
 
+    def overwrite_partitions(self, layer: str, name: str, df: DataFrame, label: str) -> None:
+        """Replace exactly the ``obs_date`` partitions present in ``df``; others stay."""
+        side = self._side(label, layer, name)
+        df.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(side)
+        self._commit_partitions(side, self.path(layer, name))
+
+    def merge_small(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str], label: str) -> None:
+        """Keyed merge into an unpartitioned table sized by its keys (one row per location).
+
+        The merged table is written to a side folder first and then replaces
+        the stored one, so the table is never read while it is overwritten.
+        """
+        keys = list(keys)
+        stored = self.read(layer, name)
+        merged = batch if stored is None else stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        side = self._side(label, layer, name)
+        merged.write.parquet(side)
+        self.replace(layer, name, self.spark.read.parquet(side))
+        remove_own_folder(self.spark, side)
+
     def insert_new(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows of ``batch`` whose key is not stored yet; stored rows stay."""
         stored = self.read(layer, name)
