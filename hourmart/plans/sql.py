@@ -1,24 +1,26 @@
 """The plain-SQL statements that accompany queries as their own tests.
 
-Each statement lives in a ``.sql`` file beside the operator it describes and
-states, over the source tables registered as views, exactly what the query
-returns.
+Each statement lives in a ``<query>.sql`` file beside the operator module it
+describes and states, in DuckDB SQL over the source tables registered as
+views under their own names, what the query returns.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-# query name -> (package holding the file, file name)
-_STATEMENTS = {
-    "daily_summary": ("hourmart.operators", "daily_summary.sql"),
-}
+PACKAGES = ("hourmart.operators",)
 
 
-def statement(name: str) -> str:
-    package, file = _STATEMENTS[name]
-    return resources.files(package).joinpath(file).read_text()
+def statements() -> dict[str, str]:
+    """Query name -> SQL text, for every statement shipped with the library."""
+    out: dict[str, str] = {}
+    for package in PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))
 
 
-def statements() -> dict[str, str]:
-    return {name: statement(name) for name in _STATEMENTS}
+def statement(name: str) -> str:
+    return statements()[name]
