@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.functions import keys
-from hourmart.operators import analytics, headers, models, planning, quality, series, spatial
+from hourmart.operators import analytics, headers, learn, models, planning, quality, series, spatial
 from hourmart.operators import config as cfg
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.plans import jobs
@@ -498,3 +498,26 @@ def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     streams.stream_daily_summary(spark, provider_landing_pattern(folder), store, checkpoint, t.location_parameters)
     return store.read(*streams.DAILY_SUMMARY).drop(PARTITION_COLUMN)
+
+
+# -- learning -------------------------------------------------------------------------
+def condition_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted condition of every hour delivered without a symbol."""
+    t = Tables(spark, folder)
+    return learn.condition_classifier(t.provider_rows, t.weather_conditions).predictions
+
+
+def temperature_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-hour temperature forecasts over the held-out later months."""
+    return learn.temperature_nowcast(Tables(spark, folder).provider_rows).predictions
+
+
+def climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Climate type of every delivered coordinate pair."""
+    t = Tables(spark, folder)
+    return learn.climate_clusters(t.provider_rows, t.location_parameters)
+
+
+def precipitation_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled precipitation of every hour delivered without a valid reading."""
+    return learn.precipitation_imputation(Tables(spark, folder).provider_rows).predictions
