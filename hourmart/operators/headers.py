@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,50 +58,57 @@ class Spec:
         return None if self.is_symbol else f"{self.staging_column}_unit"
 
 
-def column_form(spec: F.Column) -> F.Column:
-    return F.replace(F.lower(spec), F.lit(":"), F.lit("__"))
+def classify_headers(columns: list[str], specs: list[str]) -> list[tuple[str, str, str, str | None, bool]]:
+    """(column_name, status, name, unit, ok) for every landed column and missing spec.
 
-
-def header_validate(spark: SparkSession, columns: list[str], specs: DataFrame) -> DataFrame:
-    """Classify every landed column against the active specs.
-
-    ``columns`` is the landed schema (metadata, not data); ``specs`` is the
-    output of :func:`hourmart.operators.config.parameter_specs`.  Every row
-    carries ``ok``: False when any column is invalid, unknown or missing.
+    ``key`` for lat, lon, validdate; ``landing`` for received_at; ``requested``
+    for the column form of an active spec; ``invalid`` for a name with two or
+    more ``__``; ``not_requested`` for another name with one ``__``;
+    ``unknown`` otherwise; plus ``missing`` for each spec whose column form is
+    absent.  ``ok`` is the same on every row: no invalid, unknown or missing.
     """
-    landed = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    forms = specs.select(column_form(F.col("spec")).alias("form")).distinct()
-    matched = landed.join(forms, landed.column_name == forms.form, "left")
-    n_sep = F.size(F.split(F.col("column_name"), "__", -1)) - 1
-    status = (
-        F.when(F.col("column_name").isin(*KEY_COLUMNS), F.lit("key"))
-        .when(F.col("column_name").isin(*LANDING_COLUMNS), F.lit("landing"))
-        .when(F.col("form").isNotNull(), F.lit("requested"))
-        .when(n_sep >= 2, F.lit("invalid"))
-        .when(n_sep == 1, F.lit("not_requested"))
-        .otherwise(F.lit("unknown"))
-    )
-    present = matched.select("column_name", status.alias("status"))
-    missing = forms.join(landed, forms.form == landed.column_name, "left_anti").select(
-        F.col("form").alias("column_name"), F.lit("missing").alias("status")
-    )
-    rows = present.unionByName(missing)
-    has_sep = F.instr(F.col("column_name"), "__") > 0
-    bad = F.max(F.col("status").isin("invalid", "unknown", "missing").cast("int")).over(Window.partitionBy())
-    return rows.select(
-        "column_name",
-        "status",
-        F.when(has_sep, F.substring_index(F.col("column_name"), "__", 1)).otherwise(F.col("column_name")).alias("name"),
-        F.when(has_sep, F.expr("substr(column_name, instr(column_name, '__') + 2)")).alias("unit"),
-        (bad == 0).alias("ok"),
+    forms = [s.lower().replace(":", "__") for s in specs]
+    rows: list[tuple[str, str]] = []
+    for c in columns:
+        if c in KEY_COLUMNS:
+            status = "key"
+        elif c in LANDING_COLUMNS:
+            status = "landing"
+        elif c in forms:
+            status = "requested"
+        elif c.count("__") >= 2:
+            status = "invalid"
+        elif c.count("__") == 1:
+            status = "not_requested"
+        else:
+            status = "unknown"
+        rows.append((c, status))
+    rows += [(f, "missing") for f in dict.fromkeys(forms) if f not in columns]
+    ok = not any(st in ("invalid", "unknown", "missing") for _, st in rows)
+    out = []
+    for c, st in rows:
+        name, sep, unit = c.partition("__")
+        out.append((c, st, name, unit if sep else None, ok))
+    return out
+
+
+def header_validate(spark: SparkSession, columns: list[str], specs: list[str]) -> DataFrame:
+    """Classify every landed column against the active specs, as a DataFrame.
+
+    Both inputs are metadata - the landed schema and the configured request
+    list - so the classification is computed on the driver, before any data
+    is read.
+    """
+    return spark.createDataFrame(
+        classify_headers(columns, specs), "column_name string, status string, name string, unit string, ok boolean"
     )
 
 
-def assert_headers(validation: DataFrame) -> None:
+def assert_headers(columns: list[str], specs: list[str]) -> None:
     """Raise before any write when the landed columns do not fit the request."""
-    bad = validation.where(~F.col("ok") & F.col("status").isin("invalid", "unknown", "missing")).collect()
+    bad = [(c, st) for c, st, _, _, ok in classify_headers(columns, specs) if st in ("invalid", "unknown", "missing")]
     if bad:
-        listing = ", ".join(f"{r['column_name']} ({r['status']})" for r in bad)
+        listing = ", ".join(f"{c} ({st})" for c, st in bad)
         raise ValueError(f"landed provider columns do not match the request: {listing}")
 
 

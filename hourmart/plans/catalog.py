@@ -153,7 +153,7 @@ def seed_load(spark: SparkSession, folder: str) -> DataFrame:
 def header_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Classification of every landed provider column."""
     t = Tables(spark, folder)
-    return headers.header_validate(spark, t.provider_rows.columns, cfg.parameter_specs(t.data_parameters))
+    return headers.header_validate(spark, t.provider_rows.columns, cfg.collect_specs(t.data_parameters))
 
 
 def header_normalize(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,7 +123,7 @@ def extract_per_location(
 
 def validate_headers(spark: SparkSession, provider_rows: DataFrame, data_parameters: DataFrame) -> None:
     """Fail before any write when the landed columns do not fit the active specs."""
-    headers.assert_headers(headers.header_validate(spark, provider_rows.columns, cfg.parameter_specs(data_parameters)))
+    headers.assert_headers(provider_rows.columns, cfg.collect_specs(data_parameters))
 
 
 def stage(extracted: DataFrame, specs: list[str], load_time: F.Column) -> DataFrame:

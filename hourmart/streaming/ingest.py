@@ -64,8 +64,9 @@ def _run(
 
 
 def _validated_specs(spark: SparkSession, stream: DataFrame, data_parameters: DataFrame) -> list[str]:
-    headers.assert_headers(headers.header_validate(spark, stream.columns, cfg.parameter_specs(data_parameters)))
-    return cfg.collect_specs(data_parameters)
+    specs = cfg.collect_specs(data_parameters)
+    headers.assert_headers(stream.columns, specs)
+    return specs
 
 
 def stream_ingest(
