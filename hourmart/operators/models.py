@@ -23,14 +23,19 @@ from hourmart.sources.schemas import HISTORY
 WEEKDAY_PATTERN = "EEEE"
 
 
-def history_rows(staged: DataFrame) -> DataFrame:
+def history_rows(staged: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Staged rows -> history rows, one per (lat, lon, validdate).
 
     The row with the newest load_timestamp wins; a hash of the whole row
     breaks the tie between different rows of one load.  Values pass unchanged
-    (NULLs, -999 markers and unknown units included).
+    (NULLs, -999 markers and unknown units included).  Input already holding
+    one row per key can skip the deduplication (and its shuffle).
     """
-    deduped = latest_per_key(staged, ["lat", "lon", "validdate"], "load_timestamp", tiebreak=[row_hash(staged)])
+    deduped = (
+        latest_per_key(staged, ["lat", "lon", "validdate"], "load_timestamp", tiebreak=[row_hash(staged)])
+        if deduplicate
+        else staged
+    )
     cols = [
         row_key("lat", "lon", "validdate").alias("weather_data_id"),
         F.col("lat").alias("latitude"),

@@ -165,15 +165,22 @@ def build_dimensions(store: Store, src: Sources) -> None:
     store.replace(*D_CONDITION, models.dim_condition(src.weather_conditions))
 
 
-def apply_history_batch(store: Store, batch: DataFrame, sequence_by: str | None = None) -> None:
+def apply_history_batch(
+    store: Store, batch: DataFrame, sequence_by: str | None = None, staged_dir: str | None = None
+) -> None:
     """Upsert history rows, add their new hours to d_date and upsert their facts.
 
     ``batch`` holds one history row per key.  The fact rows of the batch keys
     equal the history rows after the merge (incoming rows replace stored
     ones), so only the touched keys are re-hashed - the result is the same as
-    rebuilding the fact from the whole history.
+    rebuilding the fact from the whole history.  ``staged_dir`` names a
+    folder where ``batch`` is already written by day, so it is not copied again.
     """
-    store.upsert(*HISTORY, batch, ["weather_data_id"], "validdate", sequence_by=sequence_by)
+    if staged_dir is None:
+        store.upsert(*HISTORY, batch, ["weather_data_id"], "validdate", sequence_by=sequence_by)
+    else:
+        store.upsert(*HISTORY, batch, ["weather_data_id"], None, sequence_by=sequence_by, staged_dir=staged_dir)
+        batch = batch.drop(PARTITION_COLUMN)
     if sequence_by is not None:
         # Older incoming rows may have lost to stored ones: take the stored winners.
         days = [r[0] for r in batch.select(utc_day("validdate")).distinct().collect()]
@@ -193,8 +200,8 @@ def model_build(store: Store, src: Sources) -> None:
     """
     staged = store.read(*STAGING)
     if staged is not None and not staged.isEmpty():
-        batch, side = store.materialize(models.history_rows(staged), "history-batch")
-        apply_history_batch(store, batch)
+        batch, side = store.materialize_by_day(models.history_rows(staged), "validdate", "history-batch")
+        apply_history_batch(store, batch, staged_dir=side)
         store.release(side)
     build_dimensions(store, src)
 
@@ -338,7 +345,7 @@ def late_correction_backfill(spark: SparkSession, store: Store, src: Sources, cl
 def landed_history(provider_rows: DataFrame, specs: list[str]) -> DataFrame:
     """History rows from the whole landing archive: newest delivery per key, stamped with its arrival."""
     newest = latest_provider_rows(provider_rows)
-    return models.history_rows(headers.stage_rows(newest, specs, F.col("received_at")))
+    return models.history_rows(headers.stage_rows(newest, specs, F.col("received_at")), deduplicate=False)
 
 
 def history_rebuild(spark: SparkSession, store: Store, src: Sources) -> None:

@@ -154,10 +154,13 @@ class Store:
         keys: Sequence[str],
         time_column: str | None,
         sequence_by: str | None = None,
+        staged_dir: str | None = None,
     ) -> None:
         """Merge ``batch`` into a table partitioned by the date of ``time_column``.
 
-        With ``time_column=None`` the batch already carries the partition column.
+        With ``time_column=None`` the batch already carries the partition column;
+        ``staged_dir`` says the batch is already written there by day (it is
+        then read from there instead of being copied again).
 
         Without ``sequence_by`` an incoming row replaces the stored row of its
         key entirely (NULLs included); with it the row with the greatest
@@ -170,36 +173,41 @@ class Store:
         if time_column is not None:
             batch = batch.withColumn(PARTITION_COLUMN, utc_day(time_column))
 
-        batch_dir = self._side("batch", layer, name)
-        batch.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(batch_dir)
-        staged = self.spark.read.parquet(batch_dir)
-        days = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()]
-        stored = self.read(layer, name)
-
+        own_batch = staged_dir is None
+        batch_dir = self._side("batch", layer, name) if own_batch else staged_dir
+        if own_batch:
+            batch.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(batch_dir)
+        try:
+            staged = self.spark.read.parquet(batch_dir)
+            days = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()]
+        except AnalysisException:
+            days = []  # an empty batch leaves no files to read
         if not days:
-            remove_own_folder(self.spark, batch_dir)
-            if stored is None:
-                self.replace(layer, name, staged, PARTITION_COLUMN)
+            if own_batch:
+                remove_own_folder(self.spark, batch_dir)
             return
-
+        stored = self.read(layer, name)
         if stored is None:
-            merged = staged
+            # Nothing to merge with: the batch's days become the table.
+            self._commit_partitions(batch_dir, target, remove=own_batch)
+            return
+
+        touched = stored.where(F.col(PARTITION_COLUMN).isin(days))
+        if sequence_by is None:
+            kept = touched.join(staged.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(staged)
         else:
-            touched = stored.where(F.col(PARTITION_COLUMN).isin(days))
-            if sequence_by is None:
-                kept = touched.join(staged.select(*keys), keys, "left_anti")
-                merged = kept.unionByName(staged)
-            else:
-                from hourmart.operators.latest import latest_per_key
+            from hourmart.operators.latest import latest_per_key
 
-                merged = latest_per_key(touched.unionByName(staged), keys, sequence_by)
+            merged = latest_per_key(touched.unionByName(staged), keys, sequence_by)
 
         merged_dir = self._side("merged", layer, name)
         merged.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(merged_dir)
         self._commit_partitions(merged_dir, target)
-        remove_own_folder(self.spark, batch_dir)
+        if own_batch:
+            remove_own_folder(self.spark, batch_dir)
 
-    def _commit_partitions(self, merged_dir: str, target: str) -> None:
+    def _commit_partitions(self, merged_dir: str, target: str, remove: bool = True) -> None:
         (
             self.spark.read.parquet(merged_dir)
             .write.mode("overwrite")
@@ -207,7 +215,8 @@ class Store:
             .partitionBy(PARTITION_COLUMN)
             .parquet(target)
         )
-        remove_own_folder(self.spark, merged_dir)
+        if remove:
+            remove_own_folder(self.spark, merged_dir)
 
     def finish_pending(self, layer: str, name: str) -> int:
         """Redo the partition overwrite of merges a crashed run left complete."""
@@ -227,6 +236,13 @@ class Store:
         df.write.parquet(side)
         return self.spark.read.parquet(side), side
 
+    def materialize_by_day(self, df: DataFrame, time_column: str, label: str) -> tuple[DataFrame, str]:
+        """Like :meth:`materialize`, written by ``obs_date`` so an upsert can use it in place."""
+        side = f"{self.root}/_side/{label}-{uuid.uuid4().hex[:12]}"
+        by_day = df.withColumn(PARTITION_COLUMN, utc_day(time_column))
+        by_day.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(side)
+        return self.spark.read.parquet(side), side
+
     def release(self, side: str) -> None:
         """Remove a side folder made by :meth:`materialize`."""
         remove_own_folder(self.spark, side)

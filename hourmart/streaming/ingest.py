@@ -90,9 +90,11 @@ def stream_ingest(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         newest = latest_provider_rows(batch)
         staged = headers.stage_rows(newest, specs, F.col("received_at"))
-        history, side = store.materialize(models.history_rows(staged), f"stream-batch-{batch_id}")
+        history, side = store.materialize_by_day(
+            models.history_rows(staged, deduplicate=False), "validdate", f"stream-batch-{batch_id}"
+        )
         if not history.isEmpty():
-            jobs.apply_history_batch(store, history, sequence_by="load_timestamp")
+            jobs.apply_history_batch(store, history, sequence_by="load_timestamp", staged_dir=side)
         store.release(side)
 
     _run(stream, checkpoint, each_batch)
