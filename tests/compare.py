@@ -26,8 +26,9 @@ def rows(values) -> list[tuple]:
 
 
 def _order(r: tuple) -> tuple:
-    exact = tuple((0, "") if v is None else (1, str(v)) for v in r if not isinstance(v, float))
-    rough = tuple(round(v, 3) if isinstance(v, float) else 0 for v in r)
+    """Sort key: exact values first, floats only roughly, NULLs first; same shape for every row."""
+    exact = tuple(("" if isinstance(v, float) else str(v)) if v is not None else "\0" for v in r)
+    rough = tuple(round(v, 3) if isinstance(v, float) else 0.0 for v in r)
     return exact + rough
 
 
