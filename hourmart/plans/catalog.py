@@ -363,7 +363,7 @@ def location_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- jobs over a fresh store -----------------------------------------------------
 def _read_history(store: Store) -> DataFrame:
-    return store.read(*jobs.HISTORY).drop(PARTITION_COLUMN)
+    return store.strip(store.read(*jobs.HISTORY))
 
 
 def _staging_store(spark: SparkSession, folder: str, purpose: str) -> tuple[Store, jobs.Sources]:
@@ -406,7 +406,7 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
     """History and star schema from staging: the fact table."""
     store, src = _staging_store(spark, folder, "model-build")
     jobs.model_build(store, src)
-    return store.read(*jobs.FACT).drop(PARTITION_COLUMN)
+    return store.read(*jobs.FACT).drop(PARTITION_COLUMN, "obs_hour")
 
 
 def observation_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,7 +453,7 @@ def history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Full reprocessing of the landing archive: the rebuilt fact."""
     store = Store(spark, scratch_folder(spark, "rebuild"))
     jobs.history_rebuild(spark, store, jobs.Sources.from_folder(spark, folder))
-    return store.read(*jobs.FACT).drop(PARTITION_COLUMN)
+    return store.read(*jobs.FACT).drop(PARTITION_COLUMN, "obs_hour")
 
 
 # -- streaming over the landed files of the folder ---------------------------------
@@ -474,7 +474,7 @@ def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Landed provider rows with exact repeat deliveries dropped."""
     store, checkpoint = _stream_store(spark, "stream-dedupe")
     streams.stream_dedupe(spark, provider_landing_pattern(folder), store, checkpoint)
-    return store.read(*streams.DEDUPED).drop(PARTITION_COLUMN)
+    return store.read(*streams.DEDUPED).drop(PARTITION_COLUMN, "obs_hour")
 
 
 def stream_staging_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -482,7 +482,7 @@ def stream_staging_append(spark: SparkSession, folder: str) -> DataFrame:
     store, checkpoint = _stream_store(spark, "stream-staging")
     t = Tables(spark, folder)
     streams.stream_staging_append(spark, provider_landing_pattern(folder), store, checkpoint, t.data_parameters)
-    return store.read(*streams.LANDED_STAGING).drop(PARTITION_COLUMN)
+    return store.read(*streams.LANDED_STAGING).drop(PARTITION_COLUMN, "obs_hour")
 
 
 def stream_location_watermarks(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,7 +497,7 @@ def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     store, checkpoint = _stream_store(spark, "stream-summary")
     t = Tables(spark, folder)
     streams.stream_daily_summary(spark, provider_landing_pattern(folder), store, checkpoint, t.location_parameters)
-    return store.read(*streams.DAILY_SUMMARY).drop(PARTITION_COLUMN)
+    return store.read(*streams.DAILY_SUMMARY).drop(PARTITION_COLUMN, "obs_hour")
 
 
 # -- learning -------------------------------------------------------------------------

@@ -20,12 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmart.functions.measures import PROVIDER_KEYS, utc_day
+from hourmart.functions.measures import PROVIDER_KEYS
 from hourmart.operators import config as cfg
 from hourmart.operators import headers, models, planning
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.sources.schemas import STAGED_ROWS, WEATHER_RAW
-from hourmart.sources.store import PARTITION_COLUMN, Store
+from hourmart.sources.store import Store
 from hourmart.sources.tables import Tables
 
 STAGING = ("staging", "weather_raw")
@@ -180,14 +180,14 @@ def apply_history_batch(
         store.upsert(*HISTORY, batch, ["weather_data_id"], "validdate", sequence_by=sequence_by)
     else:
         store.upsert(*HISTORY, batch, ["weather_data_id"], None, sequence_by=sequence_by, staged_dir=staged_dir)
-        batch = batch.drop(PARTITION_COLUMN)
+        batch = store.strip(batch)
     if sequence_by is not None:
         # Older incoming rows may have lost to stored ones: take the stored winners.
-        days = [r[0] for r in batch.select(utc_day("validdate")).distinct().collect()]
-        stored = store.read(*HISTORY).where(F.col(PARTITION_COLUMN).isin(days))
-        batch = stored.join(batch.select("weather_data_id"), "weather_data_id", "left_semi").drop(PARTITION_COLUMN)
+        parts = store.partitions_of(store.with_partitions(batch, "validdate"))
+        stored = store.read(*HISTORY).where(store.in_partitions(parts))
+        batch = store.strip(stored.join(batch.select("weather_data_id"), "weather_data_id", "left_semi"))
     store.insert_new(*D_DATE, models.dim_date_rows(batch), ["date_id"])
-    facts = models.fact_rows(batch.withColumn(PARTITION_COLUMN, utc_day("validdate")), extra=[PARTITION_COLUMN])
+    facts = models.fact_rows(store.with_partitions(batch, "validdate"), extra=store.partition_columns)
     store.upsert(*FACT, facts, ["weather_data_id"], None)
 
 
@@ -200,7 +200,7 @@ def model_build(store: Store, src: Sources) -> None:
     """
     staged = store.read(*STAGING)
     if staged is not None and not staged.isEmpty():
-        batch, side = store.materialize_by_day(models.history_rows(staged), "validdate", "history-batch")
+        batch, side = store.materialize_partitioned(models.history_rows(staged), "validdate", "history-batch")
         apply_history_batch(store, batch, staged_dir=side)
         store.release(side)
     build_dimensions(store, src)
@@ -328,7 +328,7 @@ def late_correction_backfill(spark: SparkSession, store: Store, src: Sources, cl
     """
     validate_headers(spark, src.provider_rows, src.data_parameters)
     history = store.read(*HISTORY)
-    drift = history_drift(history.drop(PARTITION_COLUMN), src.provider_rows, src.location_parameters)
+    drift = history_drift(store.strip(history), src.provider_rows, src.location_parameters)
     drift, side = store.materialize(drift.select("lat", "lon", "validdate"), "drift")
     specs = cfg.collect_specs(src.data_parameters)
     landed = src.provider_rows.where(F.col("received_at") <= _ts(clock)).join(drift, PROVIDER_KEYS, "left_semi")
@@ -352,13 +352,13 @@ def history_rebuild(spark: SparkSession, store: Store, src: Sources) -> None:
     """Rebuild history, every dimension and the fact from the whole landing archive."""
     validate_headers(spark, src.provider_rows, src.data_parameters)
     specs = cfg.collect_specs(src.data_parameters)
-    history = landed_history(src.provider_rows, specs).withColumn(PARTITION_COLUMN, utc_day("validdate"))
-    store.replace(*HISTORY, history, PARTITION_COLUMN)
+    history = store.with_partitions(landed_history(src.provider_rows, specs), "validdate")
+    store.replace(*HISTORY, history, store.partition_columns)
     stored = store.read(*HISTORY)
     store.replace(*D_DATE, models.dim_date_rows(stored))
     build_dimensions(store, src)
-    facts = models.fact_rows(stored, extra=[PARTITION_COLUMN])
-    store.replace(*FACT, facts, PARTITION_COLUMN)
+    facts = models.fact_rows(stored, extra=store.partition_columns)
+    store.replace(*FACT, facts, store.partition_columns)
 
 
 def staged_columns() -> list[str]:

@@ -31,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from hourmart.functions.measures import utc_day
 
 PARTITION_COLUMN = "obs_date"
+HOUR_COLUMN = "obs_hour"
 LAYERS = ("config", "staging", "pstaging", "marts")
 
 
@@ -79,11 +80,42 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
 
 
 class Store:
-    """A root folder holding one sub-folder per layer and table."""
+    """A root folder holding one sub-folder per layer and table.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Keyed tables are partitioned by ``obs_date``, or by ``obs_date`` and
+    ``obs_hour`` with ``hourly_partitions=True``.  Day partitions suit small
+    and medium histories; with hourly loads over a large fleet of locations,
+    hour partitions make each run rewrite only the hours it loaded instead of
+    the whole current day.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, hourly_partitions: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition_columns = [PARTITION_COLUMN, HOUR_COLUMN] if hourly_partitions else [PARTITION_COLUMN]
+
+    # -- partition layout --------------------------------------------------
+    def with_partitions(self, df: DataFrame, time_column: str) -> DataFrame:
+        """Add the partition columns derived from a UTC wall-clock timestamp."""
+        df = df.withColumn(PARTITION_COLUMN, utc_day(time_column))
+        if HOUR_COLUMN in self.partition_columns:
+            df = df.withColumn(HOUR_COLUMN, F.hour(time_column))
+        return df
+
+    def strip(self, df: DataFrame) -> DataFrame:
+        """Drop the partition columns a stored table carries."""
+        return df.drop(*[c for c in (PARTITION_COLUMN, HOUR_COLUMN) if c in df.columns])
+
+    def _partition_key(self) -> F.Column:
+        return F.concat_ws("|", *[F.col(c).cast("string") for c in self.partition_columns])
+
+    def partitions_of(self, df: DataFrame) -> list[str]:
+        """The partitions a DataFrame with partition columns touches (bounded by the span)."""
+        return [r[0] for r in df.select(self._partition_key()).distinct().collect()]
+
+    def in_partitions(self, parts: list[str]) -> F.Column:
+        """A predicate over partition columns only, so Spark prunes the other partitions."""
+        return self._partition_key().isin(parts)
 
     # -- paths and reads -------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -118,15 +150,15 @@ class Store:
         if not self.exists(layer, name):
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(layer, name))
 
-    def replace(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Full refresh: the table becomes exactly ``df``.
 
         ``df`` must not read the table it replaces.
         """
-        w = df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
+        w = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
         writer = w.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
 
     def append(self, layer: str, name: str, df: DataFrame, schema: T.StructType) -> None:
@@ -156,11 +188,11 @@ class Store:
         sequence_by: str | None = None,
         staged_dir: str | None = None,
     ) -> None:
-        """Merge ``batch`` into a table partitioned by the date of ``time_column``.
+        """Merge ``batch`` into a table partitioned by the date (and hour) of ``time_column``.
 
-        With ``time_column=None`` the batch already carries the partition column;
-        ``staged_dir`` says the batch is already written there by day (it is
-        then read from there instead of being copied again).
+        With ``time_column=None`` the batch already carries the partition
+        columns; ``staged_dir`` says the batch is already written there in the
+        store's layout (it is then read from there instead of being copied).
 
         Without ``sequence_by`` an incoming row replaces the stored row of its
         key entirely (NULLs included); with it the row with the greatest
@@ -170,16 +202,17 @@ class Store:
         """
         keys = list(keys)
         target = self.path(layer, name)
+        pcols = self.partition_columns
         if time_column is not None:
-            batch = batch.withColumn(PARTITION_COLUMN, utc_day(time_column))
+            batch = self.with_partitions(batch, time_column)
 
         own_batch = staged_dir is None
         batch_dir = self._side("batch", layer, name) if own_batch else staged_dir
         if own_batch:
-            batch.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(batch_dir)
+            batch.hint("rebalance", *pcols).write.partitionBy(*pcols).parquet(batch_dir)
         try:
             staged = self.spark.read.parquet(batch_dir)
-            days = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()]
+            days = self.partitions_of(staged)
         except AnalysisException:
             days = []  # an empty batch leaves no files to read
         if not days:
@@ -192,7 +225,7 @@ class Store:
             self._commit_partitions(batch_dir, target, remove=own_batch)
             return
 
-        touched = stored.where(F.col(PARTITION_COLUMN).isin(days))
+        touched = stored.where(self.in_partitions(days))
         if sequence_by is None:
             kept = touched.join(staged.select(*keys), keys, "left_anti")
             merged = kept.unionByName(staged)
@@ -202,17 +235,19 @@ class Store:
             merged = latest_per_key(touched.unionByName(staged), keys, sequence_by)
 
         merged_dir = self._side("merged", layer, name)
-        merged.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(merged_dir)
+        merged.hint("rebalance", *pcols).write.partitionBy(*pcols).parquet(merged_dir)
         self._commit_partitions(merged_dir, target)
         if own_batch:
             remove_own_folder(self.spark, batch_dir)
 
-    def _commit_partitions(self, merged_dir: str, target: str, remove: bool = True) -> None:
+    def _commit_partitions(
+        self, merged_dir: str, target: str, remove: bool = True, columns: list[str] | None = None
+    ) -> None:
         (
             self.spark.read.parquet(merged_dir)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
+            .partitionBy(*(columns or self.partition_columns))
             .parquet(target)
         )
         if remove:
@@ -236,11 +271,11 @@ class Store:
         df.write.parquet(side)
         return self.spark.read.parquet(side), side
 
-    def materialize_by_day(self, df: DataFrame, time_column: str, label: str) -> tuple[DataFrame, str]:
-        """Like :meth:`materialize`, written by ``obs_date`` so an upsert can use it in place."""
+    def materialize_partitioned(self, df: DataFrame, time_column: str, label: str) -> tuple[DataFrame, str]:
+        """Like :meth:`materialize`, written in the store's layout so an upsert can use it in place."""
         side = f"{self.root}/_side/{label}-{uuid.uuid4().hex[:12]}"
-        by_day = df.withColumn(PARTITION_COLUMN, utc_day(time_column))
-        by_day.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(side)
+        laid_out = self.with_partitions(df, time_column)
+        laid_out.hint("rebalance", *self.partition_columns).write.partitionBy(*self.partition_columns).parquet(side)
         return self.spark.read.parquet(side), side
 
     def release(self, side: str) -> None:
@@ -251,7 +286,7 @@ class Store:
         """Replace exactly the ``obs_date`` partitions present in ``df``; others stay."""
         side = self._side(label, layer, name)
         df.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(side)
-        self._commit_partitions(side, self.path(layer, name))
+        self._commit_partitions(side, self.path(layer, name), columns=[PARTITION_COLUMN])
 
     def merge_small(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str], label: str) -> None:
         """Keyed merge into an unpartitioned table sized by its keys (one row per location).

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmart.functions.measures import PROVIDER_KEYS, utc_day
+from hourmart.functions.measures import PROVIDER_KEYS
 from hourmart.operators import analytics, headers, models
 from hourmart.operators import config as cfg
 from hourmart.operators.latest import latest_provider_rows
@@ -90,7 +90,7 @@ def stream_ingest(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         newest = latest_provider_rows(batch)
         staged = headers.stage_rows(newest, specs, F.col("received_at"))
-        history, side = store.materialize_by_day(
+        history, side = store.materialize_partitioned(
             models.history_rows(staged, deduplicate=False), "validdate", f"stream-batch-{batch_id}"
         )
         if not history.isEmpty():
@@ -186,10 +186,10 @@ def stream_daily_summary(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         newest = latest_provider_rows(batch)
         store.upsert(*LATEST, newest, PROVIDER_KEYS, "validdate", sequence_by="received_at")
-        days = [r[0] for r in newest.select(utc_day("validdate")).distinct().collect()]
-        if not days:
+        parts = store.partitions_of(store.with_partitions(newest, "validdate"))
+        if not parts:
             return
-        touched = store.read(*LATEST).where(F.col(PARTITION_COLUMN).isin(days)).drop(PARTITION_COLUMN)
+        touched = store.strip(store.read(*LATEST).where(store.in_partitions(parts)))
         summary = analytics.daily_summary(touched, location_parameters)
         store.overwrite_partitions(*DAILY_SUMMARY, summary.withColumn(PARTITION_COLUMN, F.col("day")), f"summary-{batch_id}")
 

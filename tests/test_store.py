@@ -86,3 +86,20 @@ def test_truncate_keeps_schema_and_create_keeps_rows(spark, scratch):
     store.truncate("staging", "weather_raw", WEATHER_RAW)
     assert store.row_count("staging", "weather_raw") == 0
     assert store.read("staging", "weather_raw").schema == WEATHER_RAW
+
+
+def test_hourly_layout_rewrites_only_touched_hours(spark, scratch):
+    import glob
+    import os
+
+    store = Store(spark, scratch, hourly_partitions=True)
+    rows = [(1.0, 2.0, D(2024, 1, 1, h), float(h), D(2024, 1, 1, h, 30)) for h in (0, 1, 2)]
+    store.upsert("pstaging", "t", spark.createDataFrame(rows, SCHEMA), KEYS, "validdate")
+    hour0 = os.path.join(store.path("pstaging", "t"), "obs_date=2024-01-01", "obs_hour=0")
+    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(hour0, "*.parquet"))}
+    change = [(1.0, 2.0, D(2024, 1, 1, 2), 9.0, D(2024, 1, 2)), (3.0, 4.0, D(2024, 1, 1, 1), 5.0, D(2024, 1, 2))]
+    store.upsert("pstaging", "t", spark.createDataFrame(change, SCHEMA), KEYS, "validdate")
+    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(hour0, "*.parquet"))}
+    assert before == after and before
+    got = sorted(tuple(r) for r in store.strip(store.read("pstaging", "t")).collect())
+    assert got == sorted([rows[0], rows[1], change[0], change[1]])
