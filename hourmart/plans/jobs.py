@@ -177,11 +177,11 @@ def apply_history_batch(
     folder where ``batch`` is already written by day, so it is not copied again.
     """
     if staged_dir is None:
-        store.upsert(*HISTORY, batch, ["weather_data_id"], "validdate", sequence_by=sequence_by)
+        merged = store.upsert(*HISTORY, batch, ["weather_data_id"], "validdate", sequence_by=sequence_by)
     else:
-        store.upsert(*HISTORY, batch, ["weather_data_id"], None, sequence_by=sequence_by, staged_dir=staged_dir)
+        merged = store.upsert(*HISTORY, batch, ["weather_data_id"], None, sequence_by=sequence_by, staged_dir=staged_dir)
         batch = store.strip(batch)
-    if sequence_by is not None:
+    if sequence_by is not None and merged:
         # Older incoming rows may have lost to stored ones: take the stored winners.
         parts = store.partitions_of(store.with_partitions(batch, "validdate"))
         stored = store.read(*HISTORY).where(store.in_partitions(parts))

@@ -53,6 +53,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a completed folder this run wrote to a target path that does not exist yet."""
+    src, fs = _hadoop_path(spark, source)
+    dst, _ = _hadoop_path(spark, target)
+    if fs.exists(dst):
+        return False
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
@@ -187,7 +197,7 @@ class Store:
         time_column: str | None,
         sequence_by: str | None = None,
         staged_dir: str | None = None,
-    ) -> None:
+    ) -> bool:
         """Merge ``batch`` into a table partitioned by the date (and hour) of ``time_column``.
 
         With ``time_column=None`` the batch already carries the partition
@@ -198,7 +208,9 @@ class Store:
         key entirely (NULLs included); with it the row with the greatest
         ``sequence_by`` wins, whichever side it comes from.  Stored keys not in
         the batch are never touched, and days the batch does not touch are
-        never rewritten.  ``batch`` must hold one row per key.
+        never rewritten.  ``batch`` must hold one row per key.  Returns True
+        when stored rows were merged, False when the batch's partitions were
+        new to the table (or the batch was empty).
         """
         keys = list(keys)
         target = self.path(layer, name)
@@ -218,12 +230,12 @@ class Store:
         if not days:
             if own_batch:
                 remove_own_folder(self.spark, batch_dir)
-            return
+            return False
         stored = self.read(layer, name)
         if stored is None:
             # Nothing to merge with: the batch's days become the table.
             self._commit_partitions(batch_dir, target, remove=own_batch)
-            return
+            return False
 
         touched = stored.where(self.in_partitions(days))
         if sequence_by is None:
@@ -239,10 +251,19 @@ class Store:
         self._commit_partitions(merged_dir, target)
         if own_batch:
             remove_own_folder(self.spark, batch_dir)
+        return True
 
     def _commit_partitions(
         self, merged_dir: str, target: str, remove: bool = True, columns: list[str] | None = None
     ) -> None:
+        """Publish the partitions of a complete side folder into ``target``.
+
+        A table that does not exist yet receives the folder by a rename; an
+        existing one gets a dynamic partition overwrite of exactly those
+        partitions.
+        """
+        if remove and not path_exists(self.spark, target) and move_folder(self.spark, merged_dir, target):
+            return
         (
             self.spark.read.parquet(merged_dir)
             .write.mode("overwrite")
