@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from hourmart.functions.keys import code_key, date_key, location_key, row_key, text_key
 from hourmart.functions.measures import MEASURES, SYMBOL_BUSINESS, SYMBOL_STAGE, utc_day
 from hourmart.operators.latest import latest_per_key, row_hash
-from hourmart.sources.schemas import HISTORY
 
 # Day names are formatted from the date (not the timestamp) so the session
 # zone cannot shift them.
@@ -50,10 +49,6 @@ def history_rows(staged: DataFrame, deduplicate: bool = True) -> DataFrame:
     return deduped.select(*cols)
 
 
-def history_columns() -> list[str]:
-    return [f.name for f in HISTORY.fields]
-
-
 def dim_date_rows(history: DataFrame) -> DataFrame:
     """One row per distinct hour of the history, with its calendar parts."""
     hours = history.select(F.col("validdate").alias("date")).distinct()
@@ -112,12 +107,6 @@ def fact_rows(history: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return history.select(*cols)
 
 
-def fact_columns() -> list[str]:
-    from hourmart.sources.schemas import F_WEATHER_DATA
-
-    return [f.name for f in F_WEATHER_DATA.fields]
-
-
 def star_join(
     fact: DataFrame,
     d_date: DataFrame,

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmart.functions.keys import NULL_MARKER, date_key, location_key, text_key
+from hourmart.functions.keys import date_key, location_key, text_key
 from hourmart.functions.measures import MEASURES, MISSING_MARKER
 
 NOT_NULL = "not_null"
@@ -191,6 +191,3 @@ def staging_pending(staged: DataFrame) -> DataFrame:
     """Rows left in staging; any row means the previous run stopped before its last step."""
     return staged.agg(F.count(F.lit(1)).alias("pending_rows")).withColumn("pending", F.col("pending_rows") > 0)
 
-
-def null_marker_key() -> F.Column:
-    return F.md5(F.lit(NULL_MARKER))

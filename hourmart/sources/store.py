@@ -148,12 +148,6 @@ class Store:
                 return None
             raise
 
-    def read_or_empty(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
-        df = self.read(layer, name)
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        return df
-
     # -- whole-table writes ---------------------------------------------
     def create_if_absent(self, layer: str, name: str, schema: T.StructType) -> None:
         """Create an empty typed table unless one exists (pending rows are kept)."""

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hourmart.sources.schemas import PROVIDER_ROWS, SOURCE_TABLES
+from hourmart.sources.schemas import SOURCE_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -60,7 +60,3 @@ class Tables:
         if name in SOURCE_TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
-
-    @property
-    def provider_schema(self) -> T.StructType:
-        return PROVIDER_ROWS
