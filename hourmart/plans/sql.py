@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("hourmart.operators",)
+PACKAGES = ("hourmart.operators", "hourmart.streaming", "hourmart.plans")
 
 
 def statements() -> dict[str, str]:
