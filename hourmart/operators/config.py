@@ -75,10 +75,10 @@ def settings_pivot(configuration_parameters: DataFrame) -> DataFrame:
         _parsed_or_fail(F.col("lookback"), F.col("lookback").try_cast("int"), SETTING_LOOKBACK).alias(
             "default_time_interval_hours"
         ),
-        _parsed_or_fail(F.col("start"), F.try_to_timestamp(F.col("start"), fmt).cast("timestamp_ntz"), SETTING_START)
+        _parsed_or_fail(F.col("start"), F.to_timestamp_ntz(F.col("start"), fmt), SETTING_START)
         .cast("timestamp_ntz")
         .alias("start_datetime_utc"),
-        _parsed_or_fail(F.col("end"), F.try_to_timestamp(F.col("end"), fmt).cast("timestamp_ntz"), SETTING_END)
+        _parsed_or_fail(F.col("end"), F.to_timestamp_ntz(F.col("end"), fmt), SETTING_END)
         .cast("timestamp_ntz")
         .alias("end_datetime_utc"),
     )
@@ -151,11 +151,12 @@ def config_validation(
     null_value = cfg.where(F.col("parameter_value").isNull()).select(
         F.lit("configuration_parameters").alias("table_name"), F.col("id").cast("bigint"), F.lit("null_value").alias("problem")
     )
-    parsed = F.try_to_timestamp(F.trim(F.col("parameter_value")), F.lit(DATETIME_FORMAT)).cast("timestamp_ntz")
+    # Minutes and seconds read from the text, so no time zone can shift them.
+    minutes_seconds = F.regexp_extract(F.trim(F.col("parameter_value")), r"^\d{4}-\d{2}-\d{2} \d{2}:(\d{2}:\d{2})$", 1)
     not_on_hour = (
         cfg.where(F.col("parameter_name").isin(SETTING_START, SETTING_END))
-        .withColumn("__ts", parsed)
-        .where(F.col("__ts").isNotNull() & ((F.minute("__ts") != 0) | (F.second("__ts") != 0)))
+        .withColumn("__ms", minutes_seconds)
+        .where((F.col("__ms") != "") & (F.col("__ms") != "00:00"))
         .select(F.lit("configuration_parameters").alias("table_name"), F.col("id").cast("bigint"), F.lit("not_on_hour").alias("problem"))
     )
 

@@ -127,3 +127,15 @@ def dt_lit():
     from pyspark.sql import functions as F
 
     return F.lit("2024-06-12 10:30:00").cast("timestamp_ntz")
+
+
+def test_settings_parse_the_same_in_any_session_zone(spark):
+    rows = [(1, "start_datetime_UTC", "2024-03-31 02:30:00", "Yes"), (2, "end_datetime_UTC", "2024-03-31 03:00:00", "Yes")]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        berlin = tuple(cfg.settings_pivot(_settings(spark, rows)).first())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert berlin == (None, dt.datetime(2024, 3, 31, 2, 30), dt.datetime(2024, 3, 31, 3, 0))
+    assert tuple(cfg.settings_pivot(_settings(spark, rows)).first()) == berlin
