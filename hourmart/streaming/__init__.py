@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the store current as provider files land."""
