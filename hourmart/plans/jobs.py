@@ -25,6 +25,7 @@ from hourmart.operators import config as cfg
 from hourmart.operators import headers, models, planning
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.sources.schemas import WEATHER_RAW
+from hourmart.sources.live import Fetch, fetch_requests
 from hourmart.sources.store import Store
 from hourmart.sources.tables import Tables
 
@@ -137,12 +138,16 @@ def provider_stage(
     src: Sources,
     clock: dt.datetime | str,
     watermark: DataFrame | None = None,
+    fetch: Fetch | None = None,
 ) -> str:
     """The load task: plan, validate, extract, split, stamp and append to staging.
 
+    Rows come from the landed provider data, or from ``fetch`` (a live
+    provider called for the request grid, see :mod:`hourmart.sources.live`).
     Returns the window status; nothing is written unless it is ``load``.
     """
-    validate_headers(spark, src.provider_rows, src.data_parameters)
+    if fetch is None:
+        validate_headers(spark, src.provider_rows, src.data_parameters)
     settings = cfg.settings_pivot(src.configuration_parameters)
     mark = watermark if watermark is not None else planning.high_water_mark(spark, None)
     status, start, end = planning.window_bounds(planning.load_window(settings, mark, clock))
@@ -152,7 +157,10 @@ def provider_stage(
     if status != planning.LOAD:
         return status
     specs = cfg.collect_specs(src.data_parameters)
-    extracted = timeseries_extract(src.provider_rows, src.location_parameters, specs, start, end, clock)
+    if fetch is None:
+        extracted = timeseries_extract(src.provider_rows, src.location_parameters, specs, start, end, clock)
+    else:
+        extracted = fetch_requests(planning.request_grid(src.location_parameters, start, end), fetch, specs)
     store.append(*STAGING, stage(extracted, specs, _ts(clock)), WEATHER_RAW)
     return status
 
@@ -215,31 +223,37 @@ def stored_watermark(spark: SparkSession, store: Store) -> DataFrame:
     return planning.high_water_mark(spark, store.read(*D_DATE))
 
 
-def run_incremental(spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str) -> str:
+def run_incremental(
+    spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str, fetch: Fetch | None = None
+) -> str:
     """A normal run: load after the high-water mark (or the explicit window), model, empty staging.
 
     The model build and the final truncate run even when nothing loads.
     """
-    status = provider_stage(spark, store, src, clock, stored_watermark(spark, store))
+    status = provider_stage(spark, store, src, clock, stored_watermark(spark, store), fetch)
     model_build(store, src)
     empty_staging(store)
     return status
 
 
-def run_recovery(spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str) -> str:
+def run_recovery(
+    spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str, fetch: Fetch | None = None
+) -> str:
     """Drain leftover staging into the models first, then run normally."""
     store.finish_pending(*HISTORY)
     store.finish_pending(*FACT)
     model_build(store, src)
     empty_staging(store)
-    return run_incremental(spark, store, src, clock)
+    return run_incremental(spark, store, src, clock, fetch)
 
 
-def etl_run(spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str) -> str:
+def etl_run(
+    spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str, fetch: Fetch | None = None
+) -> str:
     """Entry point of one run: recovery when staging holds rows, else a normal run."""
     if store.has_rows(*STAGING):
-        return run_recovery(spark, store, src, clock)
-    return run_incremental(spark, store, src, clock)
+        return run_recovery(spark, store, src, clock, fetch)
+    return run_incremental(spark, store, src, clock, fetch)
 
 
 def run_backfill(spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str) -> str:
