@@ -71,7 +71,9 @@ def nearest_location(provider_rows: DataFrame, location_parameters: DataFrame, l
     ``s`` a point's 27 neighbouring cells contain every location within chord
     ``s``, so when the best candidate found is within ``s`` it is the exact
     nearest.  Points not settled at a level move on to a coarser one; the
-    last level spans the whole sphere.
+    last level spans the whole sphere.  Each level's results are
+    checkpointed into the session's checkpoint folder, which cuts the lineage
+    between levels.
     """
     candidates = location_parameters.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         F.col("id").cast("bigint").alias("id"), "latitude", "longitude"
@@ -100,9 +102,12 @@ def nearest_location(provider_rows: DataFrame, location_parameters: DataFrame, l
             .select("lat", "lon", "__b.id", "__b.distance_km", "__b.__chord")
         )
         settled = best if last else best.where(F.col("__chord") <= F.lit(size) * (1 - 1e-9))
-        settled_parts.append(settled.select("lat", "lon", "id", "distance_km"))
+        settled = settled.select("lat", "lon", "id", "distance_km")
         if not last:
-            pending = pending.join(settled.select("lat", "lon"), ["lat", "lon"], "left_anti")
+            # Checkpoint both sides so later levels do not recompute earlier ones.
+            settled = settled.checkpoint()
+            pending = pending.join(settled.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()
+        settled_parts.append(settled)
     out = settled_parts[0]
     for part in settled_parts[1:]:
         out = out.unionByName(part)
@@ -132,6 +137,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     the lineage and lets a lost executor resume from the last round.
     """
     labels = nodes.select("node", F.col("node").alias("label"))
+    edges = edges.checkpoint()
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
