@@ -489,7 +489,7 @@ def stream_location_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Latest hour and delivery per delivered coordinate pair, tracked while files land."""
     store, checkpoint = _stream_store(spark, "stream-marks")
     streams.stream_location_watermarks(spark, provider_landing_pattern(folder), store, checkpoint)
-    return store.read(*streams.LOCATION_MARKS)
+    return store.strip(store.read(*streams.LOCATION_MARKS))
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:

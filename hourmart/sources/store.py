@@ -32,6 +32,7 @@ from hourmart.functions.measures import utc_day
 
 PARTITION_COLUMN = "obs_date"
 HOUR_COLUMN = "obs_hour"
+BUCKET_COLUMN = "key_bucket"
 LAYERS = ("config", "staging", "pstaging", "marts")
 
 
@@ -114,7 +115,7 @@ class Store:
 
     def strip(self, df: DataFrame) -> DataFrame:
         """Drop the partition columns a stored table carries."""
-        return df.drop(*[c for c in (PARTITION_COLUMN, HOUR_COLUMN) if c in df.columns])
+        return df.drop(*[c for c in (PARTITION_COLUMN, HOUR_COLUMN, BUCKET_COLUMN) if c in df.columns])
 
     def _partition_key(self) -> F.Column:
         return F.concat_ws("|", *[F.col(c).cast("string") for c in self.partition_columns])
@@ -303,19 +304,36 @@ class Store:
         df.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(side)
         self._commit_partitions(side, self.path(layer, name), columns=[PARTITION_COLUMN])
 
-    def merge_small(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str], label: str) -> None:
-        """Keyed merge into an unpartitioned table sized by its keys (one row per location).
+    def merge_buckets(
+        self, layer: str, name: str, batch: DataFrame, keys: Sequence[str], label: str, buckets: int = 64
+    ) -> None:
+        """Keyed merge into a table split into hash buckets of its key (``key_bucket``).
 
-        The merged table is written to a side folder first and then replaces
-        the stored one, so the table is never read while it is overwritten.
+        Used for current-state tables with one row per key and no time
+        column (one row per location).  Incoming rows replace stored rows of
+        their key; only the buckets the batch touches are rewritten, through
+        a side folder and a dynamic partition overwrite.
         """
         keys = list(keys)
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+        batch_dir = self._side(f"batch-{label}", layer, name)
+        batch.withColumn(BUCKET_COLUMN, bucket).write.partitionBy(BUCKET_COLUMN).parquet(batch_dir)
+        try:
+            staged = self.spark.read.parquet(batch_dir)
+        except AnalysisException:
+            remove_own_folder(self.spark, batch_dir)
+            return
+        touched = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
         stored = self.read(layer, name)
-        merged = batch if stored is None else stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        side = self._side(label, layer, name)
-        merged.write.parquet(side)
-        self.replace(layer, name, self.spark.read.parquet(side))
-        remove_own_folder(self.spark, side)
+        target = self.path(layer, name)
+        if stored is None:
+            self._commit_partitions(batch_dir, target, columns=[BUCKET_COLUMN])
+            return
+        kept = stored.where(F.col(BUCKET_COLUMN).isin(touched)).join(staged.select(*keys), keys, "left_anti")
+        merged_dir = self._side(f"merged-{label}", layer, name)
+        kept.unionByName(staged).write.partitionBy(BUCKET_COLUMN).parquet(merged_dir)
+        self._commit_partitions(merged_dir, target, columns=[BUCKET_COLUMN])
+        remove_own_folder(self.spark, batch_dir)
 
     def insert_new(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows of ``batch`` whose key is not stored yet; stored rows stay."""

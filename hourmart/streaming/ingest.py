@@ -12,7 +12,7 @@ the layered store with keyed, idempotent merges:
 No event-time watermark is used: late corrections are the point of these
 jobs, and a watermark would drop them.  The only streaming state is the
 per-location aggregate of :func:`stream_location_watermarks`, bounded by the
-number of coordinate pairs.
+number of coordinate pairs and stored in hash buckets of the pair.
 """
 
 from __future__ import annotations
@@ -150,8 +150,8 @@ def stream_location_watermarks(
 
     A streaming aggregation keeps one state row per coordinate pair in the
     checkpoint; each micro-batch emits the pairs it changed (update mode) and
-    they replace the stored rows.  Maxima never decrease, so late rows never
-    lower a mark.
+    they replace the stored rows, rewriting only the hash buckets of those
+    pairs.  Maxima never decrease, so late rows never lower a mark.
     """
     stream = landed_stream(spark, source, max_files_per_trigger)
     marks = stream.groupBy("lat", "lon").agg(
@@ -161,7 +161,7 @@ def stream_location_watermarks(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge_small(*LOCATION_MARKS, batch, ["lat", "lon"], f"marks-{batch_id}")
+        store.merge_buckets(*LOCATION_MARKS, batch, ["lat", "lon"], f"marks-{batch_id}")
 
     _run(marks, checkpoint, each_batch, output_mode="update")
 

@@ -62,7 +62,7 @@ def test_stream_dedupe_and_summary_equal_batch(spark, small_folder, scratch):
 
     store = Store(spark, os.path.join(scratch, "marks"))
     ingest.stream_location_watermarks(spark, pattern, store, os.path.join(scratch, "ck3"), max_files_per_trigger=1)
-    got = store.read(*ingest.LOCATION_MARKS)
+    got = store.strip(store.read(*ingest.LOCATION_MARKS))
     expected = t.provider_rows.groupBy("lat", "lon").agg(
         F.max("validdate").alias("latest_hour"), F.max("received_at").alias("last_received"), F.count(F.lit(1)).alias("rows")
     )
