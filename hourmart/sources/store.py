@@ -64,6 +64,15 @@ def move_folder(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+COMMITTED = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Leave an empty marker saying the folder's partitions were published."""
+    p, fs = _hadoop_path(spark, f"{folder}/{COMMITTED}")
+    fs.create(p, True).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
@@ -267,18 +276,25 @@ class Store:
             .parquet(target)
         )
         if remove:
+            mark_committed(self.spark, merged_dir)
             remove_own_folder(self.spark, merged_dir)
 
     def finish_pending(self, layer: str, name: str) -> int:
-        """Redo the partition overwrite of merges a crashed run left complete."""
+        """Redo the partition overwrite of merges a crashed run left complete.
+
+        A merged side folder with ``_SUCCESS`` but no ``_COMMITTED`` marker
+        was written in full but perhaps not published; its partitions are
+        published again by copy and the folder is marked, so it is never
+        applied twice.  Folders of earlier runs are left in place.
+        """
         done = 0
         for d in list_children(self.spark, f"{self.root}/_side/{layer}.{name}"):
             leaf = d.rstrip("/").rsplit("/", 1)[-1]
-            if leaf.startswith("merged-") and path_exists(self.spark, f"{d}/_SUCCESS"):
-                self._commit_partitions(d, self.path(layer, name))
+            complete = path_exists(self.spark, f"{d}/_SUCCESS")
+            if leaf.startswith("merged-") and complete and not path_exists(self.spark, f"{d}/{COMMITTED}"):
+                self._commit_partitions(d, self.path(layer, name), remove=False)
+                mark_committed(self.spark, d)
                 done += 1
-            elif leaf.startswith(("merged-", "batch-")):
-                remove_own_folder(self.spark, d)
         return done
 
     def materialize(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:

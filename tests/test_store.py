@@ -72,6 +72,11 @@ def test_finish_pending_redoes_an_interrupted_commit(spark, scratch):
     merged.withColumn(PARTITION_COLUMN, utc_day("validdate")).write.partitionBy(PARTITION_COLUMN).parquet(side)
     assert store.finish_pending("pstaging", "t") == 1
     assert [r[3] for r in _table(store)] == [7.0]
+    # A published merge is never applied again, even after newer writes.
+    newer = spark.createDataFrame([(1.0, 2.0, D(2024, 1, 1, 0), 8.0, D(2024, 1, 3, 1))], SCHEMA)
+    store.upsert("pstaging", "t", newer, KEYS, "validdate")
+    assert store.finish_pending("pstaging", "t") == 0
+    assert [r[3] for r in _table(store)] == [8.0]
 
 
 def test_truncate_keeps_schema_and_create_keeps_rows(spark, scratch):
