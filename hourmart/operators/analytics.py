@@ -123,7 +123,7 @@ def condition_frequency(
     obs = locate(observations(provider_rows), location_parameters)
     codes = weather_conditions.select(F.col("id").alias("__code"), F.col("condition_description").alias("condition"))
     # The code table is bounded by the symbol catalogue (well under 200 rows).
-    named = obs.join(F.broadcast(codes), obs[P_SYMBOL] == codes["__code"].cast("double"), "left")
+    named = obs.join(codes, obs[P_SYMBOL] == codes["__code"].cast("double"), "left")
     counts = named.groupBy("country", utc_month("validdate").alias("month"), "condition").agg(
         F.count(F.lit(1)).alias("observations")
     )

@@ -138,13 +138,13 @@ def star_join(
     )
 
     out = fact.join(dates, "date_id", "left").join(locations, "location_id", "left")
-    out = out.join(F.broadcast(conditions), "weather_condition_id", "left")
+    out = out.join(conditions, "weather_condition_id", "left")
     for _, business in MEASURES:
         role = units.select(
             F.col("unit_id").alias(f"{business}_unit_id"),
             F.col("unit_description").alias(f"{business}_unit_description"),
         )
-        out = out.join(F.broadcast(role), f"{business}_unit_id", "left")
+        out = out.join(role, f"{business}_unit_id", "left")
     cols = ["weather_data_id", "date", "city", "country", "condition_description", "time_of_day"]
     for _, business in MEASURES:
         cols += [business, f"{business}_unit_description"]

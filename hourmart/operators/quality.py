@@ -122,7 +122,7 @@ def check_references(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         [fact.sparkSession.range(1).select(F.lit(fk).alias("fk_column"), _null_source_key(fk).alias("null_key")) for fk, _, _ in fks],
     )
     matched = per_key.join(targets.withColumn("__hit", F.lit(True)), ["fk_column", "key"], "left")
-    flagged = matched.join(F.broadcast(null_keys), "fk_column", "left")
+    flagged = matched.join(null_keys, "fk_column", "left")
     is_null_source = F.col("key") == F.col("null_key")
     summary = flagged.groupBy("fk_column").agg(
         F.sum(F.when(is_null_source, F.col("rows")).otherwise(F.lit(0))).alias("null_source_rows"),
@@ -168,7 +168,7 @@ def unit_consistency(staged: DataFrame, data_parameters: DataFrame) -> DataFrame
     known = data_parameters.where(F.col("dataitem_unit").isNotNull()).select(
         F.col("dataitem_unit").alias("unit"), F.lit(True).alias("__known")
     ).distinct()
-    joined = counts.join(F.broadcast(known), "unit", "left")
+    joined = counts.join(known, "unit", "left")
     return joined.select("unit_column", "unit", "rows", F.coalesce("__known", F.lit(False)).alias("known"))
 
 

@@ -127,7 +127,7 @@ def _edges(nodes: DataFrame, km: float) -> DataFrame:
     return joined.where(close).select("a", "b")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Smallest node id of each node's component (min-label propagation with pointer jumping).
 
     Every round joins the edges with the current labels, takes the smallest
@@ -141,7 +141,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
@@ -158,7 +158,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed.isEmpty():
             return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
 
 
 def location_near_duplicates(location_parameters: DataFrame, km: float = NEAR_DUPLICATE_KM) -> DataFrame:

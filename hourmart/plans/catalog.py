@@ -21,7 +21,7 @@ from hourmart.plans import jobs
 from hourmart.session import scratch_folder
 from hourmart.sources.schemas import WEATHER_RAW
 from hourmart.sources.store import PARTITION_COLUMN, Store
-from hourmart.sources.tables import Tables, provider_landing_pattern
+from hourmart.sources.tables import Tables, landed_columns, provider_landing_pattern, table_path
 from hourmart.streaming import ingest as streams
 
 
@@ -153,7 +153,7 @@ def seed_load(spark: SparkSession, folder: str) -> DataFrame:
 def header_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Classification of every landed provider column."""
     t = Tables(spark, folder)
-    return headers.header_validate(spark, t.provider_rows.columns, cfg.collect_specs(t.data_parameters))
+    return headers.header_validate(spark, landed_columns(spark, table_path(folder, "provider_rows")), cfg.collect_specs(t.data_parameters))
 
 
 def header_normalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,9 +268,8 @@ def staging_pending(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- planning ------------------------------------------------------------------------
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest loaded hour of the history built from staging."""
-    history = models.history_rows(Tables(spark, folder).weather_raw)
-    return planning.high_water_mark(spark, models.dim_date_rows(history))
+    """Latest loaded hour of the history built from staging, which is the latest staged hour."""
+    return planning.high_water_mark(spark, Tables(spark, folder).weather_raw, "validdate")
 
 
 def load_window(spark: SparkSession, folder: str, clock: str = "2025-01-01 00:30:00") -> DataFrame:
@@ -363,7 +362,7 @@ def location_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- jobs over a fresh store -----------------------------------------------------
 def _read_history(store: Store) -> DataFrame:
-    return store.strip(store.read(*jobs.HISTORY))
+    return jobs.stored_table(store, jobs.HISTORY)
 
 
 def _staging_store(spark: SparkSession, folder: str, purpose: str) -> tuple[Store, jobs.Sources]:
@@ -406,7 +405,7 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
     """History and star schema from staging: the fact table."""
     store, src = _staging_store(spark, folder, "model-build")
     jobs.model_build(store, src)
-    return store.read(*jobs.FACT).drop(PARTITION_COLUMN, "obs_hour")
+    return jobs.stored_table(store, jobs.FACT)
 
 
 def observation_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,7 +424,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension of the history built from staging."""
     store, src = _staging_store(spark, folder, "dim-date")
     jobs.model_build(store, src)
-    return store.read(*jobs.D_DATE)
+    return jobs.stored_table(store, jobs.D_DATE)
 
 
 def _dimension(spark: SparkSession, folder: str, table: tuple[str, str]) -> DataFrame:
@@ -453,7 +452,7 @@ def history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Full reprocessing of the landing archive: the rebuilt fact."""
     store = Store(spark, scratch_folder(spark, "rebuild"))
     jobs.history_rebuild(spark, store, jobs.Sources.from_folder(spark, folder))
-    return store.read(*jobs.FACT).drop(PARTITION_COLUMN, "obs_hour")
+    return jobs.stored_table(store, jobs.FACT)
 
 
 # -- streaming over the landed files of the folder ---------------------------------

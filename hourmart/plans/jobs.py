@@ -24,10 +24,11 @@ from hourmart.functions.measures import PROVIDER_KEYS
 from hourmart.operators import config as cfg
 from hourmart.operators import headers, models, planning
 from hourmart.operators.latest import latest_provider_rows
+from hourmart.sources import schemas
 from hourmart.sources.schemas import WEATHER_RAW
 from hourmart.sources.live import Fetch, fetch_requests
 from hourmart.sources.store import Store
-from hourmart.sources.tables import Tables
+from hourmart.sources.tables import Tables, landed_columns, read_seed_csv, table_path
 
 STAGING = ("staging", "weather_raw")
 HISTORY = ("pstaging", "weather_raw_p")
@@ -36,6 +37,14 @@ D_LOCATION = ("marts", "d_location")
 D_UNIT = ("marts", "d_unit")
 D_CONDITION = ("marts", "d_weather_condition")
 FACT = ("marts", "f_weather_data")
+SCHEMAS = {STAGING: WEATHER_RAW, HISTORY: schemas.HISTORY, D_DATE: schemas.D_DATE, FACT: schemas.F_WEATHER_DATA}
+SEED_TABLES = ("configuration_parameters", "data_parameters", "weather_conditions", "location_parameters")
+
+
+def stored_table(store: Store, table: tuple[str, str]) -> DataFrame:
+    """A stored table without its partition columns; empty with its declared columns if it was never written."""
+    found = store.read(*table)
+    return store.spark.createDataFrame([], SCHEMAS[table]) if found is None else store.strip(found)
 
 
 @dataclass
@@ -47,14 +56,31 @@ class Sources:
     location_parameters: DataFrame
     data_parameters: DataFrame
     weather_conditions: DataFrame
+    landed_columns: list[str] | None = None  # of the landed files; those of provider_rows if not given
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
+        """Landed deliveries and configuration tables of one folder."""
         t = Tables(spark, folder)
         return cls(
-            t.provider_rows, t.configuration_parameters, t.location_parameters, t.data_parameters, t.weather_conditions
+            t.provider_rows,
+            t.configuration_parameters,
+            t.location_parameters,
+            t.data_parameters,
+            t.weather_conditions,
+            landed_columns(spark, table_path(folder, "provider_rows")),
         )
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store: Store, folder: str) -> Sources:
+        """Landed deliveries of a folder, with the configuration that ``seed_load`` stored."""
+        config = {name: store.read("config", name) for name in SEED_TABLES}
+        absent = [name for name, table in config.items() if table is None]
+        if absent:
+            raise ValueError(f"the configuration is not loaded yet: {', '.join(absent)}")
+        columns = landed_columns(spark, table_path(folder, "provider_rows"))
+        return cls(Tables(spark, folder).provider_rows, landed_columns=columns, **config)
+
 
 def _ts(value: dt.datetime | str) -> F.Column:
     return F.lit(value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
@@ -122,9 +148,19 @@ def extract_per_location(
     return latest_provider_rows(hits).select(*PROVIDER_KEYS, *requested)
 
 
-def validate_headers(spark: SparkSession, provider_rows: DataFrame, data_parameters: DataFrame) -> None:
+def validate_headers(src: Sources) -> None:
     """Fail before any write when the landed columns do not fit the active specs."""
-    headers.assert_headers(provider_rows.columns, cfg.collect_specs(data_parameters))
+    headers.assert_headers(src.landed_columns or src.provider_rows.columns, cfg.collect_specs(src.data_parameters))
+
+
+def validate_run(src: Sources, fetch: Fetch | None) -> None:
+    """Fail before any write when the landed columns or the explicit window are wrong."""
+    if fetch is None:
+        validate_headers(src)
+    settings = cfg.settings_pivot(src.configuration_parameters).first()
+    start, end = settings["start_datetime_utc"], settings["end_datetime_utc"]
+    if start and end and start.replace(minute=0, second=0, microsecond=0) > end.replace(minute=0, second=0, microsecond=0):
+        raise ValueError("invalid load window: the explicit start is after the explicit end")
 
 
 def stage(extracted: DataFrame, specs: list[str], load_time: F.Column) -> DataFrame:
@@ -147,7 +183,7 @@ def provider_stage(
     Returns the window status; nothing is written unless it is ``load``.
     """
     if fetch is None:
-        validate_headers(spark, src.provider_rows, src.data_parameters)
+        validate_headers(src)
     settings = cfg.settings_pivot(src.configuration_parameters)
     mark = watermark if watermark is not None else planning.high_water_mark(spark, None)
     status, start, end = planning.window_bounds(planning.load_window(settings, mark, clock))
@@ -239,7 +275,11 @@ def run_incremental(
 def run_recovery(
     spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str, fetch: Fetch | None = None
 ) -> str:
-    """Drain leftover staging into the models first, then run normally."""
+    """Drain leftover staging into the models first, then run normally.
+
+    Headers and the explicit window are checked before anything is written.
+    """
+    validate_run(src, fetch)
     store.finish_pending(*HISTORY)
     store.finish_pending(*FACT)
     model_build(store, src)
@@ -256,7 +296,9 @@ def etl_run(
     return run_incremental(spark, store, src, clock, fetch)
 
 
-def run_backfill(spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str) -> str:
+def run_backfill(
+    spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str, fetch: Fetch | None = None
+) -> str:
     """Reload the explicit UTC window of the settings; other rows stay untouched.
 
     The settings must carry both bounds; the watermark is then ignored.  A
@@ -266,7 +308,7 @@ def run_backfill(spark: SparkSession, store: Store, src: Sources, clock: dt.date
     settings = cfg.settings_pivot(src.configuration_parameters).collect()[0]
     if settings["start_datetime_utc"] is None or settings["end_datetime_utc"] is None:
         raise ValueError("a backfill needs both start_datetime_UTC and end_datetime_UTC to be active")
-    return run_incremental(spark, store, src, clock)
+    return run_incremental(spark, store, src, clock, fetch)
 
 
 def history_marks(history: DataFrame | None, location_parameters: DataFrame) -> DataFrame:
@@ -285,7 +327,7 @@ def per_location_incremental(spark: SparkSession, store: Store, src: Sources, cl
     default look-back) instead of being skipped by a global mark.  Returns the
     number of coordinate pairs that had something to load.
     """
-    validate_headers(spark, src.provider_rows, src.data_parameters)
+    validate_headers(src)
     settings = cfg.settings_pivot(src.configuration_parameters)
     marks = history_marks(store.read(*HISTORY), src.location_parameters)
     windows = planning.location_load_windows(settings, marks, clock, keys=["latitude", "longitude"])
@@ -340,7 +382,7 @@ def late_correction_backfill(spark: SparkSession, store: Store, src: Sources, cl
     Every other history row keeps all its values.  Running it again with the
     same clock finds no drift and changes nothing.
     """
-    validate_headers(spark, src.provider_rows, src.data_parameters)
+    validate_headers(src)
     history = store.read(*HISTORY)
     drift = history_drift(store.strip(history), src.provider_rows, src.location_parameters)
     drift, side = store.materialize(drift.select("lat", "lon", "validdate"), "drift")
@@ -364,7 +406,7 @@ def landed_history(provider_rows: DataFrame, specs: list[str]) -> DataFrame:
 
 def history_rebuild(spark: SparkSession, store: Store, src: Sources) -> None:
     """Rebuild history, every dimension and the fact from the whole landing archive."""
-    validate_headers(spark, src.provider_rows, src.data_parameters)
+    validate_headers(src)
     specs = cfg.collect_specs(src.data_parameters)
     history = store.with_partitions(landed_history(src.provider_rows, specs), "validdate")
     store.replace(*HISTORY, history, store.partition_columns)
@@ -377,7 +419,6 @@ def history_rebuild(spark: SparkSession, store: Store, src: Sources) -> None:
 
 
 # -- seeds and quality gate ---------------------------------------------------------
-SEED_TABLES = ("configuration_parameters", "data_parameters", "weather_conditions", "location_parameters")
 CLEAN = ("staging", "weather_raw_clean")
 QUARANTINE = ("staging", "weather_raw_quarantine")
 
@@ -385,7 +426,7 @@ QUARANTINE = ("staging", "weather_raw_quarantine")
 def seed_load(store: Store, tables: dict[str, DataFrame]) -> DataFrame:
     """Write each configuration table to the config layer with its declared types.
 
-    Earlier contents are replaced.  Returns (table_name, rows, active_rows)
+    Earlier contents are replaced, and an empty text is stored as NULL.  Returns (table_name, rows, active_rows)
     read back from the store; tables without a flag report NULL active rows.
     """
     from functools import reduce
@@ -395,7 +436,9 @@ def seed_load(store: Store, tables: dict[str, DataFrame]) -> DataFrame:
 
     parts = []
     for name, df in tables.items():
-        store.replace("config", name, conform(df, CONFIG_TABLES[name], name))
+        typed = conform(df, CONFIG_TABLES[name], name)
+        texts = [c for c, kind in typed.dtypes if kind == "string"]
+        store.replace("config", name, typed.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts}))
         stored = store.read("config", name)
         flag = (
             F.count(F.when(cfg.is_active(), F.lit(1)))
@@ -410,6 +453,11 @@ def seed_load(store: Store, tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_seeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The configuration tables from ``<table>.csv`` files with a header, ready for ``seed_load``."""
+    return {name: read_seed_csv(spark, f"{folder}/{name}.csv", schemas.CONFIG_TABLES[name]) for name in SEED_TABLES}
+
+
 def quality_gate(store: Store, staged: DataFrame) -> None:
     """Write clean staged rows onward and failing readings to quarantine with their reasons."""
     from hourmart.operators import quality

@@ -12,8 +12,10 @@ An upsert therefore only rewrites the days its batch touches:
 3. the merged days replace the stored days with a dynamic partition
    overwrite, read from the side folder, never from the table being replaced.
 
-If a run dies inside step 3 the merged side folder is still complete and the
-recovery path redoes the overwrite from it (:meth:`Store.finish_pending`).
+If a run dies inside step 3 the merged side folder is still complete.  Every
+keyed write first redoes such an overwrite of its own table
+(:meth:`Store.finish_pending`), so at most one is ever pending and it is never
+older than what is stored.
 Side folders are created by the run and removed by it once the table is
 committed.
 """
@@ -48,8 +50,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a side folder this run created."""
+    """Delete a side folder this run created.
+
+    Its success marker goes first, so that a folder half deleted by a crash is
+    never taken for a complete one.
+    """
     p, fs = _hadoop_path(spark, path)
+    marker, _ = _hadoop_path(spark, f"{path}/_SUCCESS")
+    if fs.exists(marker):
+        fs.delete(marker, False)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -216,6 +225,7 @@ class Store:
         when stored rows were merged, False when the batch's partitions were
         new to the table (or the batch was empty).
         """
+        self.finish_pending(layer, name)
         keys = list(keys)
         target = self.path(layer, name)
         pcols = self.partition_columns
@@ -226,11 +236,8 @@ class Store:
         batch_dir = self._side("batch", layer, name) if own_batch else staged_dir
         if own_batch:
             batch.hint("rebalance", *pcols).write.partitionBy(*pcols).parquet(batch_dir)
-        try:
-            staged = self.spark.read.parquet(batch_dir)
-            days = self.partitions_of(staged)
-        except AnalysisException:
-            days = []  # an empty batch leaves no files to read
+        staged = self.spark.read.schema(batch.schema).parquet(batch_dir)
+        days = self.partitions_of(staged)
         if not days:
             if own_batch:
                 remove_own_folder(self.spark, batch_dir)
@@ -280,7 +287,7 @@ class Store:
             remove_own_folder(self.spark, merged_dir)
 
     def finish_pending(self, layer: str, name: str) -> int:
-        """Redo the partition overwrite of merges a crashed run left complete.
+        """Redo the partition overwrite of a merge that a crashed run left complete.
 
         A merged side folder with ``_SUCCESS`` but no ``_COMMITTED`` marker
         was written in full but perhaps not published; its partitions are
@@ -292,7 +299,9 @@ class Store:
             leaf = d.rstrip("/").rsplit("/", 1)[-1]
             complete = path_exists(self.spark, f"{d}/_SUCCESS")
             if leaf.startswith("merged-") and complete and not path_exists(self.spark, f"{d}/{COMMITTED}"):
-                self._commit_partitions(d, self.path(layer, name), remove=False)
+                present = self.spark.read.parquet(d).columns
+                columns = [c for c in (PARTITION_COLUMN, HOUR_COLUMN, BUCKET_COLUMN) if c in present]
+                self._commit_partitions(d, self.path(layer, name), remove=False, columns=columns)
                 mark_committed(self.spark, d)
                 done += 1
         return done
@@ -301,14 +310,14 @@ class Store:
         """Write ``df`` to a side folder of this run and read it back (cuts lineage)."""
         side = f"{self.root}/_side/{label}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(side)
-        return self.spark.read.parquet(side), side
+        return self.spark.read.schema(df.schema).parquet(side), side
 
     def materialize_partitioned(self, df: DataFrame, time_column: str, label: str) -> tuple[DataFrame, str]:
         """Like :meth:`materialize`, written in the store's layout so an upsert can use it in place."""
         side = f"{self.root}/_side/{label}-{uuid.uuid4().hex[:12]}"
         laid_out = self.with_partitions(df, time_column)
         laid_out.hint("rebalance", *self.partition_columns).write.partitionBy(*self.partition_columns).parquet(side)
-        return self.spark.read.parquet(side), side
+        return self.spark.read.schema(laid_out.schema).parquet(side), side
 
     def release(self, side: str) -> None:
         """Remove a side folder made by :meth:`materialize`."""
@@ -316,7 +325,8 @@ class Store:
 
     def overwrite_partitions(self, layer: str, name: str, df: DataFrame, label: str) -> None:
         """Replace exactly the ``obs_date`` partitions present in ``df``; others stay."""
-        side = self._side(label, layer, name)
+        self.finish_pending(layer, name)
+        side = self._side(f"merged-{label}", layer, name)
         df.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(side)
         self._commit_partitions(side, self.path(layer, name), columns=[PARTITION_COLUMN])
 
@@ -328,18 +338,21 @@ class Store:
         Used for current-state tables with one row per key and no time
         column (one row per location).  Incoming rows replace stored rows of
         their key; only the buckets the batch touches are rewritten, through
-        a side folder and a dynamic partition overwrite.
+        a side folder and a dynamic partition overwrite.  ``buckets`` counts
+        for a new table; a stored one keeps the number it was made with.
         """
+        self.finish_pending(layer, name)
         keys = list(keys)
+        buckets = self._bucket_count(layer, name, buckets)
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
         batch_dir = self._side(f"batch-{label}", layer, name)
-        batch.withColumn(BUCKET_COLUMN, bucket).write.partitionBy(BUCKET_COLUMN).parquet(batch_dir)
-        try:
-            staged = self.spark.read.parquet(batch_dir)
-        except AnalysisException:
+        placed = batch.withColumn(BUCKET_COLUMN, bucket.cast("int"))
+        placed.hint("rebalance", BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).parquet(batch_dir)
+        staged = self.spark.read.schema(placed.schema).parquet(batch_dir)
+        touched = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
             remove_own_folder(self.spark, batch_dir)
             return
-        touched = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
         stored = self.read(layer, name)
         target = self.path(layer, name)
         if stored is None:
@@ -347,10 +360,34 @@ class Store:
             return
         kept = stored.where(F.col(BUCKET_COLUMN).isin(touched)).join(staged.select(*keys), keys, "left_anti")
         merged_dir = self._side(f"merged-{label}", layer, name)
-        kept.unionByName(staged).write.partitionBy(BUCKET_COLUMN).parquet(merged_dir)
+        kept.unionByName(staged).hint("rebalance", BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).parquet(merged_dir)
         self._commit_partitions(merged_dir, target, columns=[BUCKET_COLUMN])
         remove_own_folder(self.spark, batch_dir)
 
+    def _bucket_count(self, layer: str, name: str, wanted: int) -> int:
+        """The number of hash buckets of a table, stored beside it when it is made."""
+        path = f"{self.root}/_buckets/{layer}.{name}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            self.spark.range(wanted, wanted + 1).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).first()[0]
+
+    def append_new(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str], time_column: str) -> None:
+        """Append the rows of ``batch`` whose key is not stored yet, by partition.
+
+        Stored files stay as they are, and only the partitions that the batch
+        touches are read.  A replayed batch adds what a crash left out and
+        nothing else.  ``batch`` must hold one row per key.
+        """
+        keys = list(keys)
+        placed, side = self.materialize_partitioned(batch, time_column, f"new-{layer}.{name}")
+        parts = self.partitions_of(placed)
+        if parts:
+            stored = self.read(layer, name)
+            if stored is not None:
+                placed = placed.join(stored.where(self.in_partitions(parts)).select(*keys), keys, "left_anti").select(*placed.columns)
+            placed.write.mode("append").partitionBy(*self.partition_columns).parquet(self.path(layer, name))
+        self.release(side)
+
     def insert_new(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows of ``batch`` whose key is not stored yet; stored rows stay."""
         stored = self.read(layer, name)

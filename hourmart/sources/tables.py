@@ -28,6 +28,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def landed_columns(spark: SparkSession, path: str) -> list[str]:
+    """Every column that the landed Parquet files at ``path`` (a file, folder or pattern) really have.
+
+    Only the files' footers are read.  Data is read with the declared schema,
+    which would show a renamed column as one full of NULLs.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(path).columns
+
+
 def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV seed with declared types; an empty field is NULL."""
     return (

@@ -29,6 +29,7 @@ from hourmart.operators.latest import latest_provider_rows
 from hourmart.plans import jobs
 from hourmart.sources.schemas import PROVIDER_ROWS
 from hourmart.sources.store import PARTITION_COLUMN, Store
+from hourmart.sources.tables import landed_columns
 
 DEDUPED = ("staging", "provider_rows_deduped")
 LANDED_STAGING = ("staging", "weather_raw_landed")
@@ -63,9 +64,10 @@ def _run(
     query.awaitTermination()
 
 
-def _validated_specs(spark: SparkSession, stream: DataFrame, data_parameters: DataFrame) -> list[str]:
+def _validated_specs(spark: SparkSession, source: str, data_parameters: DataFrame) -> list[str]:
+    """The active specs, once the columns of all landed files fit them."""
     specs = cfg.collect_specs(data_parameters)
-    headers.assert_headers(stream.columns, specs)
+    headers.assert_headers(landed_columns(spark, source), specs)
     return specs
 
 
@@ -85,7 +87,7 @@ def stream_ingest(
     The d_date and fact tables follow the merged history rows.
     """
     stream = landed_stream(spark, source, max_files_per_trigger)
-    specs = _validated_specs(spark, stream, data_parameters)
+    specs = _validated_specs(spark, source, data_parameters)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         newest = latest_provider_rows(batch)
@@ -105,15 +107,15 @@ def stream_dedupe(
 ) -> None:
     """Write every distinct landed row exactly once, all columns unchanged.
 
-    Rows equal in (lat, lon, validdate, received_at) are copies; the merge is
-    keyed on those columns, so a copy in a later batch and a replayed batch
-    both leave the table as it was.
+    Rows equal in (lat, lon, validdate, received_at) are copies; only rows with
+    new keys are appended, so a copy in a later batch and a replayed batch both
+    leave the table as it was.
     """
     stream = landed_stream(spark, source, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         unique = batch.dropDuplicates(DELIVERY_KEY)
-        store.upsert(*DEDUPED, unique, DELIVERY_KEY, "validdate")
+        store.append_new(*DEDUPED, unique, DELIVERY_KEY, "validdate")
 
     _run(stream, checkpoint, each_batch)
 
@@ -133,12 +135,12 @@ def stream_staging_append(
     a restart neither loses nor repeats rows.
     """
     stream = landed_stream(spark, source, max_files_per_trigger)
-    specs = _validated_specs(spark, stream, data_parameters)
+    specs = _validated_specs(spark, source, data_parameters)
     key = ["lat", "lon", "validdate", "load_timestamp"]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         staged = headers.stage_rows(batch.dropDuplicates(DELIVERY_KEY), specs, F.col("received_at"))
-        store.upsert(*LANDED_STAGING, staged, key, "validdate")
+        store.append_new(*LANDED_STAGING, staged, key, "validdate")
 
     _run(stream, checkpoint, each_batch)
 
