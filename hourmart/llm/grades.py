@@ -19,10 +19,10 @@ BUCKETS = 1 << 20
 #: Graded documents that the model is fitted on, about.
 FIT_DOCUMENTS = 10_000
 #: Graded documents that a word must occur in to have a weight; rarer ones only tell documents apart.
-MIN_DOCUMENTS = 5
+MIN_DOCUMENTS = 15
 STEPS = 300
 RATE = 0.05
-PENALTY = 1e-4
+PENALTY = 1e-3
 
 
 @dataclass

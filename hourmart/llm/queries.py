@@ -64,9 +64,9 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected quality grade of each text: 0 poor, 1 good but toxic, 2 good."""
+    """Expected quality grade of each text: 0 toxic, 1 poor, 2 good."""
     docs = documents(spark, folder).select("doc_id", "text")
-    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
     ratings = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", grade.alias("grade"))
     model = grades.fit(docs.join(ratings, "doc_id").withColumnRenamed("doc_id", "id"))
     found = grades.graded(docs, model)

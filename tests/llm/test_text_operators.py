@@ -122,7 +122,7 @@ def test_rebalancing_moves_few_slots():
 def test_expected_grades_order_held_out_documents(spark, small_folder):
     folder = os.path.join(os.path.dirname(small_folder), "sf0.1")
     rated = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    rated = rated.select(F.col("doc_id").alias("id"), "text", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade"))
+    rated = rated.select(F.col("doc_id").alias("id"), "text", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade"))
     model = grades.fit(rated.where("id % 4 != 0"))
     assert (np.diff(model.thresholds) > 0).all()
     found = grades.graded(rated.where("id % 4 = 0"), model, "id").join(rated.select("id", "grade"), "id").toPandas()
