@@ -9,14 +9,17 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 #: Bytes of text that a task works on at once; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED = 600_000
-#: Words that are encoded as one line.
+#: Words that are encoded as one line, and what stands between them there; it splits a line before any other rule does.
 LINE_WORDS = 256
+BETWEEN = "\x00\x1f\x00"
+#: How byte-level vocabularies write a space.
+BYTE_SPACE = "\u0120"
 #: A space that no tokenizer here merges with what stands before it.
 GAP = re.compile(r"(?<=\S) (?=\S)")
 #: Any other space.
@@ -66,54 +69,89 @@ class TextEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.lines = Tokenizer.from_str(definition)
+        self.lines.encode_special_tokens = True
+        self.lines.add_tokens([AddedToken(BETWEEN, normalized=False, special=False)])
+        self.between = self.lines.token_to_id(BETWEEN)
+        #: Whether each token ends a word, or else (in byte-level vocabularies) begins one with its space.
+        self.by_end = bool(self.tokenizer.model.end_of_word_suffix)
+        marks = [w.endswith(self.tokenizer.model.end_of_word_suffix) if self.by_end else w[0] == BYTE_SPACE for w, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])]
+        self.marks = np.array(marks)
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
+        #: Numbers of the words that follow a space, and of those that begin a text.
+        self.spaced: dict[str, int] = {}
+        self.first: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.lengths = np.zeros(0, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words: lines of words that begin with a space, others alone."""
-        spaced = [w for w in words if GAP.match("x" + w, 1)]
-        alone = [w for w in words if not GAP.match("x" + w, 1)]
-        groups = [spaced[k : k + LINE_WORDS] for k in range(0, len(spaced), LINE_WORDS)] + [[w] for w in alone]
-        ids, lengths = [self.ids], [self.lengths]
-        for group, found in zip(groups, self.tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False), strict=True):
-            ids.append(np.array(found.ids, np.uint32))
-            if len(group) == 1:
-                lengths.append(np.array([len(found.ids)]))
-                continue
-            begins = np.cumsum([len(w) for w in group])
-            at = np.fromiter((span[0] for span in found.offsets), np.int64, len(found.ids))
-            lengths.append(np.bincount(np.searchsorted(begins, at, side="right"), minlength=len(group)))
-        self.slots.update(zip([w for g in groups for w in g], range(len(self.slots), len(self.slots) + len(words)), strict=True))
-        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+    def _encoded(self, lines: list[str], by: Tokenizer) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in by.encode_batch_fast(lines, add_special_tokens=False))])
+
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of words of letters, each after a space, and how many each has; None if they can't be told apart."""
+        ids = self._encoded([" " + " ".join(words[k : k + LINE_WORDS]) for k in range(0, len(words), LINE_WORDS)], self.tokenizer)
+        marked = np.flatnonzero(self.marks[ids])
+        if len(marked) != len(words):
+            return None
+        return ids, np.diff(marked, prepend=-1) if self.by_end else np.diff(marked, append=len(ids))
+
+    def _any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word as a text of its own, and how many each has."""
+        if any(BETWEEN[0] in w for w in words):
+            return self._alone(words)
+        ids = self._encoded([BETWEEN.join([*words[k : k + LINE_WORDS], ""]) for k in range(0, len(words), LINE_WORDS)], self.lines)
+        ends = np.flatnonzero(ids == self.between)
+        return ids[ids != self.between], np.diff(ends, prepend=-1) - 1
+
+    def _alone(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([k for ids in found for k in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+    def _learn(self, words: list[str], slots: dict[str, int], before: str) -> None:
+        """Remember the ids of new words, each as if ``before`` and the word were a text."""
+        letters = [w for w in words if w.isalpha()] if before else []
+        if letters and (found := self._letters(letters)):
+            self._remember(letters, slots, *found)
+            words = [w for w in words if not w.isalpha()]
+        if words:
+            self._remember(words, slots, *self._any([before + w for w in words]))
+
+    def _remember(self, words: list[str], slots: dict[str, int], ids: np.ndarray, lengths: np.ndarray) -> None:
+        slots.update(zip(words, range(len(self.lengths), len(self.lengths) + len(words)), strict=True))
+        self.ids, self.lengths = np.concatenate((self.ids, ids)), np.concatenate((self.lengths, lengths))
+
+    def _numbers(self, words: pa.Array, slots: dict[str, int], before: str) -> np.ndarray:
+        """The remembered number of each word."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(slots.get, distinct))
+        if None in found:
+            self._learn([w for w, k in zip(distinct, found, strict=True) if k is None], slots, before)
+            found = list(map(slots.get, distinct))
+        return np.array(found, np.int64)[coded.indices.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
-        if len(self.slots) > REMEMBERED:
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        if len(self.lengths) > REMEMBERED:
             self._forget()
         if pc.any(pc.match_substring_regex(texts, ODD_SPACE)).as_py():
             lists = pa.array([GAP.split(x) for x in texts.to_pylist()], pa.list_(pa.string()))
         else:
             lists = pc.split_pattern(texts, " ")
-        coded, starts = lists.flatten().dictionary_encode(), _starts(lists)
-        words = coded.dictionary.to_pylist()
-        code = coded.indices.to_numpy().astype(np.int64)
-        code[starts] += len(words)  # the first word of a text has no space before it
-        used = np.flatnonzero(np.bincount(code, minlength=2 * len(words)))
-        first = int(np.searchsorted(used, len(words)))
-        keys = [" " + words[k] for k in used[:first]] + [words[k] for k in used[first:] - len(words)]
-        if new := list(dict.fromkeys(w for w in keys if w not in self.slots)):
-            self._learn(new)
-        slot = np.zeros(2 * len(words), np.int64)
-        slot[used] = [self.slots[w] for w in keys]
-        slot = slot[code]
+        words, starts = lists.flatten(), _starts(lists)
+        follows = np.ones(len(words), bool)
+        follows[starts] = False  # the first word of a text has no space before it
+        slot = np.zeros(len(words), np.int64)
+        slot[follows] = self._numbers(words.filter(pa.array(follows)), self.spaced, " ")
+        slot[starts] = self._numbers(words.take(pa.array(starts)), self.first, "")
         lengths = self.lengths[slot]
         begins = (np.cumsum(self.lengths) - self.lengths)[slot]
         moved = np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
-        return self.ids[moved + np.arange(len(moved))], np.add.reduceat(lengths, starts) if len(starts) else lengths
+        return self.ids[moved + np.arange(len(moved))], np.add.reduceat(lengths, starts)
 
 
 @lru_cache(maxsize=2)
