@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import zlib
 
@@ -90,8 +91,9 @@ class Merges:
         self.ranks = _table({k.decode("latin-1"): v for k, v in ranks.items()}, RANK_LISTS, "int")
         pieces = ["" for _ in range(max(ranks.values()) + 1)]
         for piece, rank in ranks.items():
-            pieces[rank] = piece.hex()
-        self.pieces = F.transform(F.from_json(F.lit(json.dumps(pieces)), "array<string>"), lambda x: F.unhex(x).cast("string"))
+            pieces[rank] = base64.b64encode(piece).decode()
+        # Parsing is done once, by the planner; a higher-order function here would run anew for every row.
+        self.pieces = F.from_json(F.lit(json.dumps(pieces)), "array<binary>")
 
     def frequent(self, docs: DataFrame, text: str) -> Column:
         """The ids of frequent words as a literal map.
@@ -121,4 +123,4 @@ class Merges:
 
     def decoded(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for."""
-        return _let(self.pieces, lambda pieces: F.array_join(F.transform(ids, lambda i: F.get(pieces, i.cast("int"))), "")).cast("binary")
+        return _let(self.pieces, lambda pieces: F.array_join(F.transform(ids, lambda i: F.get(pieces, i.cast("int")).cast("string")), "")).cast("binary")
