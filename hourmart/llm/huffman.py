@@ -207,7 +207,7 @@ def _decoded(batches: Iterable[pa.RecordBatch], lengths: np.ndarray) -> Iterator
             bits = own.column("bits")
             taken = np.array([len(x) for x in bits.to_pylist()], np.int64)
             ids = unpack_bits(joined(bits, "u1"), taken, tokens, joined(own.column("checkpoints"), "<u8"), lengths)
-            yield pa.record_batch([*(own.column(k) for k in range(4)), binaries(ids, tokens)], ["id", "part", "start", "n_tokens", "ids"])
+            yield pa.record_batch([*(own.column(k) for k in ("id", "start", "n_tokens")), binaries(ids, tokens)], ["id", "start", "n_tokens", "ids"])
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -218,5 +218,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     totals = blocks.groupBy("part").agg(F.sum("n_tokens").alias("total"))  # a row per file
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
     kind = blocks.schema["id"].dataType.simpleString()
-    decoded = blocks.mapInArrow(partial(_decoded, lengths=lengths), f"id {kind}, part int, start bigint, n_tokens bigint, ids binary")
-    return decoded.join(before, "part").select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    # Joined while still coded: should the join shuffle, it moves the short form.
+    placed = blocks.join(before, "part").select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "checkpoints", "bits")
+    return placed.mapInArrow(partial(_decoded, lengths=lengths), f"id {kind}, start bigint, n_tokens bigint, ids binary")
