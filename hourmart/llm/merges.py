@@ -18,7 +18,8 @@ RANK_LISTS, WORD_LISTS = 1 << 14, 1 << 15
 #: Words whose ids are remembered, and the documents they are taken from, about.
 REMEMBERED_WORDS = 150_000
 SAMPLE_DOCUMENTS = 20_000
-NO_MERGE = 1 << 30
+#: Above every number of a pair that has a rank.
+NO_MERGE = 1 << 62
 
 
 def _table(values: dict[str, int | str], lists: int, kind: str) -> Column:
@@ -42,37 +43,32 @@ def _let(value: Column, use) -> Column:
 def merged(word: Column, ranks: Column) -> Column:
     """The token ids of one word, whose bytes are the characters U+0000 to U+00FF of ``word``.
 
-    The state of the fold has where each part begins (and where the last ends)
-    and the rank of every two neighbours together.  A step merges the pair of
-    lowest rank, the first of equals, and looks up its two new neighbours; when
-    no pair has a rank, the state stays.  A part's rank is its id.
+    The state of the fold is one number a part, and one for the end of the word:
+    the rank of the part and its right neighbour together in the high half, where
+    the part begins in the low half.  The smallest number is thus the pair of
+    lowest rank, the first of equals.  A step merges it and looks up the two new
+    neighbours; when no pair has a rank, the state stays.  A part's rank is its id.
     """
     n = F.length(word)
-    part = lambda a, b: F.substring(word, a, b - a)
-    rank = lambda a, b: F.coalesce(_let(part(a, b), lambda x: _found(ranks, RANK_LISTS, x)), F.lit(NO_MERGE))
-    start = F.struct(
-        F.sequence(F.lit(1), n + 1).alias("at"),
-        F.transform(F.slice(F.sequence(F.lit(1), n), F.lit(1), n - 1), lambda a: rank(a, a + 2)).alias("ranks"),
-    )
+    rank = lambda a, b: _found(ranks, RANK_LISTS, F.substring(word, a, b - a))
+    numbered = lambda a, b: F.coalesce(F.shiftleft(rank(a, b).cast("bigint"), 32), F.lit(NO_MERGE)) + a
+    begin = lambda number: number.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    bytes_alone = F.transform(F.sequence(F.lit(1), n + 1), lambda a: F.when(a < n, numbered(a, a + 2)).otherwise(F.lit(NO_MERGE) + a))
 
     def merge(s: Column, i: Column) -> Column:
-        """Merge parts i and i + 1 (counted from 1)."""
-        at, old = s["at"], s["ranks"]
-        left = F.when(i > 1, F.array(rank(F.get(at, i - 2), F.get(at, i + 1)))).otherwise(F.array().cast("array<int>"))
-        right = F.when(i < F.size(old), F.array(rank(F.get(at, i - 1), F.get(at, i + 2)))).otherwise(F.array().cast("array<int>"))
-        return F.struct(
-            F.concat(F.slice(at, F.lit(1), i), F.slice(at, i + 2, F.size(at))).alias("at"),
-            F.concat(F.slice(old, F.lit(1), F.greatest(i - 2, F.lit(0))), left, right, F.slice(old, i + 2, F.size(at))).alias("ranks"),
-        )
+        """Merge parts i and i + 1 (counted from 0)."""
+        at = lambda k: begin(F.get(s, k))
+        before, own = numbered(at(i - 1), at(i + 2)), numbered(at(i), at(i + 3))
+        left = F.filter(s, lambda _, k: k != i + 1)
+        return F.transform(left, lambda x, k: F.when((k < i - 1) | (k > i), x).when(k == i, own).otherwise(before))
 
     def step(s: Column, _: Column) -> Column:
-        lowest = F.coalesce(F.array_min(s["ranks"]), F.lit(NO_MERGE))
-        return _let(lowest, lambda r: F.when(r == NO_MERGE, s).otherwise(_let(F.array_position(s["ranks"], r).cast("int"), lambda i: merge(s, i))))
+        lowest = F.array_min(s)
+        return F.when(lowest >= NO_MERGE, s).otherwise(_let((F.array_position(s, lowest) - 1).cast("int"), lambda i: merge(s, i)))
 
-    ids = lambda s: F.transform(F.slice(s["at"], F.lit(1), F.size(s["at"]) - 1), lambda a, k: _found(ranks, RANK_LISTS, part(a, F.get(s["at"], k + 1))))
+    ids = lambda s: F.transform(F.slice(s, F.lit(1), F.size(s) - 1), lambda x, k: rank(begin(x), begin(F.get(s, k + 1))))
     whole = _found(ranks, RANK_LISTS, word)
-    folded = F.aggregate(F.sequence(F.lit(1), n), start, step, ids)
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
+    return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.aggregate(F.sequence(F.lit(1), n), bytes_alone, step, ids))
 
 
 def as_bytes(text: Column) -> Column:
