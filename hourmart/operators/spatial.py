@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.geo import EARTH_RADIUS_KM, haversine_km
 
 # Nearest-location search: chord cell sizes tried in turn (the last covers the sphere).
-NEAREST_LEVELS = (0.005, 0.02, 0.08, 0.32, 2.5)
+NEAREST_LEVELS = (0.005, 0.02, 0.08, 0.32, 0.64, 1.28, 2.5)
 # Link distance of location_near_duplicates.
 NEAR_DUPLICATE_KM = 1.0
 
@@ -108,6 +108,8 @@ def nearest_location(provider_rows: DataFrame, location_parameters: DataFrame, l
             settled = settled.checkpoint()
             pending = pending.join(settled.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()
         settled_parts.append(settled)
+        if not last and pending.isEmpty():
+            break
     out = settled_parts[0]
     for part in settled_parts[1:]:
         out = out.unionByName(part)
