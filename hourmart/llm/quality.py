@@ -22,8 +22,6 @@ COMMON_LENGTH = 5
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Texts of fewer words are too short to hold against the common words.
-MIN_PROFILE_WORDS = 100
 #: Largest Jensen-Shannon distances (0 to 1) of a document that is kept.
 MAX_CHARACTER_DISTANCE = 0.30
 MAX_WORD_DISTANCE = 0.45
@@ -138,7 +136,7 @@ def profiled(docs: DataFrame, reference: References, text: str = "text") -> Data
     base measures; ``base_failed`` means too few words or too many repeated
     ones.  ``character_distance`` and ``word_distance`` are the Jensen-Shannon
     distances to the nearest language reference; a text of under
-    ``MIN_PROFILE_WORDS`` words passes the latter unseen.  ``kept`` is false if
+    ``MIN_WORDS`` words, which fails anyway, has no ``word_distance``.  ``kept`` is false if
     any of these fails.  A null text counts as empty, which fails for its words.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -164,7 +162,7 @@ def profiled(docs: DataFrame, reference: References, text: str = "text") -> Data
     )
     measured = measured.withColumn("other", F.col("chars") - sum(F.col(k) for k in PROFILE[:-1]))
     nearest = lambda each: F.least(*each) if len(each) > 1 else (each or [F.lit(0.0)])[0]
-    short = F.col("n_words") < MIN_PROFILE_WORDS
+    short = F.col("n_words") < MIN_WORDS
     judged = measured.select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),

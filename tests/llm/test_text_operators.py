@@ -98,6 +98,19 @@ def test_quality_keeps_prose_and_drops_tables_and_capitals(spark, small_folder):
     assert quality.profiled(shouted, reference).where("kept").isEmpty()
 
 
+def test_quality_judges_the_words_of_short_texts(spark, small_folder):
+    folder = os.path.join(os.path.dirname(small_folder), "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'en'")
+    reference = quality.references(docs)
+    prose = docs.where("n_chars > 800 and text not rlike '[#*$%&|<>]|!!'")
+    prose = prose.select(F.array_join(F.slice(F.split("text", quality.BLANKS), 1, 60), " ").alias("text"))
+    assert quality.profiled(prose, reference).where("not base_failed").agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.97
+    # The cells of the table are made up for the test.
+    table = " ".join(f"{a}{b} |" for a in ("entry", "column", "figure", "value", "total") for b in ("and", "ing", "ers", "ion", "ent", "est"))
+    found = quality.profiled(spark.createDataFrame([(table,)], "text string"), reference).first()
+    assert (found["n_words"], found["base_failed"], found["kept"]) == (60, False, False)
+
+
 def test_shards_are_even_and_numbered(odd, tmp_path):
     docs = odd.sparkSession.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 90).cast("int")).alias("text"))
     placed = slots.build_map(docs, str(tmp_path), 7)
