@@ -5,6 +5,8 @@ Everything here is a Spark expression; no Python runs on the executors.
 
 from __future__ import annotations
 
+import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,12 +21,19 @@ PROFILE = [*CLASSES, "blank", "other"]
 #: Common words of each language, and the longest that counts as one.
 COMMON_WORDS = 40
 COMMON_LENGTH = 5
+#: Bins of about equal share that they are put in; those with symbols have one more.
+WORD_BINS = 4
+#: A language whose common words are a smaller share of all its words can't be judged by them.
+MIN_COVERED = 0.1
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Largest Jensen-Shannon distances (0 to 1) of a document that is kept.
+#: Largest Jensen-Shannon distance (0 to 1) between the character classes of a kept document and a language.
 MAX_CHARACTER_DISTANCE = 0.30
-MAX_WORD_DISTANCE = 0.45
+#: The same for words, where 1 is the distance of a text without any common word.  Chance moves the shares of short
+#: texts further, by the root of their length: ``WORD_CHANCE / sqrt(n_words)`` is added.
+MAX_WORD_DISTANCE = 0.30
+WORD_CHANCE = 3.0
 
 
 @dataclass
@@ -89,22 +98,36 @@ def _character_distance(reference: list[float]) -> Column:
     return _distance(sum((_term(F.col(k) / F.greatest("chars", F.lit(1)), F.lit(q)) for k, q in zip(PROFILE, reference, strict=True)), F.lit(0.0)))
 
 
-def _word_distance(reference: dict[str, float]) -> Column:
-    """Bins: each common word of the language, and all other words.
+def _word_bins(reference: dict[str, float]) -> list[tuple[list[str], float]]:
+    """The common words of a language in bins, each with its share of all words; none if they cover too little."""
+    plain = sorted((w for w in reference if re.fullmatch(SYMBOLS, w)), key=lambda w: (-reference[w], w))
+    covered, before = sum(reference[w] for w in plain), 0.0
+    if covered < MIN_COVERED:
+        return []
+    bins: list[list[str]] = [[] for _ in range(WORD_BINS)]
+    for word in plain:
+        bins[int((before + reference[word] / 2) / covered * WORD_BINS)].append(word)
+        before += reference[word]
+    bins.append([w for w in reference if w not in plain])
+    return [(words, sum(reference[w] for w in words)) for words in bins if words]
 
-    ``common`` has the document's counts.  Words that it lacks add their own
-    share, so only those it has are gone through.
-    """
+
+def _binned(bins: list[tuple[list[str], float]]) -> Column:
+    """How many words of the document are in each bin; ``common`` has its counts."""
+    own = lambda words: F.filter("common", lambda e: e["word"].isin(words))
+    return F.array(*[F.aggregate(own(words), F.lit(0), lambda n, e: n + e["n"]) for words, _ in bins])
+
+
+def _word_distance(counts: str, bins: list[tuple[list[str], float]]) -> Column:
+    """Distance over the bins and all other words, as a part of that of a text without any common word."""
+    shares = [share for _, share in bins]
+    rest = max(0.0, 1 - sum(shares))
+    without = math.sqrt((1 - rest + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest else 0)) / 2)
     size = F.greatest("n_words", F.lit(1))
-    shares = F.create_map(*[F.lit(x) for pair in reference.items() for x in pair]) if reference else None
-    if shares is None:
-        return F.lit(0.0)
-    own = F.filter(F.transform("common", lambda e: F.struct((e["n"] / size).alias("p"), F.element_at(shares, e["word"]).alias("q"))), lambda e: e["q"].isNotNull())
-    zero = F.struct(F.lit(0.0).alias("js"), F.lit(0.0).alias("p"), F.lit(0.0).alias("q"))
-    add = lambda s, e: F.struct((s["js"] + _term(e["p"], e["q"])).alias("js"), (s["p"] + e["p"]).alias("p"), (s["q"] + e["q"]).alias("q"))
-    covered = sum(reference.values())
-    finish = lambda s: s["js"] + (covered - s["q"]) + _term(1 - s["p"], F.lit(1 - covered))
-    return _distance(F.aggregate(own, zero, add, finish))
+    own = F.zip_with(counts, F.array(*map(F.lit, shares)), lambda n, q: F.struct((n / size).alias("p"), q.alias("q")))
+    zero = F.struct(F.lit(0.0).alias("js"), F.lit(0.0).alias("p"))
+    add = lambda s, e: F.struct((s["js"] + _term(e["p"], e["q"])).alias("js"), (s["p"] + e["p"]).alias("p"))
+    return _distance(F.aggregate(own, zero, add, lambda s: s["js"] + _term(1 - s["p"], F.lit(rest)))) / without
 
 
 def _repeated_words() -> Column:
@@ -135,12 +158,16 @@ def profiled(docs: DataFrame, reference: References, text: str = "text") -> Data
     ``n_repeat_words`` (words in three-word windows found twice or more) are the
     base measures; ``base_failed`` means too few words or too many repeated
     ones.  ``character_distance`` and ``word_distance`` are the Jensen-Shannon
-    distances to the nearest language reference; a text of under
-    ``MIN_WORDS`` words, which fails anyway, has no ``word_distance``.  ``kept`` is false if
-    any of these fails.  A null text counts as empty, which fails for its words.
+    distances to the nearest language reference, the latter as a part of the
+    distance of a text without any common word.  ``word_distance`` is null for a
+    text of under ``MIN_WORDS`` words, which fails anyway, and for one whose
+    characters are nearest to a language that can't be judged by its common
+    words.  ``kept`` is false if any of these fails.  A null text counts as
+    empty, which fails for its words.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    vocabulary = sorted({w for words in reference.words.values() for w in words})
+    bins = {k: found for k, words in reference.words.items() if (found := _word_bins(words))}
+    vocabulary = sorted({w for each in bins.values() for words, _ in each for w in words})
     common = F.filter("words", lambda w: w.isin(vocabulary)) if vocabulary else F.array().cast("array<string>")
     measured = _measured(docs, text).select(
         "*",
@@ -162,14 +189,20 @@ def profiled(docs: DataFrame, reference: References, text: str = "text") -> Data
     )
     measured = measured.withColumn("other", F.col("chars") - sum(F.col(k) for k in PROFILE[:-1]))
     nearest = lambda each: F.least(*each) if len(each) > 1 else (each or [F.lit(0.0)])[0]
-    short = F.col("n_words") < MIN_WORDS
+    by_characters = {k: _character_distance(x) for k, x in reference.characters.items()}
+    unjudged = [x for k, x in by_characters.items() if k not in bins]
+    by_words = F.col("n_words") >= MIN_WORDS
+    if unjudged and bins:
+        by_words &= nearest([by_characters[k] for k in bins]) <= nearest(unjudged)
+    measured = measured.select("*", *[_binned(each).alias(f"bins_{k}") for k, each in enumerate(bins.values())])
+    word_distances = [_word_distance(f"bins_{k}", each) for k, each in enumerate(bins.values())]
     judged = measured.select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),
-        nearest([_character_distance(x) for x in reference.characters.values()]).alias("character_distance"),
-        F.when(~short, nearest([_word_distance(x) for x in reference.words.values()])).alias("word_distance"),
+        nearest(list(by_characters.values())).alias("character_distance"),
+        (F.when(by_words, nearest(word_distances)) if bins else F.lit(None).cast("double")).alias("word_distance"),
     )
-    fits = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & F.coalesce(F.col("word_distance") <= MAX_WORD_DISTANCE, F.lit(True))
+    fits = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & F.coalesce(F.col("word_distance") <= MAX_WORD_DISTANCE + WORD_CHANCE / F.sqrt("n_words"), F.lit(True))
     measures = [c for c in judged.columns if c != "row"]
     # inline() keeps a filter on the verdict above the measures; pushed down, it would repeat them all.
     return judged.select("row", F.inline(F.array(F.struct(*measures, (~F.col("base_failed") & fits).alias("kept")))))

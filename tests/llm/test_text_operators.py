@@ -90,8 +90,11 @@ def test_quality_measures(odd):
 
 def test_quality_keeps_prose_and_drops_tables_and_capitals(spark, small_folder):
     docs = spark.read.parquet(f"{small_folder}/documents.parquet")
-    prose = docs.where("n_chars > 800 and text not like '%|%' and text not like '%!!%'")
+    texts = docs.where("n_chars > 800 and text not like '%|%' and text not like '%!!%'")
+    laden = F.length(F.regexp_replace("text", quality.SYMBOLS, "")) > 0.05 * F.length("text")
+    prose = texts.where(~laden)
     reference = quality.references(docs)
+    assert quality.profiled(texts.where(laden), reference).where("kept").isEmpty()
     kept = quality.profiled(prose, reference).where("not base_failed").agg(F.avg(F.col("kept").cast("int"))).first()[0]
     assert kept > 0.97
     shouted = prose.withColumn("text", F.upper("text"))
@@ -111,6 +114,19 @@ def test_quality_judges_the_words_of_short_texts(spark, small_folder):
     assert (found["n_words"], found["base_failed"], found["kept"]) == (60, False, False)
 
 
+def test_quality_drops_prose_of_a_language_without_reference(spark, small_folder):
+    folder = os.path.join(os.path.dirname(small_folder), "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("text", "lang")
+    # Made up for the test: a language that has no common words of a few characters.
+    signs = [" ".join("".join(chr(0x4E00 + (k * 997 + i * 31 + j * 7) % 20_000) for j in range(8)) for i in range(80)) for k in range(3)]
+    long_words = spark.createDataFrame([(text, "long") for text in signs], docs.schema)
+    reference = quality.references(docs.where("lang != 'de'").unionByName(long_words))
+    prose = docs.where("lang = 'de' and length(text) > 800 and text not rlike '[#*$%&|<>]|!!'")
+    judged = quality.profiled(prose, reference).where("not base_failed")
+    assert judged.count() > 50 and judged.agg(F.avg(F.col("kept").cast("int"))).first()[0] < 0.03
+    assert quality.profiled(long_words, reference).where("kept").count() == len(signs)
+
+
 def test_shards_are_even_and_numbered(odd, tmp_path):
     docs = odd.sparkSession.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 90).cast("int")).alias("text"))
     placed = slots.build_map(docs, str(tmp_path), 7)
