@@ -24,9 +24,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the smallest id of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs, shingle=3, radius=2)
-    return docs.join(found.where("id != component").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: that of the smallest id, null last.
+
+    Rows are told apart by two hashes of all their columns, so ids may be null or repeated.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    content = [*columns, *[c.isNull() for c in columns]]  # a hash passes over nulls
+    marked = docs.withColumns({f"_mark{k}": F.xxhash64(F.lit(k), *content) for k in (0, 1)})
+    kind = f"struct<unnamed:boolean,doc_id:{docs.schema['doc_id'].dataType.simpleString()},_mark0:bigint,_mark1:bigint>"
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "_mark0", "_mark1").cast(kind)
+    found = simhash.near_duplicates(marked.select(row.alias("row"), "text"), shingle=3, radius=2, id_column="row")
+    first = found.select("component._mark0", "component._mark1").distinct()
+    return marked.join(first, ["_mark0", "_mark1"], "left_semi").dropDuplicates(["_mark0", "_mark1"]).select(columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -290,3 +290,13 @@ def test_pipeline_keeps_clean_documents_once(spark, small_folder):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
     assert zlib.crc32(packed.first()["ids"]) >= 0
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    # Made up for the test: repeated rows, null ids, and two texts under one id.
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    rows = [(1, a, "en"), (1, a, "en"), (2, b, "en"), (5, b, "en"), (5, c, "en"), (None, c, "en"), (None, d, "en"), (None, d, None), (None, d, "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.first_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, d), (1, a), (2, b), (5, c)]
