@@ -7,6 +7,8 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourmart.sources.store import list_children, path_exists
+
 #: Virtual slots.  They stay fixed for the life of a data set; only the map changes.
 SLOTS = 8192
 SEED = 11
@@ -87,6 +89,24 @@ def build_map(docs: DataFrame, path: str, shards: int, key: str = "doc_id", text
     return read_map(docs.sparkSession, path, 1)
 
 
+def map_versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The versions of the map in a folder, and whether each was written to its end."""
+    names = [child.rsplit("/", 1)[-1] for child in list_children(spark, path)]
+    found = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+    return {v: path_exists(spark, f"{path}/version={v}/_SUCCESS") for v in found}
+
+
+def rebalance_map(docs: DataFrame, path: str, shards: int, key: str = "doc_id", text: str = "text", slots: int = SLOTS) -> DataFrame:
+    """Edit the latest stored map for the sizes that ``docs`` has now, and store it as the next version."""
+    spark = docs.sparkSession
+    versions = map_versions(spark, path)
+    latest = max(v for v, complete in versions.items() if complete)
+    placed = {r["slot"]: r["shard"] for r in read_map(spark, path, latest).collect()}  # a row per slot
+    sizes = {r["slot"]: r["bytes"] for r in slot_sizes(docs, key, text, slots).collect()}
+    write_map(spark, path, max(versions) + 1, rebalanced(placed, sizes, shards))
+    return read_map(spark, path, max(versions) + 1)
+
+
 def sharded(docs: DataFrame, placed: DataFrame, key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, with its virtual ``slot`` and its ``shard``."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), slot(key, slots).alias("slot"))
