@@ -12,6 +12,9 @@ One module per operation, each a function from DataFrame to DataFrame:
 * ``packing``   first-fit-decreasing packing into fixed-length sequences
 * ``huffman``   compressed token files with checkpoints
 * ``trie``      unigram token counts of whole texts
+* ``alignment`` tokens of two tokenizers aligned, with corpus-wide counts
+* ``whitening`` embeddings in principal components of unit variance
+* ``lines``     dropping lines that earlier documents hold
 
 ``queries`` applies them to a folder of tables.
 """

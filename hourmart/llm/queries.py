@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmart.llm import context, grades, huffman, lattice, merges, packing, quality, simhash, slots, trie
+from hourmart.llm import alignment, context, grades, huffman, lattice, lines, merges, packing, quality, simhash, slots, trie, whitening
 from hourmart.llm.storage import documents
 from hourmart.session import scratch_folder
 
@@ -121,3 +121,23 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
     pieces = [model.id_to_piece(k) for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
     return trie.token_counts(documents(spark, folder), trie.zipf_scores(pieces)).withColumnRenamed("id", "doc_id")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's tokens under two tokenizers, aligned, and how often their ids meet."""
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        found = alignment.aligned(documents(spark, folder).select("doc_id", "text"), tokenizer("byte_bpe_50k.json"), file.read())
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", checksum)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in their eight largest principal components, each of variance 1."""
+    found = whitening.whitened(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the lines that earlier documents hold."""
+    found = lines.deduplicated(documents(spark, folder).select("doc_id", "text"))
+    return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

@@ -52,6 +52,13 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     return coded.indices.to_numpy(), coded.dictionary.to_pylist(), _starts(lists)
 
 
+def spaced_words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut at the spaces that no tokenizer here merges with what stands before them."""
+    if pc.any(pc.match_substring_regex(texts, ODD_SPACE)).as_py():
+        return pa.array([GAP.split(x) for x in texts.to_pylist()], pa.list_(pa.string()))
+    return pc.split_pattern(texts, " ")
+
+
 def _starts(lists: pa.ListArray) -> np.ndarray:
     offsets = lists.offsets.to_numpy()
     return (offsets - offsets[0])[:-1]
@@ -132,16 +139,22 @@ class TextEncoder:
             found = list(map(slots.get, distinct))
         return np.array(found, np.int64)[coded.indices.to_numpy()]
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words that each follow a space, one word after the other, and how many each has."""
+        self._forget()
+        self._learn(words, self.spaced, " ")
+        slot = np.fromiter(map(self.spaced.get, words), np.int64, len(words))
+        lengths = self.lengths[slot]
+        moved = np.repeat((np.cumsum(self.lengths) - self.lengths)[slot] - (np.cumsum(lengths) - lengths), lengths)
+        return self.ids[moved + np.arange(len(moved))], lengths
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         if len(self.lengths) > REMEMBERED:
             self._forget()
-        if pc.any(pc.match_substring_regex(texts, ODD_SPACE)).as_py():
-            lists = pa.array([GAP.split(x) for x in texts.to_pylist()], pa.list_(pa.string()))
-        else:
-            lists = pc.split_pattern(texts, " ")
+        lists = spaced_words(texts)
         words, starts = lists.flatten(), _starts(lists)
         follows = np.ones(len(words), bool)
         follows[starts] = False  # the first word of a text has no space before it
