@@ -84,6 +84,14 @@ def settings_pivot(configuration_parameters: DataFrame) -> DataFrame:
     )
 
 
+def setting(configuration_parameters: DataFrame, name: str, kind: str) -> object:
+    """One further setting, read by the rules of :func:`settings_pivot`; None when it is NULL or not active."""
+    winner = active(configuration_parameters).where(F.col("parameter_name") == name).orderBy(F.desc("id")).limit(1)
+    text = F.trim("parameter_value")
+    row = winner.select(_parsed_or_fail(text, text.try_cast(kind), name)).first()
+    return row[0] if row else None
+
+
 def location_coordinates(location_parameters: DataFrame) -> DataFrame:
     """City, country and coordinates of every active location, exactly as stored."""
     return active(location_parameters).select(

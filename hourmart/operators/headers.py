@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourmart.sources.schemas import STAGED_ROWS
+from hourmart.functions.measures import MEASURES
+from hourmart.sources.schemas import STAGED_ROWS, Measures, staging_schema
 from hourmart.sources.store import conform
 
 KEY_COLUMNS = ("lat", "lon", "validdate")
@@ -127,16 +128,16 @@ def stage_columns(specs: list[str], available: list[str]) -> list[F.Column]:
     return values + units
 
 
-def stage_rows(provider_rows: DataFrame, specs: list[str], load_time: F.Column) -> DataFrame:
+def stage_rows(
+    provider_rows: DataFrame, specs: list[str], load_time: F.Column, measures: Measures = MEASURES
+) -> DataFrame:
     """Provider rows in staging shape with a load time (a literal clock or a column)."""
-    from hourmart.sources.schemas import WEATHER_RAW
-
     projected = provider_rows.select(
         *KEY_COLUMNS,
         *stage_columns(specs, provider_rows.columns),
         load_time.cast("timestamp_ntz").alias("load_timestamp"),
     )
-    return conform(projected, WEATHER_RAW, "weather_raw")
+    return conform(projected, staging_schema(measures), "weather_raw")
 
 
 def header_normalize(provider_rows: DataFrame, specs: list[str]) -> DataFrame:

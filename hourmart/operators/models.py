@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from hourmart.functions.keys import code_key, date_key, location_key, row_key, text_key
 from hourmart.functions.measures import MEASURES, SYMBOL_BUSINESS, SYMBOL_STAGE, utc_day
 from hourmart.operators.latest import latest_per_key, row_hash
+from hourmart.sources.schemas import Measures
 
 # Day names are formatted from the date (not the timestamp) so the session
 # zone cannot shift them.
 WEEKDAY_PATTERN = "EEEE"
 
 
-def history_rows(staged: DataFrame, deduplicate: bool = True) -> DataFrame:
+def history_rows(staged: DataFrame, deduplicate: bool = True, measures: Measures = MEASURES) -> DataFrame:
     """Staged rows -> history rows, one per (lat, lon, validdate).
 
     The row with the newest load_timestamp wins; a hash of the whole row
@@ -42,7 +43,7 @@ def history_rows(staged: DataFrame, deduplicate: bool = True) -> DataFrame:
         F.col("validdate"),
         F.col(SYMBOL_STAGE).cast("bigint").alias(SYMBOL_BUSINESS),
     ]
-    for stage, business in MEASURES:
+    for stage, business in measures:
         cols.append(F.col(stage).cast("double").alias(business))
         cols.append(F.col(f"{stage}_unit").alias(f"{business}_unit"))
     cols.append(F.col("load_timestamp"))
@@ -89,7 +90,7 @@ def dim_condition(weather_conditions: DataFrame) -> DataFrame:
 
 
 def fact_rows(history: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Observation fact: re-hashed keys, the seven measures and the load time.
+    """Observation fact: re-hashed keys, the history's measures and the load time.
 
     ``extra`` history columns (such as a partition column) are carried along.
     """
@@ -99,7 +100,7 @@ def fact_rows(history: DataFrame, extra: list[str] | None = None) -> DataFrame:
         location_key("latitude", "longitude").alias("location_id"),
         code_key(SYMBOL_BUSINESS).alias("weather_condition_id"),
     ]
-    for _, business in MEASURES:
+    for business in [c for c in history.columns if f"{c}_unit" in history.columns]:
         cols.append(F.col(business))
         cols.append(text_key(f"{business}_unit").alias(f"{business}_unit_id"))
     cols.append(F.col("load_timestamp"))
@@ -118,11 +119,9 @@ def star_join(
 
     Each dimension is first reduced to one row per key so the left joins can
     never multiply fact rows: a location key takes the row of the highest
-    configured id, a unit key its smallest description.  The unit and
-    condition dimensions are bounded by configuration (a few rows) and are
-    broadcast; the date and location dimensions are left to the planner's
-    size check, which broadcasts them while they are small and falls back to a
-    sort-merge join when they are not.
+    configured id, a unit key its smallest description.  All joins are left to
+    the planner's size check, which broadcasts a dimension while it is small
+    and falls back to a sort-merge join when it is not.
     """
     dates = latest_per_key(d_date.select("date_id", "date"), ["date_id"], "date")
     locations = latest_per_key(

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.functions import keys
-from hourmart.operators import analytics, headers, learn, models, planning, quality, series, spatial
+from hourmart.operators import analytics, headers, learn, models, planning, quality, series, spatial, versions
 from hourmart.operators import config as cfg
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.plans import jobs
@@ -256,6 +256,14 @@ def unit_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unit_consistency(t.weather_raw, t.data_parameters)
 
 
+def unit_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged readings in other units than configured, on record when the models are built from converted values."""
+    store, src = _staging_store(spark, folder, "unit-audit")
+    src.convert_units = True
+    jobs.model_build(store, src)
+    return jobs.stored_table(store, jobs.UNIT_AUDIT)
+
+
 def batch_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Staged location-hours occurring more than once."""
     return quality.batch_duplicates(Tables(spark, folder).weather_raw)
@@ -306,6 +314,11 @@ def missing_hours(spark: SparkSession, folder: str) -> DataFrame:
     return planning.missing_hours(t.location_parameters, t.provider_rows)
 
 
+def observation_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered state of each location-hour, with the time it was the current one."""
+    return versions.observation_versions(Tables(spark, folder).provider_rows)
+
+
 def gap_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Contiguous outages per delivered coordinate pair."""
     return planning.gap_runs(Tables(spark, folder).provider_rows)

@@ -20,14 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmart.functions.measures import PROVIDER_KEYS
+from hourmart.functions.measures import MEASURES, PROVIDER_KEYS
 from hourmart.operators import config as cfg
-from hourmart.operators import headers, models, planning
+from hourmart.operators import headers, models, planning, units
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.sources import schemas
 from hourmart.sources.schemas import WEATHER_RAW
 from hourmart.sources.live import Fetch, fetch_requests
-from hourmart.sources.store import Store
+from hourmart.sources.store import COMMITTED, Store, list_children, mark_committed, path_exists
 from hourmart.sources.tables import Tables, landed_columns, read_seed_csv, table_path
 
 STAGING = ("staging", "weather_raw")
@@ -37,7 +37,15 @@ D_LOCATION = ("marts", "d_location")
 D_UNIT = ("marts", "d_unit")
 D_CONDITION = ("marts", "d_weather_condition")
 FACT = ("marts", "f_weather_data")
-SCHEMAS = {STAGING: WEATHER_RAW, HISTORY: schemas.HISTORY, D_DATE: schemas.D_DATE, FACT: schemas.F_WEATHER_DATA}
+ADDED_MEASURES = ("config", "added_measures")
+UNIT_AUDIT = ("staging", "unit_audit")
+SCHEMAS = {
+    STAGING: WEATHER_RAW,
+    HISTORY: schemas.HISTORY,
+    D_DATE: schemas.D_DATE,
+    FACT: schemas.F_WEATHER_DATA,
+    UNIT_AUDIT: schemas.UNIT_AUDIT,
+}
 SEED_TABLES = ("configuration_parameters", "data_parameters", "weather_conditions", "location_parameters")
 
 
@@ -47,9 +55,20 @@ def stored_table(store: Store, table: tuple[str, str]) -> DataFrame:
     return store.spark.createDataFrame([], SCHEMAS[table]) if found is None else store.strip(found)
 
 
+def stored_measures(store: Store) -> schemas.Measures:
+    """Staging and business column of every measure the store keeps, those switched on later included."""
+    added = store.read(*ADDED_MEASURES)
+    return MEASURES + ([] if added is None else [(r["stage"], r["business"]) for r in added.orderBy("position").collect()])
+
+
 @dataclass
 class Sources:
-    """What a run reads: landed provider deliveries and the configuration tables."""
+    """What a run reads: landed provider deliveries and the configuration tables.
+
+    With ``convert_units`` the models are built from values in the configured
+    units; readings that can't be converted stay out of them (see
+    :func:`converted_staging`).
+    """
 
     provider_rows: DataFrame
     configuration_parameters: DataFrame
@@ -57,6 +76,7 @@ class Sources:
     data_parameters: DataFrame
     weather_conditions: DataFrame
     landed_columns: list[str] | None = None  # of the landed files; those of provider_rows if not given
+    convert_units: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
@@ -82,7 +102,8 @@ class Sources:
         return cls(Tables(spark, folder).provider_rows, landed_columns=columns, **config)
 
 
-def _ts(value: dt.datetime | str) -> F.Column:
+def timestamp(value: dt.datetime | str) -> F.Column:
+    """A moment as a TIMESTAMP_NTZ literal."""
     return F.lit(value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
@@ -106,9 +127,9 @@ def timeseries_extract(
     as pushed filters; the active coordinates are a semi-join.
     """
     landed = provider_rows.where(
-        (F.col("received_at") <= _ts(clock))
-        & (F.col("validdate") >= _ts(window_start))
-        & (F.col("validdate") <= _ts(window_end))
+        (F.col("received_at") <= timestamp(clock))
+        & (F.col("validdate") >= timestamp(window_start))
+        & (F.col("validdate") <= timestamp(window_end))
     )
     coords = cfg.active_coordinates(location_parameters)
     cond = (landed["lat"] == coords["latitude"]) & (landed["lon"] == coords["longitude"])
@@ -133,9 +154,9 @@ def extract_per_location(
     if bounds["lo"] is None:
         return provider_rows.limit(0).select(*PROVIDER_KEYS, *[headers.Spec(s).provider_column for s in specs])
     landed = provider_rows.where(
-        (F.col("received_at") <= _ts(clock))
-        & (F.col("validdate") >= _ts(bounds["lo"]))
-        & (F.col("validdate") <= _ts(bounds["hi"]))
+        (F.col("received_at") <= timestamp(clock))
+        & (F.col("validdate") >= timestamp(bounds["lo"]))
+        & (F.col("validdate") <= timestamp(bounds["hi"]))
     )
     cond = (
         (landed["lat"] == windows["latitude"])
@@ -163,9 +184,11 @@ def validate_run(src: Sources, fetch: Fetch | None) -> None:
         raise ValueError("invalid load window: the explicit start is after the explicit end")
 
 
-def stage(extracted: DataFrame, specs: list[str], load_time: F.Column) -> DataFrame:
-    """Split unit headers and stamp the load time: rows in staging shape."""
-    return headers.stage_rows(extracted, specs, load_time)
+def append_staging(store: Store, extracted: DataFrame, specs: list[str], clock: dt.datetime | str) -> None:
+    """Split unit headers, stamp one load time and append the rows to staging."""
+    measures = stored_measures(store)
+    store.create_if_absent(*STAGING, schemas.staging_schema(measures))
+    store.append(*STAGING, headers.stage_rows(extracted, specs, timestamp(clock), measures), schemas.staging_schema(measures))
 
 
 def provider_stage(
@@ -189,7 +212,7 @@ def provider_stage(
     status, start, end = planning.window_bounds(planning.load_window(settings, mark, clock))
     if status == planning.INVALID:
         raise ValueError("invalid load window: the explicit start is after the explicit end")
-    store.create_if_absent(*STAGING, WEATHER_RAW)
+    store.create_if_absent(*STAGING, schemas.staging_schema(stored_measures(store)))
     if status != planning.LOAD:
         return status
     specs = cfg.collect_specs(src.data_parameters)
@@ -197,7 +220,7 @@ def provider_stage(
         extracted = timeseries_extract(src.provider_rows, src.location_parameters, specs, start, end, clock)
     else:
         extracted = fetch_requests(planning.request_grid(src.location_parameters, start, end), fetch, specs)
-    store.append(*STAGING, stage(extracted, specs, _ts(clock)), WEATHER_RAW)
+    append_staging(store, extracted, specs, clock)
     return status
 
 
@@ -244,14 +267,51 @@ def model_build(store: Store, src: Sources) -> None:
     """
     staged = store.read(*STAGING)
     if staged is not None and not staged.isEmpty():
-        batch, side = store.materialize_partitioned(models.history_rows(staged), "validdate", "history-batch")
+        if src.convert_units:
+            staged = converted_staging(store, src, staged)
+        rows = models.history_rows(staged, measures=stored_measures(store))
+        batch, side = store.materialize_partitioned(rows, "validdate", "history-batch")
         apply_history_batch(store, batch, staged_dir=side)
         store.release(side)
     build_dimensions(store, src)
 
 
+def converted_staging(store: Store, src: Sources, staged: DataFrame) -> DataFrame:
+    """Staged rows in the configured units, once every reading in another unit is on record.
+
+    The record keeps what was staged, also for readings that can't be
+    converted and are therefore missing in the result.  A replayed batch adds
+    nothing to it.
+    """
+    found = units.configured_units(cfg.collect_specs(src.data_parameters), stored_measures(store))
+    store.append_new(*UNIT_AUDIT, units.unit_audit(staged, found), [*units.STAGED_KEY, "column_name"], "validdate")
+    return units.in_configured_units(staged, found)
+
+
 def empty_staging(store: Store) -> None:
-    store.truncate(*STAGING, WEATHER_RAW)
+    store.truncate(*STAGING, schemas.staging_schema(stored_measures(store)))
+
+
+def start_retention(store: Store, cut_off: dt.date, label: str) -> None:
+    """Store the decision to drop all days before ``cut_off``; :func:`finish_retention` carries it out."""
+    store.spark.createDataFrame([(cut_off,)], "cut_off date").write.parquet(f"{store.root}/_retention/{label}")
+
+
+def finish_retention(store: Store) -> None:
+    """Carry out stored retention decisions that are not done yet.
+
+    Old partitions leave the fact and then the history; the date dimension is
+    rebuilt from the hours that are left.  Every step can be repeated, so the
+    three tables hold the same days after the next run, wherever one stopped.
+    """
+    for folder in list_children(store.spark, f"{store.root}/_retention"):
+        if not path_exists(store.spark, f"{folder}/_SUCCESS") or path_exists(store.spark, f"{folder}/{COMMITTED}"):
+            continue
+        cut_off, label = store.spark.read.parquet(folder).first()[0], folder.rstrip("/").rsplit("/", 1)[-1]
+        store.set_aside_before(*FACT, cut_off, label)
+        store.set_aside_before(*HISTORY, cut_off, label)
+        store.replace(*D_DATE, models.dim_date_rows(stored_table(store, HISTORY)))
+        mark_committed(store.spark, folder)
 
 
 def stored_watermark(spark: SparkSession, store: Store) -> DataFrame:
@@ -266,6 +326,7 @@ def run_incremental(
 
     The model build and the final truncate run even when nothing loads.
     """
+    finish_retention(store)
     status = provider_stage(spark, store, src, clock, stored_watermark(spark, store), fetch)
     model_build(store, src)
     empty_staging(store)
@@ -280,6 +341,7 @@ def run_recovery(
     Headers and the explicit window are checked before anything is written.
     """
     validate_run(src, fetch)
+    finish_retention(store)
     store.finish_pending(*HISTORY)
     store.finish_pending(*FACT)
     model_build(store, src)
@@ -334,11 +396,10 @@ def per_location_incremental(spark: SparkSession, store: Store, src: Sources, cl
     loading, side = store.materialize(
         windows.where(F.col("status") == planning.LOAD).drop("status", "points"), "windows"
     )
-    store.create_if_absent(*STAGING, WEATHER_RAW)
     specs = cfg.collect_specs(src.data_parameters)
     n = loading.count()
     extracted = extract_per_location(src.provider_rows, loading, specs, clock)
-    store.append(*STAGING, stage(extracted, specs, _ts(clock)), WEATHER_RAW)
+    append_staging(store, extracted, specs, clock)
     store.release(side)
     model_build(store, src)
     empty_staging(store)
@@ -387,11 +448,10 @@ def late_correction_backfill(spark: SparkSession, store: Store, src: Sources, cl
     drift = history_drift(store.strip(history), src.provider_rows, src.location_parameters)
     drift, side = store.materialize(drift.select("lat", "lon", "validdate"), "drift")
     specs = cfg.collect_specs(src.data_parameters)
-    landed = src.provider_rows.where(F.col("received_at") <= _ts(clock)).join(drift, PROVIDER_KEYS, "left_semi")
+    landed = src.provider_rows.where(F.col("received_at") <= timestamp(clock)).join(drift, PROVIDER_KEYS, "left_semi")
     requested = [headers.Spec(s).provider_column for s in specs]
     extracted = latest_provider_rows(landed).select(*PROVIDER_KEYS, *requested)
-    store.create_if_absent(*STAGING, WEATHER_RAW)
-    store.append(*STAGING, stage(extracted, specs, _ts(clock)), WEATHER_RAW)
+    append_staging(store, extracted, specs, clock)
     store.release(side)
     model_build(store, src)
     empty_staging(store)

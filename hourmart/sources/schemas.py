@@ -53,30 +53,44 @@ PROVIDER_ROWS = _struct(
     ]
 )
 
-# Staging: values, then units, then the load time.
-STAGING_VALUES = [s for s, _ in MEASURES] + [SYMBOL_STAGE]
-STAGING_UNITS = [f"{s}_unit" for s, _ in MEASURES]
-WEATHER_RAW = _struct(
-    [("lat", D), ("lon", D), ("validdate", TS)]
-    + [(s, D) for s, _ in MEASURES]
-    + [(SYMBOL_STAGE, L)]
-    + [(u, S) for u in STAGING_UNITS]
-    + [("load_timestamp", TS)]
-)
+# Staging column and business column of each measure.
+Measures = list[tuple[str, str]]
+
+
+def staging_schema(measures: Measures) -> T.StructType:
+    """Staging: values, then units, then the load time."""
+    return _struct(
+        [("lat", D), ("lon", D), ("validdate", TS)]
+        + [(s, D) for s, _ in measures]
+        + [(SYMBOL_STAGE, L)]
+        + [(f"{s}_unit", S) for s, _ in measures]
+        + [("load_timestamp", TS)]
+    )
+
+
+def history_schema(measures: Measures) -> T.StructType:
+    """History: one row per location-hour with business names."""
+    return _struct(
+        [("weather_data_id", S), ("latitude", D), ("longitude", D), ("validdate", TS), (SYMBOL_BUSINESS, L)]
+        + [item for _, b in measures for item in ((b, D), (f"{b}_unit", S))]
+        + [("load_timestamp", TS)]
+    )
+
+
+def fact_schema(measures: Measures) -> T.StructType:
+    """Fact: foreign keys, and each measure with the key of its unit."""
+    return _struct(
+        [("weather_data_id", S), ("date_id", S), ("location_id", S), ("weather_condition_id", S)]
+        + [item for _, b in measures for item in ((b, D), (f"{b}_unit_id", S))]
+        + [("load_timestamp", TS)]
+    )
+
+
+WEATHER_RAW = staging_schema(MEASURES)
 # Staging shape before the load time is stamped.
 STAGED_ROWS = T.StructType([f for f in WEATHER_RAW.fields if f.name != "load_timestamp"])
 
-HISTORY = _struct(
-    [
-        ("weather_data_id", S),
-        ("latitude", D),
-        ("longitude", D),
-        ("validdate", TS),
-        (SYMBOL_BUSINESS, L),
-    ]
-    + [item for _, b in MEASURES for item in ((b, D), (f"{b}_unit", S))]
-    + [("load_timestamp", TS)]
-)
+HISTORY = history_schema(MEASURES)
 
 D_DATE = _struct(
     [
@@ -95,10 +109,12 @@ D_UNIT = _struct([("unit_id", S), ("unit", S), ("unit_description", S)])
 D_WEATHER_CONDITION = _struct(
     [("weather_condition_id", S), ("condition_description", S), ("time_of_day", S)]
 )
-F_WEATHER_DATA = _struct(
-    [("weather_data_id", S), ("date_id", S), ("location_id", S), ("weather_condition_id", S)]
-    + [item for _, b in MEASURES for item in ((b, D), (f"{b}_unit_id", S))]
-    + [("load_timestamp", TS)]
+F_WEATHER_DATA = fact_schema(MEASURES)
+# Variables switched on after the tables were made, and staged readings in other units than configured.
+ADDED_MEASURES = _struct([("position", L), ("stage", S), ("business", S)])
+UNIT_AUDIT = _struct(
+    [("lat", D), ("lon", D), ("validdate", TS), ("load_timestamp", TS), ("column_name", S), ("value", D)]
+    + [("unit", S), ("configured_unit", S), ("converted_value", D), ("status", S)]
 )
 
 CONFIG_TABLES = {

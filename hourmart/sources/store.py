@@ -22,6 +22,7 @@ committed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -176,8 +177,11 @@ class Store:
     def replace(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Full refresh: the table becomes exactly ``df``.
 
-        ``df`` must not read the table it replaces.
+        ``df`` must not read the table it replaces.  A merge of this table that
+        a crashed run left pending is finished first, so that it can't be
+        published over the new content later.
         """
+        self.finish_pending(layer, name)
         w = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
         writer = w.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
@@ -323,12 +327,17 @@ class Store:
         """Remove a side folder made by :meth:`materialize`."""
         remove_own_folder(self.spark, side)
 
-    def overwrite_partitions(self, layer: str, name: str, df: DataFrame, label: str) -> None:
-        """Replace exactly the ``obs_date`` partitions present in ``df``; others stay."""
+    def overwrite_partitions(
+        self, layer: str, name: str, df: DataFrame, label: str, columns: Sequence[str] = (PARTITION_COLUMN,)
+    ) -> None:
+        """Replace exactly the partitions (by ``columns``) present in ``df``; others stay.
+
+        ``df`` may read the table: it is written to a side folder first.
+        """
         self.finish_pending(layer, name)
         side = self._side(f"merged-{label}", layer, name)
-        df.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(side)
-        self._commit_partitions(side, self.path(layer, name), columns=[PARTITION_COLUMN])
+        df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(side)
+        self._commit_partitions(side, self.path(layer, name), columns=list(columns))
 
     def merge_buckets(
         self, layer: str, name: str, batch: DataFrame, keys: Sequence[str], label: str, buckets: int = 64
@@ -388,6 +397,26 @@ class Store:
             placed.write.mode("append").partitionBy(*self.partition_columns).parquet(self.path(layer, name))
         self.release(side)
 
+    def set_aside_before(self, layer: str, name: str, day: dt.date, label: str) -> int:
+        """Take whole day partitions before ``day`` out of a table, into a folder of their own.
+
+        Each partition folder is renamed, which no reader sees half done; no
+        file is read, written or deleted.  What was set aside lies under
+        ``_expired/<label>`` for the storage's own clean-up rules or for a
+        later look.  Returns the number of partitions moved.
+        """
+        self.finish_pending(layer, name)
+        moved = 0
+        for child in list_children(self.spark, self.path(layer, name)):
+            leaf = child.rstrip("/").rsplit("/", 1)[-1]
+            key, _, value = leaf.partition("=")
+            if key == PARTITION_COLUMN and value[:1].isdigit() and dt.date.fromisoformat(value) < day:
+                target = f"{self.root}/_expired/{label}/{layer}.{name}/{leaf}"
+                if not move_folder(self.spark, child, target):
+                    raise OSError(f"could not set {child} aside")
+                moved += 1
+        return moved
+
     def insert_new(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows of ``batch`` whose key is not stored yet; stored rows stay."""
         stored = self.read(layer, name)

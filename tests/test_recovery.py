@@ -85,7 +85,11 @@ def test_new_rows_are_appended_and_stored_files_stay(spark, scratch):
 @pytest.fixture()
 def folder(small_folder, tmp_path):
     """A copy of the small tables that a test may change."""
-    return shutil.copytree(small_folder, tmp_path / "tables", copy_function=shutil.copyfile)
+    copy = tmp_path / "tables"
+    copy.mkdir()  # not by copytree, which would make a copy of a read-only folder read-only too
+    for name in os.listdir(small_folder):
+        shutil.copyfile(os.path.join(small_folder, name), copy / name)
+    return copy
 
 
 def replaced(spark, folder, name, change):
