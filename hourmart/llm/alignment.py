@@ -55,6 +55,12 @@ def byte_values() -> dict[str, int]:
     return found
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 class Aligner:
     """Token ids of both tokenizers, and which of them cover the same bytes."""
 
@@ -80,9 +86,10 @@ class Aligner:
             a, b = a[np.repeat(sound, n_a)], b[np.repeat(sound, n_b)]
             n_a, n_b = n_a * sound, n_b * sound
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        ends = np.sort(np.r_[ends_a, ends_b])
+        cuts = ends[1:][ends[1:] == ends[:-1]]
         # Two tokens overlap in exactly one stretch between neighbouring ends of either kind.
-        stretches = np.union1d(ends_a, ends_b)
+        stretches = distinct(ends)
         word_ends = np.r_[0, ends_a][np.cumsum(n_a)]
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
         return Words(
@@ -97,13 +104,9 @@ class Aligner:
 
     def _sound(self, words: list[str], b: np.ndarray, n_b: np.ndarray) -> np.ndarray:
         """Whether the second tokenizer's tokens of each word have the word's own bytes."""
-        sizes = np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words))
-        ends = np.r_[0, np.cumsum(self.sizes_b[b])][np.cumsum(n_b)]
-        pieces = b"".join(self.content_b.take(pa.array(b)).to_pylist())
-        if np.array_equal(ends, np.cumsum(sizes)) and pieces == (" " + " ".join(words)).encode():
-            return np.ones(len(words), bool)
-        begins = np.r_[0, ends[:-1]]
-        return np.array([pieces[i:j] == b" " + w.encode() for i, j, w in zip(begins.tolist(), ends.tolist(), words, strict=True)], bool)
+        pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_b)], pa.int32()), self.content_b.take(pa.array(b)))
+        spaced = pc.binary_join_element_wise("", pa.array(words, pa.string()), " ").cast(pa.binary())
+        return pc.equal(pc.binary_join(pieces, b""), spaced).to_numpy(zero_copy_only=False)
 
 
 @dataclass
@@ -176,12 +179,12 @@ def _counted(batches: Iterable[pa.RecordBatch], definition: str, model: bytes) -
     for batch in batches:
         for texts in text_slices(batch.column("text")):
             words, number, owner, _ = _aligned(texts, by)
-            held = np.unique(owner * len(words.n_a) + number)  # a document's distinct words
+            held = distinct(owner * len(words.n_a) + number)  # a document's distinct words
             number, owner = held % len(words.n_a), held // len(words.n_a)
             lengths = words.n_links[number]
             known, own = np.unique(words.pairs, return_inverse=True)
             linked = own[_expanded((np.cumsum(words.n_links) - words.n_links)[number], lengths)]
-            linked = np.unique(np.repeat(owner, lengths) * max(len(known), 1) + linked) % max(len(known), 1)
+            linked = distinct(np.repeat(owner, lengths) * max(len(known), 1) + linked) % max(len(known), 1)
             found = np.bincount(linked, minlength=len(known))
             pairs, n = _summed(np.r_[pairs, known[found > 0]], np.r_[n, found[found > 0]])
             if len(pairs) > HELD_PAIRS:
