@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,9 @@ SYMBOLS = 128
 CONTEXTS = 8192
 #: Labelled documents of each language that the model is fitted on, about.
 FIT_DOCUMENTS = 2000
-#: Bytes that are scored at once.
-CHUNK = 1 << 20
+#: Bytes of text that are scored at once (or one text), and looked up at once.
+SCORED_BYTES = 1 << 20
+CHUNK = 1 << 18
 UNDETERMINED = "und"
 
 
@@ -142,20 +142,20 @@ def code_lengths(texts: pa.Array, model: ContextModel) -> np.ndarray:
     return out
 
 
-def _identified(batches: Iterable[pa.RecordBatch], model: ContextModel, text: int) -> Iterator[pa.RecordBatch]:
+def _scorer(model: ContextModel) -> Callable[[pa.Array], pa.Array]:
     names = np.array(model.languages, object)
-    for batch in batches:
-        rows, at = batch.column("row"), 0
-        for texts in text_slices(pc.struct_field(rows, [text])):
-            bits = code_lengths(texts, model)
-            best = bits.argmin(1)
-            score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-            lettered = batch.column("lettered").slice(at, len(texts))
-            language = pc.if_else(lettered, pa.array(names[best], pa.string()), UNDETERMINED)
-            size = np.maximum(pc.binary_length(texts).to_numpy(zero_copy_only=False), 1)
-            columns = [rows.slice(at, len(texts)), language, pc.if_else(lettered, pa.array(score), 0.0), pa.array(bits.min(1) / size)]
-            yield pa.record_batch(columns, ["row", "language", "score", "bits_per_byte"])
-            at += len(texts)
+
+    def score(texts: pa.Array) -> pa.Array:
+        found = []
+        for own in text_slices(texts, SCORED_BYTES):
+            bits = code_lengths(own, model)
+            chance = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
+            size = np.maximum(pc.binary_length(own).to_numpy(zero_copy_only=False), 1)
+            columns = [pa.array(names[bits.argmin(1)], pa.string()), pa.array(chance), pa.array(bits.min(1) / size)]
+            found.append(pa.StructArray.from_arrays(columns, ["language", "score", "bits_per_byte"]))
+        return pa.concat_arrays(found)
+
+    return score
 
 
 def identify(docs: DataFrame, model: ContextModel, text_column: str = "text") -> DataFrame:
@@ -167,8 +167,13 @@ def identify(docs: DataFrame, model: ContextModel, text_column: str = "text") ->
     ``bits_per_byte`` (how well the language predicts the text).  A text that is
     null or has no letter is ``und`` with score 0.
     """
-    lettered = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), lettered)
-    kind = rows.schema["row"].dataType.simpleString()
-    task = partial(_identified, model=model, text=docs.columns.index(text_column))
-    return rows.mapInArrow(task, f"row {kind}, language string, score double, bits_per_byte double")
+    text = F.col(f"`{text_column}`")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text.alias("text"))
+    found = rows.withColumn("found", F.arrow_udf(_scorer(model), "struct<language:string,score:double,bits_per_byte:double>")("text"))
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return found.select(
+        "row",
+        F.when(lettered, F.col("found.language")).otherwise(UNDETERMINED).alias("language"),
+        F.when(lettered, F.col("found.score")).otherwise(0.0).alias("score"),
+        "found.bits_per_byte",
+    )

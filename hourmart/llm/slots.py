@@ -32,14 +32,19 @@ def slot_sizes(docs: DataFrame, key: str, text: str, slots: int = SLOTS) -> Data
     return rows.groupBy("slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("records"))
 
 
+def all_sizes(docs: DataFrame, key: str, text: str, slots: int) -> dict[int, int]:
+    """The bytes of every slot, 0 for those not in use yet, so that a map also places records of later days."""
+    return dict.fromkeys(range(slots), 0) | {r["slot"]: r["bytes"] for r in slot_sizes(docs, key, text, slots).collect()}
+
+
 def balanced(sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """A first slot-to-shard map: the largest slot goes to the emptiest shard."""
-    filled = [(0, shard) for shard in range(shards)]
+    """A first slot-to-shard map: the largest slot goes to the emptiest shard, by slots where bytes are equal."""
+    filled = [(0, 0, shard) for shard in range(shards)]
     placed = {}
     for own in sorted(sizes, key=lambda s: (-sizes[s], s)):
-        total, shard = heapq.heappop(filled)
+        total, held, shard = heapq.heappop(filled)
         placed[own] = shard
-        heapq.heappush(filled, (total + sizes[own], shard))
+        heapq.heappush(filled, (total + sizes[own], held + 1, shard))
     return placed
 
 
@@ -56,7 +61,7 @@ def rebalanced(placed: dict[int, int], sizes: dict[int, int], shards: int) -> di
         members[shard][own] = sizes[own]
     totals = [sum(m.values()) for m in members]
     for own in sorted(sizes.keys() - kept.keys(), key=lambda s: (-sizes[s], s)):
-        to = totals.index(min(totals))
+        to = min(range(shards), key=lambda k: (totals[k], len(members[k])))
         members[to][own] = sizes[own]
         totals[to] += sizes[own]
     while True:
@@ -84,8 +89,7 @@ def read_map(spark: SparkSession, path: str, version: int) -> DataFrame:
 
 def build_map(docs: DataFrame, path: str, shards: int, key: str = "doc_id", text: str = "text", slots: int = SLOTS) -> DataFrame:
     """Balance the slots of ``docs`` by bytes and store the map as version 1."""
-    sizes = {r["slot"]: r["bytes"] for r in slot_sizes(docs, key, text, slots).collect()}  # a row per slot
-    write_map(docs.sparkSession, path, 1, balanced(sizes, shards))
+    write_map(docs.sparkSession, path, 1, balanced(all_sizes(docs, key, text, slots), shards))
     return read_map(docs.sparkSession, path, 1)
 
 
@@ -102,8 +106,7 @@ def rebalance_map(docs: DataFrame, path: str, shards: int, key: str = "doc_id",
     versions = map_versions(spark, path)
     latest = max(v for v, complete in versions.items() if complete)
     placed = {r["slot"]: r["shard"] for r in read_map(spark, path, latest).collect()}  # a row per slot
-    sizes = {r["slot"]: r["bytes"] for r in slot_sizes(docs, key, text, slots).collect()}
-    write_map(spark, path, max(versions) + 1, rebalanced(placed, sizes, shards))
+    write_map(spark, path, max(versions) + 1, rebalanced(placed, all_sizes(docs, key, text, slots), shards))
     return read_map(spark, path, max(versions) + 1)
 
 

@@ -14,7 +14,7 @@ from tokenizers import AddedToken, Tokenizer
 #: Bytes of text that a task works on at once; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Words that are encoded as one line, and what stands between them there; it splits a line before any other rule does.
 LINE_WORDS = 256
 BETWEEN = "\x00\x1f\x00"
@@ -35,10 +35,10 @@ def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         a = b
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in order, nulls as empty texts, ``SLICE_BYTES`` at a time."""
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts in order, nulls as empty texts, ``most`` bytes at a time."""
     texts = pc.fill_null(texts, "")
-    for a, b in slices(pc.binary_length(texts).to_numpy(zero_copy_only=False), SLICE_BYTES):
+    for a, b in slices(pc.binary_length(texts).to_numpy(zero_copy_only=False), most):
         yield texts.slice(a, b - a)
 
 
@@ -74,12 +74,11 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.lines = Tokenizer.from_str(definition)
-        self.lines.encode_special_tokens = True
-        self.lines.add_tokens([AddedToken(BETWEEN, normalized=False, special=False)])
-        self.between = self.lines.token_to_id(BETWEEN)
+        self.tokenizer.add_tokens([AddedToken(BETWEEN, normalized=False, special=False)])
+        self.between = self.tokenizer.token_to_id(BETWEEN)
         #: Whether each token ends a word, or else (in byte-level vocabularies) begins one with its space.
         self.by_end = bool(self.tokenizer.model.end_of_word_suffix)
         marks = [w.endswith(self.tokenizer.model.end_of_word_suffix) if self.by_end else w[0] == BYTE_SPACE for w, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])]
@@ -93,12 +92,12 @@ class TextEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.lengths = np.zeros(0, np.int64)
 
-    def _encoded(self, lines: list[str], by: Tokenizer) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in by.encode_batch_fast(lines, add_special_tokens=False))])
+    def _encoded(self, lines: list[str]) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False))])
 
     def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
         """The ids of words of letters, each after a space, and how many each has; None if they can't be told apart."""
-        ids = self._encoded([" " + " ".join(words[k : k + LINE_WORDS]) for k in range(0, len(words), LINE_WORDS)], self.tokenizer)
+        ids = self._encoded([" " + " ".join(words[k : k + LINE_WORDS]) for k in range(0, len(words), LINE_WORDS)])
         marked = np.flatnonzero(self.marks[ids])
         if len(marked) != len(words):
             return None
@@ -108,12 +107,14 @@ class TextEncoder:
         """The ids of each word as a text of its own, and how many each has."""
         if any(BETWEEN[0] in w for w in words):
             return self._alone(words)
-        ids = self._encoded([BETWEEN.join([*words[k : k + LINE_WORDS], ""]) for k in range(0, len(words), LINE_WORDS)], self.lines)
+        ids = self._encoded([BETWEEN.join([*words[k : k + LINE_WORDS], ""]) for k in range(0, len(words), LINE_WORDS)])
         ends = np.flatnonzero(ids == self.between)
         return ids[ids != self.between], np.diff(ends, prepend=-1) - 1
 
     def _alone(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        plain = Tokenizer.from_str(self.definition)  # texts with such characters are rare
+        plain.encode_special_tokens = True
+        found = [x.ids for x in plain.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([k for ids in found for k in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
 
     def _learn(self, words: list[str], slots: dict[str, int], before: str) -> None:

@@ -153,12 +153,19 @@ def test_a_rebalanced_map_is_the_next_version(spark, tmp_path):
     path = str(tmp_path / "map")
     first = {r["slot"]: r["shard"] for r in slots.build_map(docs.where("doc_id < 2000"), path, 7, slots=500).collect()}
     second = {r["slot"]: r["shard"] for r in slots.rebalance_map(docs, path, 8, slots=500).collect()}
-    sizes = {r["slot"]: r["bytes"] for r in slots.slot_sizes(docs, "doc_id", "text", 500).collect()}
+    sizes = dict.fromkeys(range(500), 0) | {r["slot"]: r["bytes"] for r in slots.slot_sizes(docs, "doc_id", "text", 500).collect()}
     assert second == slots.rebalanced(first, sizes, 8) and set(second.values()) == set(range(8))
     assert slots.map_versions(spark, path) == {1: True, 2: True}
     assert {r["slot"]: r["shard"] for r in slots.read_map(spark, path, 1).collect()} == first
 
 
+def test_an_older_map_places_newer_documents(spark, tmp_path):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    older = slots.build_map(docs.where("doc_id < 100"), str(tmp_path), 7)
+    found = slots.sharded(docs, older).groupBy("shard").count().collect()
+    assert sum(r["count"] for r in found) == 3000 and len(found) == 7
+
+
 def test_expected_grades_order_held_out_documents(spark, small_folder):
     folder = os.path.join(os.path.dirname(small_folder), "sf0.1")
     rated = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
