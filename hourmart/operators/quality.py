@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmart.functions.keys import date_key, location_key, text_key
-from hourmart.functions.measures import MEASURES, MISSING_MARKER
+from hourmart.functions.measures import MEASURES, MISSING_MARKER, SYMBOL_STAGE
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -191,3 +191,24 @@ def staging_pending(staged: DataFrame) -> DataFrame:
     """Rows left in staging; any row means the previous run stopped before its last step."""
     return staged.agg(F.count(F.lit(1)).alias("pending_rows")).withColumn("pending", F.col("pending_rows") > 0)
 
+
+
+def staging_replay_audit(staged: DataFrame) -> DataFrame:
+    """Measures whose value or unit changed between two successive loads of one location-hour.
+
+    A copy of a row equals the row before it and reports nothing, so copies
+    need no separate step.
+    """
+    measures = [(c, F.col(c).cast("double"), F.col(f"{c}_unit")) for c, _ in MEASURES]
+    measures.append((SYMBOL_STAGE, F.col(SYMBOL_STAGE).cast("double"), F.lit(None).cast("string")))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), v.alias("value"), u.alias("unit")) for c, v, u in measures])
+    loads = staged.select("lat", "lon", "validdate", "load_timestamp", values.alias("new"))
+    by_key = Window.partitionBy("lat", "lon", "validdate").orderBy("load_timestamp")
+    before = loads.withColumns({"old": F.lag("new").over(by_key), "old_load": F.lag("load_timestamp").over(by_key)}).where("old is not null")
+    each = before.select("lat", "lon", "validdate", "old_load", "load_timestamp", F.explode(F.arrays_zip("old", "new")).alias("pair"))
+    same = F.col("pair.old.value").eqNullSafe(F.col("pair.new.value")) & F.col("pair.old.unit").eqNullSafe(F.col("pair.new.unit"))
+    return each.where(~same).select(
+        "lat", "lon", "validdate", "pair.new.column_name", "old_load", F.col("load_timestamp").alias("new_load"),
+        F.col("pair.old.value").alias("old_value"), F.col("pair.new.value").alias("new_value"),
+        F.col("pair.old.unit").alias("old_unit"), F.col("pair.new.unit").alias("new_unit"),
+    )

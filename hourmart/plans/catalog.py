@@ -14,14 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.functions import keys
-from hourmart.operators import analytics, headers, learn, models, planning, quality, series, spatial, versions
+from hourmart.operators import analytics, headers, learn, models, planning, profiles, quality, series, spatial, versions
 from hourmart.operators import config as cfg
 from hourmart.operators.latest import latest_provider_rows
-from hourmart.plans import jobs
+from hourmart.plans import jobs, upkeep
 from hourmart.session import scratch_folder
 from hourmart.sources.schemas import WEATHER_RAW
 from hourmart.sources.store import PARTITION_COLUMN, Store
 from hourmart.sources.tables import Tables, landed_columns, provider_landing_pattern, table_path
+from hourmart.streaming import alerts
 from hourmart.streaming import ingest as streams
 
 
@@ -264,6 +265,11 @@ def unit_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.stored_table(store, jobs.UNIT_AUDIT)
 
 
+def staging_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged measures that changed from one load of an hour to the next."""
+    return quality.staging_replay_audit(Tables(spark, folder).weather_raw)
+
+
 def batch_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Staged location-hours occurring more than once."""
     return quality.batch_duplicates(Tables(spark, folder).weather_raw)
@@ -440,6 +446,20 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.stored_table(store, jobs.D_DATE)
 
 
+def fact_location_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts at coordinates that no configured location has any more, with the nearest one."""
+    store, src = Store(spark, scratch_folder(spark, "location-drift")), jobs.Sources.from_folder(spark, folder)
+    jobs.history_rebuild(spark, store, src)
+    return upkeep.fact_location_drift(store, src.location_parameters)
+
+
+def rolling_country_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature percentiles and reporting locations of trailing 30 days, from stored daily summaries."""
+    store, t = Store(spark, scratch_folder(spark, "country-days")), Tables(spark, folder)
+    upkeep.summarise_country_days(store, latest_provider_rows(t.provider_rows), t.location_parameters)
+    return profiles.trailing_profiles(store.strip(store.read(*upkeep.COUNTRY_DAYS)))
+
+
 def _dimension(spark: SparkSession, folder: str, table: tuple[str, str]) -> DataFrame:
     store = Store(spark, scratch_folder(spark, table[1].replace("_", "-")))
     jobs.build_dimensions(store, jobs.Sources.from_folder(spark, folder))
@@ -504,6 +524,13 @@ def stream_location_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     return store.strip(store.read(*streams.LOCATION_MARKS))
 
 
+def silent_location_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert for each time that an active location stopped reporting for three hours."""
+    store, checkpoint = _stream_store(spark, "silent-locations")
+    alerts.silent_location_alerts(spark, provider_landing_pattern(folder), store, checkpoint, Tables(spark, folder).location_parameters)
+    return store.strip(store.read(*alerts.ALERTS))
+
+
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The per-country daily summary kept current while files land."""
     store, checkpoint = _stream_store(spark, "stream-summary")

@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.measures import PROVIDER_KEYS, epoch_hours, hours_to_ts
 from hourmart.operators import config as cfg
-from hourmart.operators import headers, models, versions
+from hourmart.operators import headers, models, profiles, spatial, versions
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.plans import jobs
 from hourmart.sources import schemas
 from hourmart.sources.live import Fetch, fetch_requests
-from hourmart.sources.store import Store
+from hourmart.sources.store import PARTITION_COLUMN, Store
 
 CURSORS = ("pstaging", "landing_cursors")
 VERSIONS = ("pstaging", "observation_versions")
+COUNTRY_DAYS = ("marts", "country_day_summaries")
 
 # A provider: location-hours (latitude, longitude, validdate) and specs -> provider rows.
 Provider = Callable[[DataFrame, list[str]], DataFrame]
@@ -239,3 +240,30 @@ def record_versions(store: Store, deliveries: DataFrame) -> None:
         found = store.with_partitions(versions.observation_versions(rows), "validdate")
         store.overwrite_partitions(*VERSIONS, found, "versions", store.partition_columns)
     store.release(side)
+
+
+# -- summaries and moved locations ---------------------------------------------------------------
+def summarise_country_days(store: Store, observations: DataFrame, location_parameters: DataFrame) -> None:
+    """Store the summaries of the days in ``observations``; those of other days stay.
+
+    ``observations`` holds the newest delivery of every location-hour of its days.
+    """
+    found = profiles.country_day_summaries(observations, location_parameters).withColumn(PARTITION_COLUMN, F.col("day"))
+    store.overwrite_partitions(*COUNTRY_DAYS, found, "country-days")
+
+
+def fact_location_drift(store: Store, location_parameters: DataFrame) -> DataFrame:
+    """Facts whose location key no row of the location dimension has, with the nearest configured location.
+
+    The search runs once for each pair of coordinates, not for each fact.
+    """
+    known = store.read(*jobs.D_LOCATION).select("location_id").distinct()
+    drifted = jobs.stored_table(store, jobs.FACT).select("weather_data_id", "location_id").join(known, "location_id", "left_anti")
+    history = jobs.stored_table(store, jobs.HISTORY).select("weather_data_id", "latitude", "longitude", "validdate")
+    listed = drifted.join(history, "weather_data_id")
+    pairs = listed.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).distinct()
+    near = spatial.nearest_location(pairs, location_parameters)
+    nearest = near.select(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), F.col("id").alias("nearest_id"), "distance_km")
+    return listed.join(nearest, ["latitude", "longitude"], "left").select(
+        "weather_data_id", "location_id", "latitude", "longitude", "validdate", "nearest_id", "distance_km"
+    )

@@ -47,7 +47,7 @@ def landed_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _run(
+def run_available(
     stream: DataFrame,
     checkpoint: str,
     each_batch: Callable[[DataFrame, int], None],
@@ -87,19 +87,19 @@ def stream_ingest(
     The d_date and fact tables follow the merged history rows.
     """
     stream = landed_stream(spark, source, max_files_per_trigger)
-    specs = _validated_specs(spark, source, data_parameters)
+    specs, measures = _validated_specs(spark, source, data_parameters), jobs.stored_measures(store)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         newest = latest_provider_rows(batch)
-        staged = headers.stage_rows(newest, specs, F.col("received_at"))
+        staged = headers.stage_rows(newest, specs, F.col("received_at"), measures)
         history, side = store.materialize_partitioned(
-            models.history_rows(staged, deduplicate=False), "validdate", f"stream-batch-{batch_id}"
+            models.history_rows(staged, deduplicate=False, measures=measures), "validdate", f"stream-batch-{batch_id}"
         )
         if not history.isEmpty():
             jobs.apply_history_batch(store, history, sequence_by="load_timestamp", staged_dir=side)
         store.release(side)
 
-    _run(stream, checkpoint, each_batch)
+    run_available(stream, checkpoint, each_batch)
 
 
 def stream_dedupe(
@@ -117,7 +117,7 @@ def stream_dedupe(
         unique = batch.dropDuplicates(DELIVERY_KEY)
         store.append_new(*DEDUPED, unique, DELIVERY_KEY, "validdate")
 
-    _run(stream, checkpoint, each_batch)
+    run_available(stream, checkpoint, each_batch)
 
 
 def stream_staging_append(
@@ -142,7 +142,7 @@ def stream_staging_append(
         staged = headers.stage_rows(batch.dropDuplicates(DELIVERY_KEY), specs, F.col("received_at"))
         store.append_new(*LANDED_STAGING, staged, key, "validdate")
 
-    _run(stream, checkpoint, each_batch)
+    run_available(stream, checkpoint, each_batch)
 
 
 def stream_location_watermarks(
@@ -165,7 +165,7 @@ def stream_location_watermarks(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         store.merge_buckets(*LOCATION_MARKS, batch, ["lat", "lon"], f"marks-{batch_id}")
 
-    _run(marks, checkpoint, each_batch, output_mode="update")
+    run_available(marks, checkpoint, each_batch, output_mode="update")
 
 
 def stream_daily_summary(
@@ -195,4 +195,4 @@ def stream_daily_summary(
         summary = analytics.daily_summary(touched, location_parameters)
         store.overwrite_partitions(*DAILY_SUMMARY, summary.withColumn(PARTITION_COLUMN, F.col("day")), f"summary-{batch_id}")
 
-    _run(stream, checkpoint, each_batch)
+    run_available(stream, checkpoint, each_batch)
