@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmart.functions import keys
-from hourmart.operators import analytics, headers, learn, models, planning, profiles, quality, series, spatial, versions
+from hourmart.operators import analytics, headers, learn, models, places, planning, profiles, quality, series, spatial, versions
 from hourmart.operators import config as cfg
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.plans import jobs, upkeep
@@ -453,6 +453,14 @@ def fact_location_drift(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.fact_location_drift(store, src.location_parameters)
 
 
+def location_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each observed location-hour with its place as it was then."""
+    store, t = Store(spark, scratch_folder(spark, "places")), Tables(spark, folder)
+    upkeep.store_location_versions(store, t.location_parameters, t.location_edits)
+    found = places.observed_places(latest_provider_rows(t.provider_rows), store.read(*upkeep.D_LOCATION_VERSIONS))
+    return found.select("lat", "lon", "validdate", "id", "city", "country", "valid_from", "valid_to")
+
+
 def rolling_country_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature percentiles and reporting locations of trailing 30 days, from stored daily summaries."""
     store, t = Store(spark, scratch_folder(spark, "country-days")), Tables(spark, folder)
@@ -514,7 +522,7 @@ def stream_staging_append(spark: SparkSession, folder: str) -> DataFrame:
     store, checkpoint = _stream_store(spark, "stream-staging")
     t = Tables(spark, folder)
     streams.stream_staging_append(spark, provider_landing_pattern(folder), store, checkpoint, t.data_parameters)
-    return store.read(*streams.LANDED_STAGING).drop(PARTITION_COLUMN, "obs_hour")
+    return store.read(*jobs.STAGING)
 
 
 def stream_location_watermarks(spark: SparkSession, folder: str) -> DataFrame:

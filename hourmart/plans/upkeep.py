@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.measures import PROVIDER_KEYS, epoch_hours, hours_to_ts
 from hourmart.operators import config as cfg
-from hourmart.operators import headers, models, profiles, spatial, versions
+from hourmart.operators import headers, models, places, profiles, spatial, versions
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.plans import jobs
 from hourmart.sources import schemas
@@ -27,6 +27,7 @@ from hourmart.sources.store import PARTITION_COLUMN, Store
 
 CURSORS = ("pstaging", "landing_cursors")
 VERSIONS = ("pstaging", "observation_versions")
+D_LOCATION_VERSIONS = ("marts", "d_location_versions")
 COUNTRY_DAYS = ("marts", "country_day_summaries")
 
 # A provider: location-hours (latitude, longitude, validdate) and specs -> provider rows.
@@ -252,6 +253,12 @@ def summarise_country_days(store: Store, observations: DataFrame, location_param
     store.overwrite_partitions(*COUNTRY_DAYS, found, "country-days")
 
 
+def store_location_versions(store: Store, location_parameters: DataFrame, location_edits: DataFrame) -> None:
+    """Write the location dimension with one row per version, keyed for facts to refer to."""
+    found = places.location_versions(location_parameters, location_edits)
+    store.replace(*D_LOCATION_VERSIONS, places.dim_location_versions(found))
+
+
 def fact_location_drift(store: Store, location_parameters: DataFrame) -> DataFrame:
     """Facts whose location key no row of the location dimension has, with the nearest configured location.
 

@@ -117,6 +117,10 @@ UNIT_AUDIT = _struct(
     + [("unit", S), ("configured_unit", S), ("converted_value", D), ("status", S)]
 )
 
+LOCATION_EDITS = _struct(
+    [("edit_id", L), ("location_id", L), ("edited_at", TS), ("city", S), ("country", S), ("latitude", D), ("longitude", D)]
+)
+
 CONFIG_TABLES = {
     "configuration_parameters": CONFIGURATION_PARAMETERS,
     "data_parameters": DATA_PARAMETERS,
@@ -127,4 +131,5 @@ SOURCE_TABLES = {
     **CONFIG_TABLES,
     "provider_rows": PROVIDER_ROWS,
     "weather_raw": WEATHER_RAW,
+    "location_edits": LOCATION_EDITS,
 }

@@ -424,6 +424,7 @@ class Store:
             self.replace(layer, name, batch.dropDuplicates(list(keys)))
             return
         side = self._side("new", layer, name)
-        batch.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti").write.parquet(side)
+        new = batch.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti")
+        new.select(*batch.columns).write.parquet(side)
         self.spark.read.parquet(side).write.mode("append").parquet(self.path(layer, name))
         remove_own_folder(self.spark, side)

@@ -27,12 +27,11 @@ from hourmart.operators import analytics, headers, models
 from hourmart.operators import config as cfg
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.plans import jobs
-from hourmart.sources.schemas import PROVIDER_ROWS
+from hourmart.sources.schemas import PROVIDER_ROWS, staging_schema
 from hourmart.sources.store import PARTITION_COLUMN, Store
 from hourmart.sources.tables import landed_columns
 
 DEDUPED = ("staging", "provider_rows_deduped")
-LANDED_STAGING = ("staging", "weather_raw_landed")
 LATEST = ("pstaging", "provider_rows_latest")
 LOCATION_MARKS = ("pstaging", "location_watermarks")
 DAILY_SUMMARY = ("marts", "daily_summary")
@@ -128,19 +127,21 @@ def stream_staging_append(
     data_parameters: DataFrame,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append landed rows to staging in staging shape, stamped with their landing time.
+    """Append landed rows to the staging table, stamped with their landing time.
 
-    Headers are validated before the first write.  Staging is keyed on
-    (lat, lon, validdate, load_timestamp), so exact copies are kept once and
-    a restart neither loses nor repeats rows.
+    The next model build takes them from there.  Headers are validated before
+    the first write.  Rows are keyed on (lat, lon, validdate, load_timestamp),
+    so exact copies are kept once and a restart neither loses nor repeats
+    rows; staging holds no more than what landed since the last build.
     """
     stream = landed_stream(spark, source, max_files_per_trigger)
-    specs = _validated_specs(spark, source, data_parameters)
+    specs, measures = _validated_specs(spark, source, data_parameters), jobs.stored_measures(store)
+    store.create_if_absent(*jobs.STAGING, staging_schema(measures))
     key = ["lat", "lon", "validdate", "load_timestamp"]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = headers.stage_rows(batch.dropDuplicates(DELIVERY_KEY), specs, F.col("received_at"))
-        store.append_new(*LANDED_STAGING, staged, key, "validdate")
+        staged = headers.stage_rows(batch.dropDuplicates(DELIVERY_KEY), specs, F.col("received_at"), measures)
+        store.insert_new(*jobs.STAGING, staged, key)
 
     run_available(stream, checkpoint, each_batch)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hourmart.operators import analytics, headers, models
 from hourmart.operators import config as cfg
 from hourmart.operators.latest import latest_provider_rows
+from hourmart.plans import jobs
 from hourmart.sources.store import PARTITION_COLUMN, Store
 from hourmart.sources.tables import Tables, provider_landing_pattern
 from hourmart.streaming import ingest
@@ -77,8 +78,12 @@ def test_restart_without_new_files_changes_nothing(spark, small_folder, scratch)
     store, ckpt = Store(spark, os.path.join(scratch, "staging")), os.path.join(scratch, "ck")
     pattern = provider_landing_pattern(landing)
     ingest.stream_staging_append(spark, pattern, store, ckpt, t.data_parameters)
-    first = store.read(*ingest.LANDED_STAGING).drop(PARTITION_COLUMN).collect()
+    first = store.read(*jobs.STAGING).collect()
     ingest.stream_staging_append(spark, pattern, store, ckpt, t.data_parameters)
-    again = store.read(*ingest.LANDED_STAGING).drop(PARTITION_COLUMN).collect()
+    again = store.read(*jobs.STAGING).collect()
     assert_same_rows(again, first)
     assert len(first) == t.provider_rows.distinct().count()
+    # The next model build takes the streamed rows from staging.
+    jobs.model_build(store, jobs.Sources.from_folder(spark, small_folder))
+    expected = jobs.landed_history(t.provider_rows, cfg.collect_specs(t.data_parameters))
+    assert_same_rows(jobs.stored_table(store, jobs.HISTORY).collect(), expected.collect())
