@@ -13,13 +13,19 @@ MAX_BITS_PER_BYTE = 6.0
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the table's own labels name."""
+    """Documents in one of the languages that the table's own labels name.
+
+    Null and empty texts, and those without a letter, are in none.  Repeated rows are judged alike.
+    """
     found = context.identify(docs, queries.languages(docs))
     return found.where((F.col("language") != context.UNDETERMINED) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.
+
+    Null, empty and other very short texts don't.  Repeated rows are judged alike.
+    """
     return quality.profiled(docs, quality.references(docs)).where("kept").select("row.*")
 
 
@@ -30,16 +36,20 @@ def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str)
     """
     columns = [F.col(f"`{c}`") for c in docs.columns]
     content = [*columns, *[c.isNull() for c in columns]]  # a hash passes over nulls
-    marked = docs.withColumns({f"_mark{k}": F.xxhash64(F.lit(k), *content) for k in (0, 1)})
-    kind = f"struct<unnamed:boolean,doc_id:{docs.schema['doc_id'].dataType.simpleString()},_mark0:bigint,_mark1:bigint>"
-    row = F.struct(F.col("doc_id").isNull(), "doc_id", "_mark0", "_mark1").cast(kind)
-    found = simhash.near_duplicates(marked.select(row.alias("row"), "text"), shingle=3, radius=2, id_column="row")
-    first = found.select("component._mark0", "component._mark1").distinct()
-    return marked.join(first, ["_mark0", "_mark1"], "left_semi").dropDuplicates(["_mark0", "_mark1"]).select(columns)
+    hashes = [F.xxhash64(F.lit(k), *content).alias(f"mark{k}") for k in (0, 1)]
+    marked = docs.select(F.struct(*columns).alias("document"), *hashes)  # a struct, so that no column name can clash
+    kind = f"struct<unnamed:boolean,doc_id:{docs.schema['doc_id'].dataType.simpleString()},mark0:bigint,mark1:bigint>"
+    row = F.struct(F.col("document.doc_id").isNull(), F.col("document.doc_id"), "mark0", "mark1").cast(kind)
+    found = simhash.near_duplicates(marked.select(row.alias("row"), "document.text"), shingle=3, radius=2, id_column="row")
+    first = found.select("component.mark0", "component.mark1").distinct()
+    return marked.join(first, ["mark0", "mark1"], "left_semi").dropDuplicates(["mark0", "mark1"]).select("document.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids packed into sequences of 1024, a row per piece."""
+    """Token ids packed into sequences of 1024, a row per piece.
+
+    A null or empty text is its end mark alone.  Repeated rows are packed each on their own.
+    """
     return packing.packed(docs, queries.tokenizer("byte_bpe_50k.json"), end=0).withColumnRenamed("id", "doc_id")
 
 
