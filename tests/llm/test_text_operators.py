@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-import zlib
 
 import numpy as np
 import pytest
@@ -307,7 +306,8 @@ def test_pipeline_keeps_clean_documents_once(spark, small_folder):
     assert docs.count() > 100 and docs.count() == docs.select("text").distinct().count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
-    assert zlib.crc32(packed.first()["ids"]) >= 0
+    piece = packed.first()
+    assert len(piece["ids"]) == 4 * piece["length"] > 0
 
 
 def test_pipeline_keeps_one_row_of_each_group(spark):
@@ -318,3 +318,5 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
     kept = corpus_pipeline.first_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, d), (1, a), (2, b), (5, c)]
+    clashing = corpus_pipeline.first_of_near_duplicates(spark, docs.withColumns({"mark0": F.lit("x"), "document": F.lit(7)}), "")
+    assert {(r["mark0"], r["document"]) for r in clashing.collect()} == {("x", 7)} and clashing.columns[-2:] == ["mark0", "document"]
