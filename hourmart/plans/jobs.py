@@ -37,6 +37,9 @@ D_LOCATION = ("marts", "d_location")
 D_UNIT = ("marts", "d_unit")
 D_CONDITION = ("marts", "d_weather_condition")
 FACT = ("marts", "f_weather_data")
+#: Every row that a load wrote to the history, and the load times that were undone (see ``hourmart.plans.rollback``).
+RECORDED_LOADS = ("pstaging", "recorded_loads")
+UNDONE_LOADS = ("pstaging", "undone_loads")
 ADDED_MEASURES = ("config", "added_measures")
 UNIT_AUDIT = ("staging", "unit_audit")
 SCHEMAS = {
@@ -242,7 +245,10 @@ def apply_history_batch(
     ones), so only the touched keys are re-hashed - the result is the same as
     rebuilding the fact from the whole history.  ``staged_dir`` names a
     folder where ``batch`` is already written by day, so it is not copied again.
+    Where loads are on record, the batch goes there first.
     """
+    if store.exists(*RECORDED_LOADS):
+        store.append_new(*RECORDED_LOADS, store.strip(batch), ["weather_data_id", "load_timestamp"], "validdate")
     if staged_dir is None:
         merged = store.upsert(*HISTORY, batch, ["weather_data_id"], "validdate", sequence_by=sequence_by)
     else:
@@ -310,6 +316,7 @@ def finish_retention(store: Store) -> None:
         cut_off, label = store.spark.read.parquet(folder).first()[0], folder.rstrip("/").rsplit("/", 1)[-1]
         store.set_aside_before(*FACT, cut_off, label)
         store.set_aside_before(*HISTORY, cut_off, label)
+        store.set_aside_before(*RECORDED_LOADS, cut_off, label)
         store.replace(*D_DATE, models.dim_date_rows(stored_table(store, HISTORY)))
         mark_committed(store.spark, folder)
 
@@ -465,7 +472,11 @@ def landed_history(provider_rows: DataFrame, specs: list[str]) -> DataFrame:
 
 
 def history_rebuild(spark: SparkSession, store: Store, src: Sources) -> None:
-    """Rebuild history, every dimension and the fact from the whole landing archive."""
+    """Rebuild history, every dimension and the fact from the whole landing archive.
+
+    Loads on record belong to the history that is replaced; the record starts
+    again with the new one.
+    """
     validate_headers(src)
     specs = cfg.collect_specs(src.data_parameters)
     history = store.with_partitions(landed_history(src.provider_rows, specs), "validdate")
@@ -475,7 +486,9 @@ def history_rebuild(spark: SparkSession, store: Store, src: Sources) -> None:
     build_dimensions(store, src)
     facts = models.fact_rows(stored, extra=store.partition_columns)
     store.replace(*FACT, facts, store.partition_columns)
-
+    if store.exists(*RECORDED_LOADS):
+        store.replace(*RECORDED_LOADS, stored, store.partition_columns)
+        store.truncate(*UNDONE_LOADS, schemas.UNDONE_LOADS)
 
 
 # -- seeds and quality gate ---------------------------------------------------------

@@ -117,6 +117,9 @@ UNIT_AUDIT = _struct(
     + [("unit", S), ("configured_unit", S), ("converted_value", D), ("status", S)]
 )
 
+# Load times that were undone, from the first on and before the second.
+UNDONE_LOADS = _struct([("first_load", TS), ("before_load", TS)])
+
 LOCATION_EDITS = _struct(
     [("edit_id", L), ("location_id", L), ("edited_at", TS), ("city", S), ("country", S), ("latitude", D), ("longitude", D)]
 )

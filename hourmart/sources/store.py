@@ -275,8 +275,12 @@ class Store:
 
         A table that does not exist yet receives the folder by a rename; an
         existing one gets a dynamic partition overwrite of exactly those
-        partitions.
+        partitions.  A folder without rows has no partitions and changes nothing.
         """
+        if not self._has_partitions(merged_dir):
+            if remove:
+                remove_own_folder(self.spark, merged_dir)
+            return
         if remove and not path_exists(self.spark, target) and move_folder(self.spark, merged_dir, target):
             return
         (
@@ -290,6 +294,9 @@ class Store:
             mark_committed(self.spark, merged_dir)
             remove_own_folder(self.spark, merged_dir)
 
+    def _has_partitions(self, folder: str) -> bool:
+        return any("=" in child.rstrip("/").rsplit("/", 1)[-1] for child in list_children(self.spark, folder))
+
     def finish_pending(self, layer: str, name: str) -> int:
         """Redo the partition overwrite of a merge that a crashed run left complete.
 
@@ -301,7 +308,7 @@ class Store:
         done = 0
         for d in list_children(self.spark, f"{self.root}/_side/{layer}.{name}"):
             leaf = d.rstrip("/").rsplit("/", 1)[-1]
-            complete = path_exists(self.spark, f"{d}/_SUCCESS")
+            complete = path_exists(self.spark, f"{d}/_SUCCESS") and self._has_partitions(d)
             if leaf.startswith("merged-") and complete and not path_exists(self.spark, f"{d}/{COMMITTED}"):
                 present = self.spark.read.parquet(d).columns
                 columns = [c for c in (PARTITION_COLUMN, HOUR_COLUMN, BUCKET_COLUMN) if c in present]
@@ -411,12 +418,32 @@ class Store:
             leaf = child.rstrip("/").rsplit("/", 1)[-1]
             key, _, value = leaf.partition("=")
             if key == PARTITION_COLUMN and value[:1].isdigit() and dt.date.fromisoformat(value) < day:
-                target = f"{self.root}/_expired/{label}/{layer}.{name}/{leaf}"
-                if not move_folder(self.spark, child, target):
-                    raise OSError(f"could not set {child} aside")
+                self._set_aside(layer, name, leaf, label)
                 moved += 1
         return moved
 
+    def _set_aside(self, layer: str, name: str, leaf: str, label: str) -> None:
+        source, target = f"{self.path(layer, name)}/{leaf}", f"{self.root}/_expired/{label}/{layer}.{name}/{leaf}"
+        if not move_folder(self.spark, source, target):
+            raise OSError(f"could not set {source} aside")
+
+    def rewrite_partitions(self, layer: str, name: str, df: DataFrame, parts: list[str], label: str) -> None:
+        """Make ``df`` the whole content of the partitions ``parts`` (as :meth:`partitions_of` names them).
+
+        ``df`` may read the table and holds rows of these partitions only.  A
+        partition that it has no row for is set aside, like an expired one.
+        """
+        self.finish_pending(layer, name)
+        side = self._side(f"merged-{label}", layer, name)
+        df.hint("rebalance", *self.partition_columns).write.partitionBy(*self.partition_columns).parquet(side)
+        filled = set(self.partitions_of(self.spark.read.schema(df.schema).parquet(side)))
+        self._commit_partitions(side, self.path(layer, name))
+        for part in sorted(set(parts) - filled):
+            values = part.split("|") if part else ["__HIVE_DEFAULT_PARTITION__"] * len(self.partition_columns)
+            leaf = "/".join(f"{c}={v}" for c, v in zip(self.partition_columns, values, strict=True))
+            if path_exists(self.spark, f"{self.path(layer, name)}/{leaf}"):
+                self._set_aside(layer, name, leaf, label)
+
     def insert_new(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows of ``batch`` whose key is not stored yet; stored rows stay."""
         stored = self.read(layer, name)
