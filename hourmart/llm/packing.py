@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmart.llm.words import binaries, text_encoder, text_slices, with_end
+from hourmart.llm.words import binaries, joined, text_encoder, text_slices, with_end
 
 #: Documents in a group, about.  A group leaves one sequence half empty at most, in effect.
 GROUP_DOCUMENTS = 1024
@@ -56,8 +56,9 @@ class BinTree:
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], definition: str, end: int, length: int) -> Iterator[pa.RecordBatch]:
-    """Tokenize documents and cut their ids every ``length``."""
+    """Tokenize documents and cut their ids every ``length``; ids take 2 bytes if all of them fit."""
     encoder = text_encoder(definition)
+    kind = np.uint16 if max(encoder.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else np.uint32
     for batch in batches:
         at = 0
         for texts in text_slices(batch.column(1)):
@@ -67,7 +68,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], definition: str, end: int, length
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)) * length
             size = np.minimum(tokens[doc] - start, length)
             yield pa.record_batch(
-                [batch.column(0).slice(at, len(texts)).take(pa.array(doc)), pa.array(start), pa.array(size), binaries(ids, size), pa.array(tokens[doc])],
+                [batch.column(0).slice(at, len(texts)).take(pa.array(doc)), pa.array(start), pa.array(size), binaries(ids.astype(kind), size), pa.array(tokens[doc])],
                 ["id", "start", "length", "ids", "doc_tokens"],
             )
             at += len(texts)
@@ -85,8 +86,10 @@ def _packed(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             number, used = bins.place(size)
             places.append((own << 32 | number, used))
         sequence, offset = np.array(places, np.int64).reshape(-1, 2).T
+        sizes, ids = table["length"].to_numpy(), joined(table["ids"], "u1")
+        ids = ids.view(f"<u{len(ids) // max(1, sizes.sum()) or 4}").astype("<u4")
         yield pa.record_batch(
-            [*(batch.column(k) for k in range(5)), pa.array(np.ascontiguousarray(sequence)), pa.array(np.ascontiguousarray(offset))],
+            [*(batch.column(k) for k in range(3)), binaries(ids, sizes), batch.column(4), pa.array(np.ascontiguousarray(sequence)), pa.array(np.ascontiguousarray(offset))],
             ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
         )
 
@@ -97,7 +100,8 @@ def packed(docs: DataFrame, tokenizer: str, end: int, length: int = 1024, id_col
     ``tokenizer`` is the definition (JSON text) of a tokenizer of the tokenizers
     library; ``end`` follows each document's ids.  A document longer than
     ``length`` is cut; its whole pieces fill sequences of their own.  Documents
-    are dealt at random (by a hash of their id) into groups of about
+    are dealt at random (by a hash of their id, or of their token ids where it is
+    null) into groups of about
     ``GROUP_DOCUMENTS``, and each group is packed by first-fit decreasing on its
     own, piece by piece, so a task holds the sequences' free room and no ids.
 
@@ -111,6 +115,7 @@ def packed(docs: DataFrame, tokenizer: str, end: int, length: int = 1024, id_col
     pieces = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
         partial(_pieces, definition=tokenizer, end=end, length=length), f"id {kind}, {PIECES}"
     )
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(groups)))
+    dealt_by = F.when(F.col("id").isNull(), F.xxhash64("ids", F.lit(SEED))).otherwise(F.xxhash64("id", F.lit(SEED)))
+    dealt = pieces.withColumn("group", F.pmod(dealt_by, F.lit(groups)))
     ordered = dealt.repartition("group").sortWithinPartitions("group", F.desc("length"), "id", "start")
     return ordered.mapInArrow(partial(_packed, length=length), f"id {kind}, {PIECES}, sequence_id bigint, offset bigint")
