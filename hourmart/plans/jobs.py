@@ -24,6 +24,7 @@ from hourmart.functions.measures import MEASURES, PROVIDER_KEYS
 from hourmart.operators import config as cfg
 from hourmart.operators import headers, models, planning, units
 from hourmart.operators.latest import latest_provider_rows
+from hourmart.plans import cursors
 from hourmart.sources import schemas
 from hourmart.sources.schemas import WEATHER_RAW
 from hourmart.sources.live import Fetch, fetch_requests
@@ -40,6 +41,8 @@ FACT = ("marts", "f_weather_data")
 #: Every row that a load wrote to the history, and the load times that were undone (see ``hourmart.plans.rollback``).
 RECORDED_LOADS = ("pstaging", "recorded_loads")
 UNDONE_LOADS = ("pstaging", "undone_loads")
+#: Which deliveries of each location were compared with the history.
+CHECKED_LANDINGS = ("pstaging", "checked_landings")
 ADDED_MEASURES = ("config", "added_measures")
 UNIT_AUDIT = ("staging", "unit_audit")
 SCHEMAS = {
@@ -259,6 +262,7 @@ def apply_history_batch(
         parts = store.partitions_of(store.with_partitions(batch, "validdate"))
         stored = store.read(*HISTORY).where(store.in_partitions(parts))
         batch = store.strip(stored.join(batch.select("weather_data_id"), "weather_data_id", "left_semi"))
+    cursors.raise_marks(store, batch)
     store.insert_new(*D_DATE, models.dim_date_rows(batch), ["date_id"])
     facts = models.fact_rows(store.with_partitions(batch, "validdate"), extra=store.partition_columns)
     store.upsert(*FACT, facts, ["weather_data_id"], None)
@@ -314,6 +318,7 @@ def finish_retention(store: Store) -> None:
         if not path_exists(store.spark, f"{folder}/_SUCCESS") or path_exists(store.spark, f"{folder}/{COMMITTED}"):
             continue
         cut_off, label = store.spark.read.parquet(folder).first()[0], folder.rstrip("/").rsplit("/", 1)[-1]
+        cursors.forget_marks(store)
         store.set_aside_before(*FACT, cut_off, label)
         store.set_aside_before(*HISTORY, cut_off, label)
         store.set_aside_before(*RECORDED_LOADS, cut_off, label)
@@ -380,32 +385,33 @@ def run_backfill(
     return run_incremental(spark, store, src, clock, fetch)
 
 
-def history_marks(history: DataFrame | None, location_parameters: DataFrame) -> DataFrame:
-    """Latest stored hour per distinct active coordinate pair (NULL when none)."""
-    coords = cfg.active_coordinates(location_parameters)
-    if history is None:
-        return coords.withColumn("high_water_mark", F.lit(None).cast("timestamp_ntz"))
-    marks = history.groupBy("latitude", "longitude").agg(F.max("validdate").alias("high_water_mark"))
-    return coords.join(marks, ["latitude", "longitude"], "left")
-
-
-def per_location_incremental(spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str) -> int:
+def per_location_incremental(
+    spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str, fetch: Fetch | None = None
+) -> int:
     """Incremental run with one high-water mark per location.
 
     Lagging or newly activated locations catch up from their own mark (or the
-    default look-back) instead of being skipped by a global mark.  Returns the
-    number of coordinate pairs that had something to load.
+    default look-back) instead of being skipped by a global mark.  The marks
+    are stored, so the history is not read for them.  Rows come from the landed
+    deliveries or from ``fetch``, which is asked for each location's own hours.
+    Returns the number of coordinate pairs that had something to load.
     """
-    validate_headers(src)
+    if fetch is None:
+        validate_headers(src)
     settings = cfg.settings_pivot(src.configuration_parameters)
-    marks = history_marks(store.read(*HISTORY), src.location_parameters)
+    pairs = cfg.active_coordinates(src.location_parameters)
+    marks = pairs.join(cursors.location_marks(store, HISTORY), ["latitude", "longitude"], "left")
     windows = planning.location_load_windows(settings, marks, clock, keys=["latitude", "longitude"])
     loading, side = store.materialize(
         windows.where(F.col("status") == planning.LOAD).drop("status", "points"), "windows"
     )
     specs = cfg.collect_specs(src.data_parameters)
     n = loading.count()
-    extracted = extract_per_location(src.provider_rows, loading, specs, clock)
+    if fetch is None:
+        extracted = extract_per_location(src.provider_rows, loading, specs, clock)
+    else:
+        hours = F.explode(planning.hourly_points(F.col("window_start"), F.col("window_end")))
+        extracted = fetch_requests(loading.select("latitude", "longitude", hours.alias("validdate")), fetch, specs)
     append_staging(store, extracted, specs, clock)
     store.release(side)
     model_build(store, src)
@@ -414,28 +420,15 @@ def per_location_incremental(spark: SparkSession, store: Store, src: Sources, cl
 
 
 # -- drift and corrections --------------------------------------------------------
-def history_drift(history: DataFrame, provider_rows: DataFrame, location_parameters: DataFrame) -> DataFrame:
-    """Keys at active coordinates, up to the stored mark, whose stored version is outdated or missing.
-
-    ``stale``: a newer delivery landed after the stored load time;
-    ``missing``: deliveries exist but the history has no row.
-    """
-    coords = cfg.active_coordinates(location_parameters)
-    mark = history.select(F.max("validdate")).scalar()
-    landed = provider_rows.where(F.col("validdate") <= mark)
-    cond = (landed["lat"] == coords["latitude"]) & (landed["lon"] == coords["longitude"])
-    newest = (
-        landed.join(coords, cond, "left_semi")
-        .groupBy("lat", "lon", "validdate")
-        .agg(F.max("received_at").alias("newest_received"))
-    )
+def outdated(landed: DataFrame, history: DataFrame) -> DataFrame:
+    """Keys whose newest delivery in ``landed`` (``newest_received``) the history does not reflect."""
     stored = history.select(
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"),
         "validdate",
         F.col("load_timestamp").alias("stored_received"),
     )
-    joined = newest.join(stored, ["lat", "lon", "validdate"], "left")
+    joined = landed.join(stored, ["lat", "lon", "validdate"], "left")
     status = F.when(F.col("stored_received").isNull(), "missing").when(
         F.col("newest_received") > F.col("stored_received"), "stale"
     )
@@ -444,24 +437,58 @@ def history_drift(history: DataFrame, provider_rows: DataFrame, location_paramet
     )
 
 
-def late_correction_backfill(spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str) -> None:
+def newest_landings(landed: DataFrame) -> DataFrame:
+    """When the newest delivery of each key landed."""
+    return landed.groupBy(*PROVIDER_KEYS).agg(F.max("received_at").alias("newest_received"))
+
+
+def history_drift(history: DataFrame, provider_rows: DataFrame, location_parameters: DataFrame) -> DataFrame:
+    """Keys at active coordinates, up to the stored mark, whose stored version is outdated or missing.
+
+    ``stale``: a newer delivery landed after the stored load time;
+    ``missing``: deliveries exist but the history has no row.
+    """
+    coords = cfg.active_coordinates(location_parameters)
+    mark = history.select(F.max("validdate")).scalar()
+    landed = provider_rows.where(F.col("validdate") <= mark)
+    cond = (landed["lat"] == coords["latitude"]) & (landed["lon"] == coords["longitude"])
+    return outdated(newest_landings(landed.join(coords, cond, "left_semi")), history)
+
+
+def late_correction_backfill(
+    spark: SparkSession, store: Store, src: Sources, clock: dt.datetime | str, full: bool = False
+) -> None:
     """Re-load only drifted keys (stale or missing) with their newest delivery by ``clock``.
 
     Every other history row keeps all its values.  Running it again with the
     same clock finds no drift and changes nothing.
+
+    The first run compares the whole archive with the history.  Later ones
+    compare what landed since, and hours that the history has reached since,
+    with the partitions they fall into.  What left the history on purpose
+    (retention, undone loads) thus stays out; ``full`` compares everything again.
     """
     validate_headers(src)
-    history = store.read(*HISTORY)
-    drift = history_drift(store.strip(history), src.provider_rows, src.location_parameters)
-    drift, side = store.materialize(drift.select("lat", "lon", "validdate"), "drift")
+    mark = stored_watermark(spark, store).first()["high_water_mark"]
+    if mark is None:
+        return
+    checked = cursors.active_cursors(store, CHECKED_LANDINGS, src.location_parameters)
+    if full:
+        checked = checked.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("taken", "up_to")})
+    checked, kept = store.materialize(checked, "checked")
+    fresh = cursors.landed_since(src.provider_rows.where(F.col("validdate") <= timestamp(mark)), checked)
+    landed, compared = store.materialize_partitioned(newest_landings(fresh), "validdate", "compared")
+    history = store.read(*HISTORY).where(store.in_partitions(store.partitions_of(landed)))
+    drift, side = store.materialize(outdated(store.strip(landed), history).select(*PROVIDER_KEYS), "drift")
     specs = cfg.collect_specs(src.data_parameters)
-    landed = src.provider_rows.where(F.col("received_at") <= timestamp(clock)).join(drift, PROVIDER_KEYS, "left_semi")
+    corrections = fresh.where(F.col("received_at") <= timestamp(clock)).join(drift, PROVIDER_KEYS, "left_semi")
     requested = [headers.Spec(s).provider_column for s in specs]
-    extracted = latest_provider_rows(landed).select(*PROVIDER_KEYS, *requested)
-    append_staging(store, extracted, specs, clock)
-    store.release(side)
+    append_staging(store, latest_provider_rows(corrections).select(*PROVIDER_KEYS, *requested), specs, clock)
     model_build(store, src)
     empty_staging(store)
+    cursors.move_cursors(store, CHECKED_LANDINGS, checked, timestamp(clock), timestamp(mark))
+    for folder in (kept, compared, side):
+        store.release(folder)
 
 
 # -- full reprocessing ------------------------------------------------------------
@@ -480,6 +507,7 @@ def history_rebuild(spark: SparkSession, store: Store, src: Sources) -> None:
     validate_headers(src)
     specs = cfg.collect_specs(src.data_parameters)
     history = store.with_partitions(landed_history(src.provider_rows, specs), "validdate")
+    cursors.forget_marks(store)
     store.replace(*HISTORY, history, store.partition_columns)
     stored = store.read(*HISTORY)
     store.replace(*D_DATE, models.dim_date_rows(stored))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hourmart.operators import models
 from hourmart.operators.latest import latest_per_key
-from hourmart.plans import jobs
+from hourmart.plans import cursors, jobs
 from hourmart.plans.upkeep import drain_staging
 from hourmart.sources import schemas
 from hourmart.sources.store import Store
@@ -81,6 +81,7 @@ def undo_loads(store: Store, src: jobs.Sources, first: dt.datetime | str, before
     store.create_if_absent(*jobs.UNDONE_LOADS, schemas.UNDONE_LOADS)
     store.append(*jobs.UNDONE_LOADS, store.spark.createDataFrame([(first, before)], schemas.UNDONE_LOADS), schemas.UNDONE_LOADS)
 
+    cursors.forget_marks(store)
     for table in (jobs.HISTORY, jobs.FACT):
         store.finish_pending(*table)
     undone, label = _is_undone(store), f"undone-{uuid.uuid4().hex[:12]}"

@@ -20,7 +20,7 @@ from hourmart.functions.measures import PROVIDER_KEYS, epoch_hours, hours_to_ts
 from hourmart.operators import config as cfg
 from hourmart.operators import headers, models, places, profiles, spatial, versions
 from hourmart.operators.latest import latest_provider_rows
-from hourmart.plans import jobs
+from hourmart.plans import cursors, jobs
 from hourmart.sources import schemas
 from hourmart.sources.live import Fetch, fetch_requests
 from hourmart.sources.store import PARTITION_COLUMN, Store
@@ -108,29 +108,13 @@ def landing_catch_up(store: Store, src: jobs.Sources, clock: dt.datetime | str)
     jobs.validate_headers(src)
     drain_staging(store, src)
     specs, until = cfg.collect_specs(src.data_parameters), jobs.timestamp(clock)
-    stored = store.read(*CURSORS)
-    pairs = cfg.active_coordinates(src.location_parameters)
-    cursors = pairs.withColumn("taken", F.lit(None).cast("timestamp_ntz"))
-    if stored is not None:
-        cursors = pairs.join(store.strip(stored), ["latitude", "longitude"], "left")
-    cursors, side = store.materialize(cursors.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "taken"), "cursors")
-    oldest, without = cursors.agg(F.min("taken"), F.count_if(F.col("taken").isNull())).first()
-
-    landed = src.provider_rows.where(F.col("received_at") <= until)
-    parts = []
-    if without:
-        parts.append(landed.join(cursors.where("taken is null").select("lat", "lon"), ["lat", "lon"], "left_semi"))
-    if oldest is not None:
-        recent = landed.where(F.col("received_at") > jobs.timestamp(oldest))
-        parts.append(recent.join(cursors, ["lat", "lon"]).where("received_at > taken").select(*landed.columns))
-    if parts:
-        taken = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        requested = [headers.Spec(s).provider_column for s in specs]
-        jobs.append_staging(store, latest_provider_rows(taken).select(*PROVIDER_KEYS, *requested), specs, clock)
-        jobs.model_build(store, src)
-        jobs.empty_staging(store)
-    moved = cursors.select(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), F.greatest("taken", until).alias("taken"))
-    store.merge_buckets(*CURSORS, moved, ["latitude", "longitude"], "cursors")
+    taken, side = store.materialize(cursors.active_cursors(store, CURSORS, src.location_parameters), "cursors")
+    landed = cursors.landed_since(src.provider_rows.where(F.col("received_at") <= until), taken)
+    requested = [headers.Spec(s).provider_column for s in specs]
+    jobs.append_staging(store, latest_provider_rows(landed).select(*PROVIDER_KEYS, *requested), specs, clock)
+    jobs.model_build(store, src)
+    jobs.empty_staging(store)
+    cursors.move_cursors(store, CURSORS, taken, until)
     store.release(side)
 
 

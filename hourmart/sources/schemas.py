@@ -120,6 +120,10 @@ UNIT_AUDIT = _struct(
 # Load times that were undone, from the first on and before the second.
 UNDONE_LOADS = _struct([("first_load", TS), ("before_load", TS)])
 
+# The latest stored hour of each coordinate pair, and which of its deliveries were dealt with.
+LOCATION_MARKS = _struct([("latitude", D), ("longitude", D), ("high_water_mark", TS)])
+CURSORS = _struct([("latitude", D), ("longitude", D), ("taken", TS), ("up_to", TS)])
+
 LOCATION_EDITS = _struct(
     [("edit_id", L), ("location_id", L), ("edited_at", TS), ("city", S), ("country", S), ("latitude", D), ("longitude", D)]
 )

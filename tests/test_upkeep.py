@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from hourmart.operators import units, versions
 from hourmart.operators.latest import latest_provider_rows
-from hourmart.plans import jobs, upkeep
+from hourmart.plans import cursors, jobs, upkeep
 from hourmart.sources.schemas import CONFIGURATION_PARAMETERS, DATA_PARAMETERS, WEATHER_RAW
 from hourmart.sources.store import Store
 
 from . import fixtures
+from .test_live import made_up_provider
 
 CLOCK = "2024-06-12 10:30:00"
 
@@ -156,6 +157,62 @@ def test_catch_up_takes_each_landing_once(spark, scratch):
     assert content(store, jobs.HISTORY) == second and not store.has_rows(*jobs.STAGING)
 
 
+def marks(store: Store) -> set[tuple]:
+    return set(map(tuple, cursors.location_marks(store, jobs.HISTORY).collect()))
+
+
+def latest_hours(store: Store) -> set[tuple]:
+    return set(map(tuple, jobs.stored_table(store, jobs.HISTORY).groupBy("latitude", "longitude").agg(F.max("validdate")).collect()))
+
+
+def test_marks_follow_the_history_without_reading_it(spark, loaded):
+    store, src = loaded
+    assert marks(store) == latest_hours(store) and len(marks(store)) == 3
+    src.location_parameters = src.location_parameters.withColumn("active", F.lit("Yes"))
+    assert jobs.per_location_incremental(spark, store, src, "2024-06-12 10:50:00") == 1  # the one switched on
+    files = cursors.location_marks(store, jobs.HISTORY).inputFiles()
+    assert files and all(cursors.LOCATION_MARKS[1] in f for f in files)
+    assert marks(store) == latest_hours(store) and len(marks(store)) == 4
+    jobs.start_retention(store, dt.date(2024, 6, 13), "all")
+    jobs.finish_retention(store)
+    assert marks(store) == set()
+    jobs.history_rebuild(spark, store, src)
+    assert marks(store) == latest_hours(store) and len(marks(store)) == 4
+
+
+def test_each_location_asks_a_live_provider_for_its_own_hours(spark, loaded):
+    store, src = loaded
+    src.location_parameters = src.location_parameters.withColumn("active", F.lit("Yes"))
+    assert jobs.per_location_incremental(spark, store, src, "2024-06-12 12:10:00", fetch=made_up_provider) == 4
+    loads = jobs.stored_table(store, jobs.HISTORY).where(F.col("load_timestamp") == jobs.timestamp("2024-06-12 12:10:00"))
+    found = {(r["latitude"], r["count"]) for r in loads.groupBy("latitude").count().collect()}
+    assert found == {(52.52, 2), (48.1, 2), (-33.9, 2), (10.0, 25)}
+
+
+def test_later_corrections_are_found_among_new_landings_only(spark, scratch):
+    store, src = Store(spark, scratch), fixtures.sources(spark)
+    jobs.late_correction_backfill(spark, store, src, "2024-06-12 08:30:00")  # nothing stored, nothing to correct
+    jobs.run_incremental(spark, store, src, "2024-06-12 08:30:00")
+    jobs.late_correction_backfill(spark, store, src, "2024-06-12 09:00:00")
+    first = content(store, jobs.HISTORY)
+    assert len(first) == 3 * 57 and not [r for r in first if r[5] == 99.0]  # older hours were missing
+    jobs.late_correction_backfill(spark, store, src, "2024-06-12 10:30:00")
+    second = content(store, jobs.HISTORY)
+    changed = [r for r in second if r not in first]
+    assert [(r[3].hour, r[5]) for r in changed] == [(5, 99.0)] and len(second) == len(first)
+    jobs.run_incremental(spark, store, src, "2024-06-12 10:40:00")  # new hours of deliveries that landed before
+    third = content(store, jobs.HISTORY)
+    for full in (False, True):
+        jobs.late_correction_backfill(spark, store, src, "2024-06-12 10:50:00", full=full)
+        assert content(store, jobs.HISTORY) == third
+    jobs.start_retention(store, dt.date(2024, 6, 11), "first-day")
+    jobs.finish_retention(store)
+    jobs.late_correction_backfill(spark, store, src, "2024-06-12 11:00:00")
+    assert len(content(store, jobs.HISTORY)) == len(third) - 3 * 24
+    jobs.late_correction_backfill(spark, store, src, "2024-06-12 11:00:00", full=True)
+    assert len(content(store, jobs.HISTORY)) == len(third)
+
+
 # -- variables -----------------------------------------------------------------------------
 def test_a_new_variable_is_filled_and_then_carried(spark, loaded):
     store, src = loaded
