@@ -12,6 +12,23 @@ from pyspark.sql import functions as F
 from hourmart.llm.storage import stored
 
 
+#: A key is common if it holds more than this share of all rows; there are thus fewer such keys than its inverse.
+COMMON_SHARE = 1 / 1000
+
+
+def joined_evenly(rows: DataFrame, groups: DataFrame, key: list[str], size: str) -> DataFrame:
+    """``rows.join(groups, key)`` without sending all rows of a common key to one task.
+
+    ``groups`` has one row per key, with the number of its rows in ``size``.
+    The few common keys are broadcast, so their rows stay where they are; all
+    others meet by a shuffle.
+    """
+    least = groups.agg(F.sum(size) * F.lit(COMMON_SHARE)).scalar()
+    common = F.broadcast(groups.where(F.col(size) > least))
+    others = rows.join(F.broadcast(common.select(*key)), key, "left_anti").join(groups.where(F.col(size) <= least), key)
+    return rows.join(common, key).unionByName(others)
+
+
 def in_blocks(rows: DataFrame, key: list[str], node: str, size: int) -> DataFrame:
     """The rows whose key others share, dealt out to the blocks they are compared in.
 
@@ -25,7 +42,7 @@ def in_blocks(rows: DataFrame, key: list[str], node: str, size: int) -> DataFram
     held = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     parts = F.ceil(F.col("held") / F.lit(size)).cast("int")
     dealt = (
-        rows.join(held, key)
+        joined_evenly(rows, held, key, "held")
         .withColumn("parts", parts)
         .withColumn("part", F.pmod(F.xxhash64(node), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -75,13 +92,19 @@ def roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             root = up
 
 
+def _lowest(links: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node, and how many links it has."""
+    return links.groupBy("node").agg(F.min("root").alias("low"), F.count(F.lit(1)).alias("degree"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for all linked nodes but the roots.
 
     ``links`` has two columns of node ids in any order, repeats allowed.  Every
     round hangs the larger neighbours of each node, then the smaller ones, on
     its smallest neighbour, until only stars are left; chains shorten by a
-    constant factor a round.  Each round is written to the shared folder.
+    constant factor a round.  Each round is written to the shared folder, and
+    the links of a node that holds many of them are spread over all tasks.
     """
     a, b = links.columns
     pairs = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
@@ -92,12 +115,12 @@ def components(links: DataFrame) -> DataFrame:
             return stars
         before = mark
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        low = both.groupBy("node").agg(F.min("root").alias("low"))
         large = (
-            both.join(low, "node")
+            joined_evenly(both, _lowest(both), ["node"], "degree")
             .where("root > node")
             .select(F.col("root").alias("node"), F.least("low", "node").alias("root"))
         )
-        low = large.groupBy("node").agg(F.min("root").alias("low"))
-        small = large.join(low, "node").where("root != low").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        stars = stored(small.unionByName(low.withColumnRenamed("low", "root")).distinct(), "links")
+        low = _lowest(large)
+        hung = joined_evenly(large, low, ["node"], "degree").where("root != low")
+        small, low = hung.select(F.col("root").alias("node"), F.col("low").alias("root")), low.select("node", F.col("low").alias("root"))
+        stars = stored(small.unionByName(low).distinct(), "links")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmart.llm.groups import components, in_blocks, numbered, roots, whole_groups
+from hourmart.llm.groups import components, in_blocks, joined_evenly, numbered, roots, whole_groups
 from hourmart.llm.storage import stored
 
 #: Hash tables, E8 lattices that make up a table's key, and neighbouring cells probed in each lattice.
@@ -157,10 +157,10 @@ def near_duplicates(vectors: DataFrame, least: float, id_column: str = "vec_id",
     member = stored(stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct()).join(distinct, "node"), "members")
     blocks = in_blocks(member.select("root", "node", "copies", "unit"), ["root"], "node", BLOCK_ROWS)
     links = blocks.mapInArrow(partial(_counted, least=least), "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
-    smallest = member.groupBy("root").agg(F.min("first").alias("component"))
-    linked = member.join(smallest, "root").join(links, "node").select("node", "links", "component")
+    smallest = member.groupBy("root").agg(F.min("first").alias("component"), F.count(F.lit(1)).alias("members"))
+    linked = joined_evenly(member, smallest, ["root"], "members").join(links, "node").select("node", "links", "component")
     named = distinct.select("node", "first", "copies").join(linked, "node", "left")
-    named = named.select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component"))
-    found = valid.select("id", "node").join(named, "node").select("id", "n_links", "component")
+    named = named.select("node", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component"))
+    found = joined_evenly(valid.select("id", "node"), stored(named, "named"), ["node"], "copies").select("id", "n_links", "component")
     alone = rows.where("node is null").select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component"))
     return found.unionByName(alone)

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmart.llm.groups import components, in_blocks, numbered, roots, whole_groups
+from hourmart.llm.groups import components, in_blocks, joined_evenly, numbered, roots, whole_groups
 from hourmart.llm.storage import stored
 
 SEED = 42
@@ -132,12 +132,13 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int, id_column: str =
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(partial(_fingerprints, shingle=shingle), schema),
         "fingerprints",
     )
-    distinct = stored(coded.groupBy("code").agg(F.min("id").alias("first")), "codes")
+    distinct = stored(coded.groupBy("code").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "codes")
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in band_masks(radius)]
     keys = F.array(*[F.struct(F.lit(k).alias("bands"), F.col("code").bitwiseAND(F.lit(m)).alias("shared")) for k, m in enumerate(signed)])
     banded = distinct.select("code", F.inline(keys))
     links = in_blocks(banded, ["bands", "shared"], "code", BLOCK_ROWS).mapInArrow(partial(_links, radius=radius), "a bigint, b bigint")
     stars = components(links)
     named = distinct.join(stars.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
-    smallest = named.groupBy("root").agg(F.min("first").alias("component"))
-    return coded.join(named.join(smallest, "root").select("code", "component"), "code").select("id", "code", "component")
+    smallest = named.groupBy("root").agg(F.min("first").alias("component"), F.count(F.lit(1)).alias("members"))
+    placed = stored(joined_evenly(named, smallest, ["root"], "members").select("code", "copies", "component"), "components")
+    return joined_evenly(coded, placed, ["code"], "copies").select("id", "code", "component")
