@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hourmart.functions.keys import code_key, date_key, location_key, row_key, text_key
 from hourmart.functions.measures import MEASURES, SYMBOL_BUSINESS, SYMBOL_STAGE, utc_day
-from hourmart.operators.latest import latest_per_key, row_hash
+from hourmart.operators.latest import latest_by_time, latest_per_key, row_hash
 from hourmart.sources.schemas import Measures
 
 # Day names are formatted from the date (not the timestamp) so the session
@@ -32,7 +32,7 @@ def history_rows(staged: DataFrame, deduplicate: bool = True, measures: Measures
     one row per key can skip the deduplication (and its shuffle).
     """
     deduped = (
-        latest_per_key(staged, ["lat", "lon", "validdate"], "load_timestamp", tiebreak=[row_hash(staged)])
+        latest_by_time(staged, "load_timestamp", tiebreak=[row_hash(staged)])
         if deduplicate
         else staged
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.measures import MEASURES, PROVIDER_KEYS
 from hourmart.operators import config as cfg
 from hourmart.operators import headers, models, planning, units
-from hourmart.operators.latest import latest_provider_rows
+from hourmart.operators.latest import latest_by_time, latest_provider_rows
 from hourmart.plans import cursors
 from hourmart.sources import schemas
 from hourmart.sources.schemas import WEATHER_RAW
@@ -255,8 +255,10 @@ def apply_history_batch(
     if staged_dir is None:
         merged = store.upsert(*HISTORY, batch, ["weather_data_id"], "validdate", sequence_by=sequence_by)
     else:
+        first = store.read(*HISTORY) is None
         merged = store.upsert(*HISTORY, batch, ["weather_data_id"], None, sequence_by=sequence_by, staged_dir=staged_dir)
-        batch = store.strip(batch)
+        # The folder of the first batch is the history now.
+        batch = stored_table(store, HISTORY) if first else store.strip(batch)
     if sequence_by is not None and merged:
         # Older incoming rows may have lost to stored ones: take the stored winners.
         parts = store.partitions_of(store.with_partitions(batch, "validdate"))
@@ -265,7 +267,7 @@ def apply_history_batch(
     cursors.raise_marks(store, batch)
     store.insert_new(*D_DATE, models.dim_date_rows(batch), ["date_id"])
     facts = models.fact_rows(store.with_partitions(batch, "validdate"), extra=store.partition_columns)
-    store.upsert(*FACT, facts, ["weather_data_id"], None)
+    store.upsert(*FACT, facts, ["weather_data_id"], None, grouped=staged_dir is not None)
 
 
 def model_build(store: Store, src: Sources) -> None:
@@ -280,7 +282,7 @@ def model_build(store: Store, src: Sources) -> None:
         if src.convert_units:
             staged = converted_staging(store, src, staged)
         rows = models.history_rows(staged, measures=stored_measures(store))
-        batch, side = store.materialize_partitioned(rows, "validdate", "history-batch")
+        batch, side = store.materialize_partitioned(rows, "validdate", "history-batch", grouped=True)
         apply_history_batch(store, batch, staged_dir=side)
         store.release(side)
     build_dimensions(store, src)
@@ -494,7 +496,7 @@ def late_correction_backfill(
 # -- full reprocessing ------------------------------------------------------------
 def landed_history(provider_rows: DataFrame, specs: list[str]) -> DataFrame:
     """History rows from the whole landing archive: newest delivery per key, stamped with its arrival."""
-    newest = latest_provider_rows(provider_rows)
+    newest = latest_by_time(provider_rows, "received_at")
     return models.history_rows(headers.stage_rows(newest, specs, F.col("received_at")), deduplicate=False)
 
 
@@ -508,14 +510,14 @@ def history_rebuild(spark: SparkSession, store: Store, src: Sources) -> None:
     specs = cfg.collect_specs(src.data_parameters)
     history = store.with_partitions(landed_history(src.provider_rows, specs), "validdate")
     cursors.forget_marks(store)
-    store.replace(*HISTORY, history, store.partition_columns)
+    store.replace(*HISTORY, history, store.partition_columns, grouped=True)
     stored = store.read(*HISTORY)
     store.replace(*D_DATE, models.dim_date_rows(stored))
     build_dimensions(store, src)
     facts = models.fact_rows(stored, extra=store.partition_columns)
-    store.replace(*FACT, facts, store.partition_columns)
+    store.replace(*FACT, facts, store.partition_columns, grouped=True)
     if store.exists(*RECORDED_LOADS):
-        store.replace(*RECORDED_LOADS, stored, store.partition_columns)
+        store.replace(*RECORDED_LOADS, stored, store.partition_columns, grouped=True)
         store.truncate(*UNDONE_LOADS, schemas.UNDONE_LOADS)
 
 

@@ -6,13 +6,14 @@ timestamp); a key contains that timestamp, so a key never changes partition.
 An upsert therefore only rewrites the days its batch touches:
 
 1. the batch is written to a side folder (cuts lineage, survives a crash),
-2. the stored rows of the touched days are merged with it in a second side
-   folder (incoming rows replace stored rows of the same key, or the newest
-   row wins when a sequence column is given),
-3. the merged days replace the stored days with a dynamic partition
+2. days of which no stored key is in the batch get its rows as further files,
+3. the stored rows of the other touched days are merged with it in a second
+   side folder (incoming rows replace stored rows of the same key, or the
+   newest row wins when a sequence column is given),
+4. the merged days replace the stored days with a dynamic partition
    overwrite, read from the side folder, never from the table being replaced.
 
-If a run dies inside step 3 the merged side folder is still complete.  Every
+If a run dies inside step 4 the merged side folder is still complete.  Every
 keyed write first redoes such an overwrite of its own table
 (:meth:`Store.finish_pending`), so at most one is ever pending and it is never
 older than what is stored.
@@ -25,8 +26,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -37,6 +40,12 @@ PARTITION_COLUMN = "obs_date"
 HOUR_COLUMN = "obs_hour"
 BUCKET_COLUMN = "key_bucket"
 LAYERS = ("config", "staging", "pstaging", "marts")
+# Partitions that a task writes at once; only a task with more of them sorts its rows first.
+OPEN_PARTITIONS = 100
+# A partition of so many files is rewritten by the next merge instead of getting one more.
+MOST_FILES = 32
+# Shares into which the rows of one partition can be split for a merge.
+SHARES = 64
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -83,6 +92,22 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     fs.create(p, True).close()
 
 
+def write_partitions(df: DataFrame, columns: Sequence[str], path: str, mode: str = "errorifexists", overwrite: str = "static") -> None:
+    """Write ``df`` as one folder per partition.
+
+    Rows are expected to be grouped already, so that a task has few partitions
+    and can keep them all open instead of sorting (and spilling) its rows.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, str(OPEN_PARTITIONS))
+    try:
+        writer = df.write.mode(mode).option("partitionOverwriteMode", overwrite).option("compression", "zstd")
+        writer.partitionBy(*columns).parquet(path)
+    finally:
+        conf.set(name, before)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
@@ -174,19 +199,26 @@ class Store:
         if not self.exists(layer, name):
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(layer, name))
 
-    def replace(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+    def replace(
+        self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None, grouped: bool = False
+    ) -> None:
         """Full refresh: the table becomes exactly ``df``.
 
+        ``grouped`` says that the rows of a partition lie together already, as
+        in a table read from a store or after ``latest_by_time``; they are then
+        written without a shuffle.
+
         ``df`` must not read the table it replaces.  A merge of this table that
         a crashed run left pending is finished first, so that it can't be
         published over the new content later.
         """
         self.finish_pending(layer, name)
-        w = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-        writer = w.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+            rows = df if grouped else df.hint("rebalance", *partition_by)
+            write_partitions(rows, partition_by, self.path(layer, name), "overwrite")
+        else:
+            writer = df.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(self.path(layer, name))
 
     def append(self, layer: str, name: str, df: DataFrame, schema: T.StructType) -> None:
         """Append by column name after checking the columns against the schema."""
@@ -214,20 +246,23 @@ class Store:
         time_column: str | None,
         sequence_by: str | None = None,
         staged_dir: str | None = None,
+        grouped: bool = False,
     ) -> bool:
         """Merge ``batch`` into a table partitioned by the date (and hour) of ``time_column``.
 
         With ``time_column=None`` the batch already carries the partition
         columns; ``staged_dir`` says the batch is already written there in the
-        store's layout (it is then read from there instead of being copied).
+        store's layout (it is then read from there instead of being copied, and
+        becomes the table if there is none yet), and
+        ``grouped`` that its rows lie together by partition (see :meth:`replace`).
 
         Without ``sequence_by`` an incoming row replaces the stored row of its
         key entirely (NULLs included); with it the row with the greatest
         ``sequence_by`` wins, whichever side it comes from.  Stored keys not in
-        the batch are never touched, and days the batch does not touch are
-        never rewritten.  ``batch`` must hold one row per key.  Returns True
-        when stored rows were merged, False when the batch's partitions were
-        new to the table (or the batch was empty).
+        the batch are never touched, and only days with a stored key of the
+        batch are rewritten.  ``batch`` must hold one row per key.  Returns True
+        when stored rows were merged, False when the batch was only added (or
+        was empty).
         """
         self.finish_pending(layer, name)
         keys = list(keys)
@@ -239,7 +274,7 @@ class Store:
         own_batch = staged_dir is None
         batch_dir = self._side("batch", layer, name) if own_batch else staged_dir
         if own_batch:
-            batch.hint("rebalance", *pcols).write.partitionBy(*pcols).parquet(batch_dir)
+            write_partitions(batch if grouped else batch.hint("rebalance", *pcols), pcols, batch_dir)
         staged = self.spark.read.schema(batch.schema).parquet(batch_dir)
         days = self.partitions_of(staged)
         if not days:
@@ -248,25 +283,53 @@ class Store:
             return False
         stored = self.read(layer, name)
         if stored is None:
-            # Nothing to merge with: the batch's days become the table.
-            self._commit_partitions(batch_dir, target, remove=own_batch)
+            # Nothing to merge with: the batch's folder becomes the table.
+            self._commit_partitions(batch_dir, target)
             return False
 
         touched = stored.where(self.in_partitions(days))
-        if sequence_by is None:
-            kept = touched.join(staged.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(staged)
-        else:
-            from hourmart.operators.latest import latest_per_key
-
-            merged = latest_per_key(touched.unionByName(staged), keys, sequence_by)
-
-        merged_dir = self._side("merged", layer, name)
-        merged.hint("rebalance", *pcols).write.partitionBy(*pcols).parquet(merged_dir)
-        self._commit_partitions(merged_dir, target)
+        met = self._partitions_to_merge(touched, staged, keys, target, days)
+        if met:
+            merged_dir = self._side("merged", layer, name)
+            merged = self._merged(touched.where(self.in_partitions(met)), staged.where(self.in_partitions(met)), keys, sequence_by)
+            write_partitions(merged, pcols, merged_dir)
+            self._commit_partitions(merged_dir, target)
+        if len(met) < len(days):
+            added = stored.where(F.lit(False)).unionByName(staged.where(~self.in_partitions(met)))
+            write_partitions(added, pcols, target, "append")
         if own_batch:
             remove_own_folder(self.spark, batch_dir)
-        return True
+        return bool(met)
+
+    def _leaf(self, part: str) -> str:
+        """The folder of a partition, below that of its table."""
+        values = part.split("|") if part else ["__HIVE_DEFAULT_PARTITION__"] * len(self.partition_columns)
+        return "/".join(f"{c}={v}" for c, v in zip(self.partition_columns, values, strict=True))
+
+    def _partitions_to_merge(self, stored: DataFrame, staged: DataFrame, keys: list[str], target: str, parts: list[str]) -> list[str]:
+        """The partitions with a stored key that is in the batch too, and those of many files.
+
+        Only hashes of the keys are compared: two keys of one hash make a
+        partition be merged that need not be, which changes no row.
+        """
+        key = F.xxhash64(*keys).alias("key")
+        known = stored.select(key, self._partition_key().alias("part")).join(staged.select(key), "key", "left_semi")
+        met = {r["part"] for r in known.select("part").distinct().collect()}
+        return sorted(met | {p for p in parts if len(list_children(self.spark, f"{target}/{self._leaf(p)}")) >= MOST_FILES})
+
+    def _merged(self, stored: DataFrame, staged: DataFrame, keys: list[str], sequence_by: str | None) -> DataFrame:
+        """Stored and incoming rows with one row per key, grouped by partition in the same shuffle."""
+        from hourmart.operators.latest import latest_per_key
+
+        rows = stored.withColumn("__new", F.lit(False)).unionByName(staged.withColumn("__new", F.lit(True)))
+        rows = rows.withColumn("__share", F.pmod(F.xxhash64(*keys), F.lit(SHARES)))
+        together = [*self.partition_columns, "__share"]
+        rows = rows.repartitionByRange(*together)
+        if sequence_by is not None:
+            return latest_per_key(rows, [*together, *keys], sequence_by).drop("__new", "__share")
+        replaced = F.max("__new").over(Window.partitionBy(*together, *keys))
+        no_key = reduce(or_, [F.col(k).isNull() for k in keys])  # equals no other key
+        return rows.withColumn("__replaced", replaced).where(F.col("__new") | ~F.col("__replaced") | no_key).drop("__new", "__share", "__replaced")
 
     def _commit_partitions(
         self, merged_dir: str, target: str, remove: bool = True, columns: list[str] | None = None
@@ -283,13 +346,7 @@ class Store:
             return
         if remove and not path_exists(self.spark, target) and move_folder(self.spark, merged_dir, target):
             return
-        (
-            self.spark.read.parquet(merged_dir)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*(columns or self.partition_columns))
-            .parquet(target)
-        )
+        write_partitions(self.spark.read.parquet(merged_dir), columns or self.partition_columns, target, "overwrite", "dynamic")
         if remove:
             mark_committed(self.spark, merged_dir)
             remove_own_folder(self.spark, merged_dir)
@@ -323,11 +380,13 @@ class Store:
         df.write.parquet(side)
         return self.spark.read.schema(df.schema).parquet(side), side
 
-    def materialize_partitioned(self, df: DataFrame, time_column: str, label: str) -> tuple[DataFrame, str]:
+    def materialize_partitioned(
+        self, df: DataFrame, time_column: str, label: str, grouped: bool = False
+    ) -> tuple[DataFrame, str]:
         """Like :meth:`materialize`, written in the store's layout so an upsert can use it in place."""
         side = f"{self.root}/_side/{label}-{uuid.uuid4().hex[:12]}"
         laid_out = self.with_partitions(df, time_column)
-        laid_out.hint("rebalance", *self.partition_columns).write.partitionBy(*self.partition_columns).parquet(side)
+        write_partitions(laid_out if grouped else laid_out.hint("rebalance", *self.partition_columns), self.partition_columns, side)
         return self.spark.read.schema(laid_out.schema).parquet(side), side
 
     def release(self, side: str) -> None:
@@ -335,7 +394,7 @@ class Store:
         remove_own_folder(self.spark, side)
 
     def overwrite_partitions(
-        self, layer: str, name: str, df: DataFrame, label: str, columns: Sequence[str] = (PARTITION_COLUMN,)
+        self, layer: str, name: str, df: DataFrame, label: str, columns: Sequence[str] = (PARTITION_COLUMN,), grouped: bool = False
     ) -> None:
         """Replace exactly the partitions (by ``columns``) present in ``df``; others stay.
 
@@ -343,7 +402,7 @@ class Store:
         """
         self.finish_pending(layer, name)
         side = self._side(f"merged-{label}", layer, name)
-        df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(side)
+        write_partitions(df if grouped else df.hint("rebalance", *columns), columns, side)
         self._commit_partitions(side, self.path(layer, name), columns=list(columns))
 
     def merge_buckets(
@@ -401,7 +460,7 @@ class Store:
             stored = self.read(layer, name)
             if stored is not None:
                 placed = placed.join(stored.where(self.in_partitions(parts)).select(*keys), keys, "left_anti").select(*placed.columns)
-            placed.write.mode("append").partitionBy(*self.partition_columns).parquet(self.path(layer, name))
+            write_partitions(placed, self.partition_columns, self.path(layer, name), "append")
         self.release(side)
 
     def set_aside_before(self, layer: str, name: str, day: dt.date, label: str) -> int:
@@ -435,12 +494,11 @@ class Store:
         """
         self.finish_pending(layer, name)
         side = self._side(f"merged-{label}", layer, name)
-        df.hint("rebalance", *self.partition_columns).write.partitionBy(*self.partition_columns).parquet(side)
+        write_partitions(df.hint("rebalance", *self.partition_columns), self.partition_columns, side)
         filled = set(self.partitions_of(self.spark.read.schema(df.schema).parquet(side)))
         self._commit_partitions(side, self.path(layer, name))
         for part in sorted(set(parts) - filled):
-            values = part.split("|") if part else ["__HIVE_DEFAULT_PARTITION__"] * len(self.partition_columns)
-            leaf = "/".join(f"{c}={v}" for c, v in zip(self.partition_columns, values, strict=True))
+            leaf = self._leaf(part)
             if path_exists(self.spark, f"{self.path(layer, name)}/{leaf}"):
                 self._set_aside(layer, name, leaf, label)
 

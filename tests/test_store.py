@@ -108,3 +108,60 @@ def test_hourly_layout_rewrites_only_touched_hours(spark, scratch):
     assert before == after and before
     got = sorted(tuple(r) for r in store.strip(store.read("pstaging", "t")).collect())
     assert got == sorted([rows[0], rows[1], change[0], change[1]])
+
+
+def test_new_keys_are_added_without_rewriting_their_day(spark, scratch):
+    import glob
+    import os
+
+    def files():
+        return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(store.path("pstaging", "t"), "obs_date=2024-01-01", "*.parquet"))}
+
+    store = Store(spark, scratch)
+    first = (1.0, 2.0, D(2024, 1, 1, 0), 1.0, D(2024, 1, 1, 1))
+    store.upsert("pstaging", "t", spark.createDataFrame([first], SCHEMA), KEYS, "validdate")
+    before = files()
+    second = (3.0, 4.0, D(2024, 1, 1, 0), 2.0, D(2024, 1, 1, 1))
+    assert not store.upsert("pstaging", "t", spark.createDataFrame([second], SCHEMA), KEYS, "validdate")
+    assert before.items() < files().items()
+    assert _table(store) == [first, second]
+    # The next correction rewrites the day, and both rows stay single.
+    corrected = (1.0, 2.0, D(2024, 1, 1, 0), 5.0, D(2024, 1, 2))
+    assert store.upsert("pstaging", "t", spark.createDataFrame([corrected], SCHEMA), KEYS, "validdate")
+    assert not before.items() & files().items()
+    assert _table(store) == [corrected, second]
+
+
+def test_rows_without_a_key_are_kept_by_a_merge(spark, scratch):
+    store = Store(spark, scratch)
+    hour, landed = D(2024, 1, 1, 0), D(2024, 1, 1, 1)
+    stored = [(None, 2.0, hour, 1.0, landed), (1.0, 2.0, hour, 2.0, landed)]
+    incoming = [(None, 2.0, hour, 3.0, landed), (1.0, 2.0, hour, 4.0, landed)]
+    store.upsert("pstaging", "t", spark.createDataFrame(stored, SCHEMA), KEYS, "validdate")
+    store.upsert("pstaging", "t", spark.createDataFrame(incoming, SCHEMA), KEYS, "validdate")
+    assert sorted(r["value"] for r in store.read("pstaging", "t").collect()) == [1.0, 3.0, 4.0]
+
+
+def test_a_day_of_many_files_is_rewritten(spark, scratch, monkeypatch):
+    import glob
+    import os
+
+    from hourmart.sources import store as module
+
+    monkeypatch.setattr(module, "MOST_FILES", 2)
+    store = Store(spark, scratch)
+    rows = [(float(k), 2.0, D(2024, 1, 1, 0), float(k), D(2024, 1, 1, 1)) for k in range(4)]
+    for row in rows:
+        store.upsert("pstaging", "t", spark.createDataFrame([row], SCHEMA), KEYS, "validdate")
+    assert len(glob.glob(os.path.join(store.path("pstaging", "t"), "obs_date=2024-01-01", "*.parquet"))) <= 2
+    assert _table(store) == rows
+
+
+def test_one_shuffle_serves_the_newest_rows_and_their_write_by_day(spark):
+    from hourmart.operators.latest import latest_by_time
+
+    rows = [(1.0, 2.0, D(2024, 1, 1, 0), float(d), D(2024, 1, d)) for d in (1, 3, 2)] + [(-0.0, 2.0, D(2024, 1, 1, 0), 1.0, D(2024, 1, 1)), (0.0, 2.0, D(2024, 1, 1, 0), 9.0, D(2024, 1, 2))]
+    found = latest_by_time(spark.createDataFrame(rows, SCHEMA), "received_at")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert sorted(r["value"] for r in found.collect()) == [3.0, 9.0]
