@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.measures import PROVIDER_KEYS, epoch_hours, hours_to_ts
 from hourmart.operators import config as cfg
 from hourmart.operators import headers, models, places, profiles, spatial, versions
-from hourmart.operators.latest import latest_provider_rows
+from hourmart.operators.latest import by_time, latest_provider_rows
 from hourmart.plans import cursors, jobs
 from hourmart.sources import schemas
 from hourmart.sources.live import Fetch, fetch_requests
@@ -133,17 +133,18 @@ def with_delivered(history: DataFrame, provider_rows: DataFrame, variables: list
 
     That is the newest delivery of the location-hour by the time the row was
     loaded; later corrections do not count.  Rows without a landed delivery
-    get NULL.
+    get NULL.  The rows stay grouped by time.
     """
     values = [F.col(spec.provider_column).cast("double").alias(name) for spec, name in variables]
-    landed = provider_rows.select(*PROVIDER_KEYS, "received_at", F.struct(*values).alias("__values"))
-    keys = {"latitude": "lat", "longitude": "lon"}
-    loaded = history.select("latitude", "longitude", "validdate", "load_timestamp").withColumnsRenamed(keys)
-    delivered = landed.join(loaded, PROVIDER_KEYS).where("received_at <= load_timestamp")
-    newest = delivered.groupBy(*PROVIDER_KEYS).agg(F.max_by("__values", "received_at").alias("__values"))
-    filled = history.drop(*[c for _, name in variables for c in (name, f"{name}_unit")]).join(
-        newest.withColumnsRenamed({v: k for k, v in keys.items()}), ["latitude", "longitude", "validdate"], "left"
-    )
+    keys = {"lat": "latitude", "lon": "longitude"}
+    landed = provider_rows.select(*PROVIDER_KEYS, "received_at", F.struct(*values).alias("__values")).withColumnsRenamed(keys)
+    stored = history.drop(*[c for _, name in variables for c in (name, f"{name}_unit")]).withColumn("__stored", F.lit(True))
+    both = by_time(stored.unionByName(landed.dropna(subset=["latitude", "longitude", "validdate"]), allowMissingColumns=True), "latitude", "longitude")
+    same_hour = Window.partitionBy("validdate", "__share", "latitude", "longitude")
+    loaded = both.withColumn("__loaded", F.max("load_timestamp").over(same_hour))
+    in_time = F.when(F.col("received_at") <= F.col("__loaded"), F.col("received_at"))
+    newest = loaded.withColumn("__values", F.max_by("__values", in_time).over(same_hour))
+    filled = newest.where("__stored").drop("__stored", "__share", "__loaded", "received_at")
     units = {f"{name}_unit": F.lit(spec.unit) for spec, name in variables}
     return filled.withColumns({name: F.col(f"__values.{name}") for _, name in variables} | units).drop("__values")
 
@@ -171,9 +172,9 @@ def variable_backfill(store: Store, src: jobs.Sources) -> list[str]:
     if history is not None:
         filled = with_delivered(history, src.provider_rows, variables)
         ordered = [f.name for f in schemas.history_schema(measures).fields]
-        store.overwrite_partitions(*jobs.HISTORY, filled.select(*ordered, *store.partition_columns), "variable", store.partition_columns)
+        store.overwrite_partitions(*jobs.HISTORY, filled.select(*ordered, *store.partition_columns), "variable", store.partition_columns, grouped=True)
         facts = models.fact_rows(store.read(*jobs.HISTORY), extra=store.partition_columns)
-        store.overwrite_partitions(*jobs.FACT, facts, "variable", store.partition_columns)
+        store.overwrite_partitions(*jobs.FACT, facts, "variable", store.partition_columns, grouped=True)
     rows = [(k, *m) for k, m in enumerate(measures) if m not in jobs.MEASURES]
     store.replace(*jobs.ADDED_MEASURES, store.spark.createDataFrame(rows, schemas.ADDED_MEASURES))
     jobs.empty_staging(store)
