@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.measures import PROVIDER_KEYS
 from hourmart.operators import analytics, headers, models
 from hourmart.operators import config as cfg
-from hourmart.operators.latest import latest_provider_rows
+from hourmart.operators.latest import latest_by_time, latest_provider_rows
 from hourmart.plans import jobs
 from hourmart.sources.schemas import PROVIDER_ROWS, staging_schema
 from hourmart.sources.store import PARTITION_COLUMN, Store
@@ -89,10 +89,10 @@ def stream_ingest(
     specs, measures = _validated_specs(spark, source, data_parameters), jobs.stored_measures(store)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_provider_rows(batch)
+        newest = latest_by_time(batch, "received_at")
         staged = headers.stage_rows(newest, specs, F.col("received_at"), measures)
         history, side = store.materialize_partitioned(
-            models.history_rows(staged, deduplicate=False, measures=measures), "validdate", f"stream-batch-{batch_id}"
+            models.history_rows(staged, deduplicate=False, measures=measures), "validdate", f"stream-batch-{batch_id}", grouped=True
         )
         if not history.isEmpty():
             jobs.apply_history_batch(store, history, sequence_by="load_timestamp", staged_dir=side)
