@@ -446,7 +446,9 @@ class Store:
             self.spark.range(wanted, wanted + 1).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path).first()[0]
 
-    def append_new(self, layer: str, name: str, batch: DataFrame, keys: Sequence[str], time_column: str) -> None:
+    def append_new(
+        self, layer: str, name: str, batch: DataFrame, keys: Sequence[str], time_column: str, grouped: bool = False
+    ) -> None:
         """Append the rows of ``batch`` whose key is not stored yet, by partition.
 
         Stored files stay as they are, and only the partitions that the batch
@@ -454,12 +456,12 @@ class Store:
         nothing else.  ``batch`` must hold one row per key.
         """
         keys = list(keys)
-        placed, side = self.materialize_partitioned(batch, time_column, f"new-{layer}.{name}")
-        parts = self.partitions_of(placed)
-        if parts:
-            stored = self.read(layer, name)
-            if stored is not None:
-                placed = placed.join(stored.where(self.in_partitions(parts)).select(*keys), keys, "left_anti").select(*placed.columns)
+        placed, side = self.materialize_partitioned(batch, time_column, f"new-{layer}.{name}", grouped)
+        parts, stored = self.partitions_of(placed), self.read(layer, name)
+        if parts and stored is None:
+            self._commit_partitions(side, self.path(layer, name))
+        elif parts:
+            placed = placed.join(stored.where(self.in_partitions(parts)).select(*keys), keys, "left_anti").select(*placed.columns)
             write_partitions(placed, self.partition_columns, self.path(layer, name), "append")
         self.release(side)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hourmart.functions.measures import PROVIDER_KEYS
 from hourmart.operators import analytics, headers, models
 from hourmart.operators import config as cfg
-from hourmart.operators.latest import latest_by_time, latest_provider_rows
+from hourmart.operators.latest import by_time, latest_by_time, latest_provider_rows
 from hourmart.plans import jobs
 from hourmart.sources.schemas import PROVIDER_ROWS, staging_schema
 from hourmart.sources.store import PARTITION_COLUMN, Store
@@ -113,8 +113,8 @@ def stream_dedupe(
     stream = landed_stream(spark, source, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        unique = batch.dropDuplicates(DELIVERY_KEY)
-        store.append_new(*DEDUPED, unique, DELIVERY_KEY, "validdate")
+        unique = by_time(batch).dropDuplicates([*DELIVERY_KEY, "__share"]).drop("__share")
+        store.append_new(*DEDUPED, unique, DELIVERY_KEY, "validdate", grouped=True)
 
     run_available(stream, checkpoint, each_batch)
 
