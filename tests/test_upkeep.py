@@ -299,3 +299,15 @@ def test_a_rebuild_is_not_undone_by_an_older_interrupted_merge(spark, scratch, m
     store.replace(*table, store.with_partitions(batch(rebuilt), "at"), store.partition_columns)
     store.upsert(*table, batch({"d": 5}, day=2), ["k"], "at")
     assert {r["k"]: r["v"] for r in store.read(*table).collect()} == rebuilt | {"d": 5}
+
+
+def test_a_variable_is_found_with_one_shuffle(spark):
+    from hourmart.operators.headers import Spec
+
+    hour, early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
+    history = spark.createDataFrame([(1.0, 2.0, hour, early), (None, 2.0, hour, late)], "latitude double, longitude double, validdate timestamp_ntz, load_timestamp timestamp_ntz")
+    landed = [(1.0, 2.0, hour, early, 5.0), (1.0, 2.0, hour, late, 9.0), (None, 2.0, hour, early, 7.0)]
+    provider = spark.createDataFrame(landed, "lat double, lon double, validdate timestamp_ntz, received_at timestamp_ntz, wind_gust_10m__kmh double")
+    found = upkeep.with_delivered(history, provider, [(Spec("wind_gust_10m:kmh"), "wind_gust")])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r["latitude"]: r["wind_gust"] for r in found.collect()} == {1.0: 5.0, None: None}
