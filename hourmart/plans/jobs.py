@@ -243,10 +243,12 @@ def apply_history_batch(
 ) -> None:
     """Upsert history rows, add their new hours to d_date and upsert their facts.
 
-    ``batch`` holds one history row per key.  The fact rows of the batch keys
-    equal the history rows after the merge (incoming rows replace stored
-    ones), so only the touched keys are re-hashed - the result is the same as
-    rebuilding the fact from the whole history.  ``staged_dir`` names a
+    ``batch`` holds one history row per key.  The fact holds the history's rows
+    under hashed keys, so partitions of the history that were merged are
+    derived from it again, and only new rows are added to the others - the
+    result is the same as rebuilding the fact from the whole history.  After a
+    crash, the batch meets its own keys and its partitions are derived again.
+    ``staged_dir`` names a
     folder where ``batch`` is already written by day, so it is not copied again.
     Where loads are on record, the batch goes there first.
     """
@@ -259,6 +261,7 @@ def apply_history_batch(
         merged = store.upsert(*HISTORY, batch, ["weather_data_id"], None, sequence_by=sequence_by, staged_dir=staged_dir)
         # The folder of the first batch is the history now.
         batch = stored_table(store, HISTORY) if first else store.strip(batch)
+    added = store.with_partitions(batch, "validdate").where(~store.in_partitions(merged))
     if sequence_by is not None and merged:
         # Older incoming rows may have lost to stored ones: take the stored winners.
         parts = store.partitions_of(store.with_partitions(batch, "validdate"))
@@ -266,8 +269,11 @@ def apply_history_batch(
         batch = store.strip(stored.join(batch.select("weather_data_id"), "weather_data_id", "left_semi"))
     cursors.raise_marks(store, batch)
     store.insert_new(*D_DATE, models.dim_date_rows(batch), ["date_id"])
-    facts = models.fact_rows(store.with_partitions(batch, "validdate"), extra=store.partition_columns)
-    store.upsert(*FACT, facts, ["weather_data_id"], None, grouped=staged_dir is not None)
+    if merged:
+        rewritten = store.read(*HISTORY).where(store.in_partitions(merged))
+        store.derive_partitions(*FACT, models.fact_rows(rewritten, extra=store.partition_columns))
+    facts = models.fact_rows(added, extra=store.partition_columns)
+    store.upsert(*FACT, facts, ["weather_data_id"], None, lasting=staged_dir is not None)
 
 
 def model_build(store: Store, src: Sources) -> None:

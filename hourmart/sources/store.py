@@ -9,7 +9,8 @@ An upsert therefore only rewrites the days its batch touches:
 2. days of which no stored key is in the batch get its rows as further files,
 3. the stored rows of the other touched days are merged with it in a second
    side folder (incoming rows replace stored rows of the same key, or the
-   newest row wins when a sequence column is given),
+   newest row wins when a sequence column is given); a day whose stored rows
+   are all replaced is taken from the batch as it is,
 4. the merged days replace the stored days with a dynamic partition
    overwrite, read from the side folder, never from the table being replaced.
 
@@ -27,7 +28,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -246,22 +247,23 @@ class Store:
         time_column: str | None,
         sequence_by: str | None = None,
         staged_dir: str | None = None,
-        grouped: bool = False,
-    ) -> bool:
+        lasting: bool = False,
+    ) -> list[str]:
         """Merge ``batch`` into a table partitioned by the date (and hour) of ``time_column``.
 
         With ``time_column=None`` the batch already carries the partition
         columns; ``staged_dir`` says the batch is already written there in the
         store's layout (it is then read from there instead of being copied, and
-        becomes the table if there is none yet), and
-        ``grouped`` that its rows lie together by partition (see :meth:`replace`).
+        becomes the table if there is none yet).  ``lasting`` says that the batch
+        only reads files that stay as they are until the call is over, in the
+        store's layout; it is then read again where it is needed, not copied.
 
         Without ``sequence_by`` an incoming row replaces the stored row of its
         key entirely (NULLs included); with it the row with the greatest
         ``sequence_by`` wins, whichever side it comes from.  Stored keys not in
         the batch are never touched, and only days with a stored key of the
-        batch are rewritten.  ``batch`` must hold one row per key.  Returns True
-        when stored rows were merged, False when the batch was only added (or
+        batch are rewritten.  ``batch`` must hold one row per key.  Returns the
+        partitions that were rewritten: none when the batch was only added (or
         was empty).
         """
         self.finish_pending(layer, name)
@@ -271,27 +273,34 @@ class Store:
         if time_column is not None:
             batch = self.with_partitions(batch, time_column)
 
-        own_batch = staged_dir is None
+        own_batch = staged_dir is None and not lasting
         batch_dir = self._side("batch", layer, name) if own_batch else staged_dir
         if own_batch:
-            write_partitions(batch if grouped else batch.hint("rebalance", *pcols), pcols, batch_dir)
-        staged = self.spark.read.schema(batch.schema).parquet(batch_dir)
+            write_partitions(batch.hint("rebalance", *pcols), pcols, batch_dir)
+        staged = batch if lasting else self.spark.read.schema(batch.schema).parquet(batch_dir)
         days = self.partitions_of(staged)
         if not days:
             if own_batch:
                 remove_own_folder(self.spark, batch_dir)
-            return False
+            return []
         stored = self.read(layer, name)
         if stored is None:
-            # Nothing to merge with: the batch's folder becomes the table.
-            self._commit_partitions(batch_dir, target)
-            return False
+            if lasting:
+                write_partitions(staged, pcols, target, "append")
+            else:  # nothing to merge with: the batch's folder becomes the table
+                self._commit_partitions(batch_dir, target)
+            return []
 
         touched = stored.where(self.in_partitions(days))
-        met = self._partitions_to_merge(touched, staged, keys, target, days)
+        met, replaced = self._partitions_to_merge(touched, staged, keys, target, days)
         if met:
             merged_dir = self._side("merged", layer, name)
-            merged = self._merged(touched.where(self.in_partitions(met)), staged.where(self.in_partitions(met)), keys, sequence_by)
+            whole = replaced if sequence_by is None else []
+            mixed = sorted(set(met) - set(whole))
+            merged = stored.where(F.lit(False)).unionByName(staged.where(self.in_partitions(whole)))
+            if mixed:
+                found = self._merged(touched.where(self.in_partitions(mixed)), staged.where(self.in_partitions(mixed)), keys, sequence_by)
+                merged = merged.unionByName(found) if whole else found
             write_partitions(merged, pcols, merged_dir)
             self._commit_partitions(merged_dir, target)
         if len(met) < len(days):
@@ -299,23 +308,30 @@ class Store:
             write_partitions(added, pcols, target, "append")
         if own_batch:
             remove_own_folder(self.spark, batch_dir)
-        return bool(met)
+        return met
 
     def _leaf(self, part: str) -> str:
         """The folder of a partition, below that of its table."""
         values = part.split("|") if part else ["__HIVE_DEFAULT_PARTITION__"] * len(self.partition_columns)
         return "/".join(f"{c}={v}" for c, v in zip(self.partition_columns, values, strict=True))
 
-    def _partitions_to_merge(self, stored: DataFrame, staged: DataFrame, keys: list[str], target: str, parts: list[str]) -> list[str]:
-        """The partitions with a stored key that is in the batch too, and those of many files.
+    def _partitions_to_merge(
+        self, stored: DataFrame, staged: DataFrame, keys: list[str], target: str, parts: list[str]
+    ) -> tuple[list[str], list[str]]:
+        """The partitions to rewrite, and those of them whose stored keys are all in the batch.
 
-        Only hashes of the keys are compared: two keys of one hash make a
-        partition be merged that need not be, which changes no row.
+        To rewrite are partitions with a stored key that is in the batch too, and
+        those of many files.  Keys are compared by 128 bits of hashes, as many as
+        the MD5 keys of the models have.  A key with a NULL equals no other.
         """
-        key = F.xxhash64(*keys).alias("key")
-        known = stored.select(key, self._partition_key().alias("part")).join(staged.select(key), "key", "left_semi")
-        met = {r["part"] for r in known.select("part").distinct().collect()}
-        return sorted(met | {p for p in parts if len(list_children(self.spark, f"{target}/{self._leaf(p)}")) >= MOST_FILES})
+        complete = reduce(and_, [F.col(k).isNotNull() for k in keys])
+        marks = [F.when(complete, F.xxhash64(F.lit(n), *keys)).alias(f"mark{n}") for n in (0, 1)]
+        held = stored.select(*marks, self._partition_key().alias("part"))
+        known = held.join(staged.select(*marks), ["mark0", "mark1"], "left_semi")
+        counts = lambda rows: {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+        found, held_rows = counts(known), counts(held)
+        many = {p for p in parts if len(list_children(self.spark, f"{target}/{self._leaf(p)}")) >= MOST_FILES}
+        return sorted(found.keys() | many), sorted(p for p, n in found.items() if n == held_rows[p])
 
     def _merged(self, stored: DataFrame, staged: DataFrame, keys: list[str], sequence_by: str | None) -> DataFrame:
         """Stored and incoming rows with one row per key, grouped by partition in the same shuffle."""
@@ -405,6 +421,14 @@ class Store:
         write_partitions(df if grouped else df.hint("rebalance", *columns), columns, side)
         self._commit_partitions(side, self.path(layer, name), columns=list(columns))
 
+    def derive_partitions(self, layer: str, name: str, df: DataFrame) -> None:
+        """Replace the partitions present in ``df``, which is computed from another stored table.
+
+        Nothing is kept aside: after a crash the rows are derived again.
+        """
+        self.finish_pending(layer, name)
+        write_partitions(df, self.partition_columns, self.path(layer, name), "overwrite", "dynamic")
+
     def merge_buckets(
         self, layer: str, name: str, batch: DataFrame, keys: Sequence[str], label: str, buckets: int = 64
     ) -> None:

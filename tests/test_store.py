@@ -165,3 +165,19 @@ def test_one_shuffle_serves_the_newest_rows_and_their_write_by_day(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert sorted(r["value"] for r in found.collect()) == [3.0, 9.0]
+
+
+def test_a_day_that_a_batch_replaces_as_a_whole_is_not_merged_row_by_row(spark, scratch, monkeypatch):
+    store = Store(spark, scratch)
+    row = lambda lat, hour, temp: (lat, 2.0, D(2024, 1, 3, hour), temp, D(2024, 1, 9))
+    rows = lambda *found: spark.createDataFrame(found, SCHEMA)
+    content = lambda: sorted((r[0] or 0.0, r["validdate"].hour, r[3]) for r in store.read("pstaging", "t").collect())
+    store.upsert("pstaging", "t", rows(row(1.0, 0, 5.0), row(1.0, 1, 6.0)), KEYS, "validdate")
+    with monkeypatch.context() as patched:
+        patched.setattr(Store, "_merged", None)
+        assert store.upsert("pstaging", "t", rows(row(1.0, 0, 7.0), row(1.0, 1, 8.0), row(3.0, 1, 9.0)), KEYS, "validdate") == ["2024-01-03"]
+    assert content() == [(1.0, 0, 7.0), (1.0, 1, 8.0), (3.0, 1, 9.0)]
+    # A stored key with a NULL equals none of the batch and stays.
+    store.upsert("pstaging", "t", rows(row(None, 2, 1.0)), KEYS, "validdate")
+    store.upsert("pstaging", "t", rows(row(1.0, 0, 0.0), row(1.0, 1, 0.0), row(3.0, 1, 0.0), row(None, 2, 2.0)), KEYS, "validdate")
+    assert content() == [(0.0, 2, 1.0), (0.0, 2, 2.0), (1.0, 0, 0.0), (1.0, 1, 0.0), (3.0, 1, 0.0)]
