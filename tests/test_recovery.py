@@ -150,6 +150,8 @@ def test_climate_means_use_the_months_present(spark, small_folder):
     assert len(both) and (both["mean_temp"] - both["m"]).abs().max() < 0.011
 
 
-def test_nowcast_beats_persistence(spark, small_folder):
+def test_nowcast_beats_persistence(spark, small_folder, capsys):
     scored = learn.temperature_nowcast(Tables(spark, os.path.join(os.path.dirname(small_folder), "sf0.01")).provider_rows)
     assert scored.holdout_score < scored.baseline_score
+    scored.predictions.explain()
+    assert "Window" not in capsys.readouterr().out  # the recent hours are put together once, before the fit
