@@ -43,6 +43,8 @@ BUCKET_COLUMN = "key_bucket"
 LAYERS = ("config", "staging", "pstaging", "marts")
 # Partitions that a task writes at once; only a task with more of them sorts its rows first.
 OPEN_PARTITIONS = 100
+# Shares into which rows are shuffled for a write, at least; small ones are joined again, too large ones would spill.
+SHUFFLE_SHARES = 400
 # A partition of so many files is rewritten by the next merge instead of getting one more.
 MOST_FILES = 32
 # Shares into which the rows of one partition can be split for a merge.
@@ -98,15 +100,27 @@ def write_partitions(df: DataFrame, columns: Sequence[str], path: str, mode: str
 
     Rows are expected to be grouped already, so that a task has few partitions
     and can keep them all open instead of sorting (and spilling) its rows.
+    What a task sorts before that does not grow with the table either, however
+    few shuffle partitions the session has.
     """
-    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
-    before = conf.get(name)
-    conf.set(name, str(OPEN_PARTITIONS))
+    conf = df.sparkSession.conf
+    shares = max(SHUFFLE_SHARES, int(conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARTITIONS),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shares),
+    }
+    before = {name: conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        conf.set(name, value)
     try:
         writer = df.write.mode(mode).option("partitionOverwriteMode", overwrite).option("compression", "zstd")
         writer.partitionBy(*columns).parquet(path)
     finally:
-        conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from hourmart.sources.store import PARTITION_COLUMN, Store
+from pyspark.sql import functions as F
+
+from hourmart.sources.store import PARTITION_COLUMN, Store, write_partitions
 
 D = dt.datetime
 SCHEMA = "lat double, lon double, validdate timestamp_ntz, value double, received_at timestamp_ntz"
@@ -181,3 +183,20 @@ def test_a_day_that_a_batch_replaces_as_a_whole_is_not_merged_row_by_row(spark,
     store.upsert("pstaging", "t", rows(row(None, 2, 1.0)), KEYS, "validdate")
     store.upsert("pstaging", "t", rows(row(1.0, 0, 0.0), row(1.0, 1, 0.0), row(3.0, 1, 0.0), row(None, 2, 2.0)), KEYS, "validdate")
     assert content() == [(0.0, 2, 1.0), (0.0, 2, 2.0), (1.0, 0, 0.0), (1.0, 1, 0.0), (3.0, 1, 0.0)]
+
+
+def test_a_write_sorts_small_shares_however_few_partitions_the_session_has(spark, scratch):
+    names = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {n: spark.conf.get(n) for n in names}
+    for n in names:
+        spark.conf.set(n, "1k")
+    try:
+        rows = spark.range(50_000).repartitionByRange("id").select("id", F.spark_partition_id().alias("task"), F.lit(1).alias("day"))
+        write_partitions(rows, ["day"], f"{scratch}/rows")
+    finally:
+        for n in names:
+            spark.conf.set(n, before[n])
+    written = spark.read.parquet(f"{scratch}/rows")
+    assert written.count() == 50_000
+    assert written.select("task").distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
