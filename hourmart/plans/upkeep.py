@@ -82,9 +82,9 @@ def gap_backfill(store: Store, src: jobs.Sources, clock: dt.datetime | str, prov
     lacking = partial(lacking_hours, location_parameters=src.location_parameters, now=now, lookback=F.lit(lookback))
     drain_staging(store, src)
     requests, asked = store.materialize(lacking(jobs.stored_table(store, jobs.HISTORY)), "gap-requests")
-    answers, answered = store.materialize(provider(requests, specs), "gap-answers")
     wanted = requests.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "validdate")
-    added = answers.join(wanted, PROVIDER_KEYS, "left_semi").dropDuplicates(PROVIDER_KEYS)
+    answers = provider(requests, specs).join(wanted, PROVIDER_KEYS, "left_semi").dropDuplicates(PROVIDER_KEYS)
+    added, answered = store.materialize(answers, "gap-answers")
     n = added.count()
     if n:
         jobs.append_staging(store, added, specs, clock)

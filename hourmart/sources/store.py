@@ -26,7 +26,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_, or_
 
@@ -95,26 +96,21 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     fs.create(p, True).close()
 
 
-def write_partitions(df: DataFrame, columns: Sequence[str], path: str, mode: str = "errorifexists", overwrite: str = "static") -> None:
-    """Write ``df`` as one folder per partition.
+@contextmanager
+def fine_shares(spark: SparkSession, **settings: str) -> Iterator[None]:
+    """Shuffle what is written inside into shares small enough to be sorted in memory.
 
-    Rows are expected to be grouped already, so that a task has few partitions
-    and can keep them all open instead of sorting (and spilling) its rows.
-    What a task sorts before that does not grow with the table either, however
-    few shuffle partitions the session has.
+    What a task sorts then does not grow with the table, however few shuffle
+    partitions the session has.
     """
-    conf = df.sparkSession.conf
+    conf = spark.conf
     shares = max(SHUFFLE_SHARES, int(conf.get("spark.sql.shuffle.partitions")))
-    settings = {
-        "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARTITIONS),
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shares),
-    }
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shares)} | settings
     before = {name: conf.get(name, None) for name in settings}
     for name, value in settings.items():
         conf.set(name, value)
     try:
-        writer = df.write.mode(mode).option("partitionOverwriteMode", overwrite).option("compression", "zstd")
-        writer.partitionBy(*columns).parquet(path)
+        yield
     finally:
         for name, value in before.items():
             if value is None:
@@ -123,6 +119,17 @@ def write_partitions(df: DataFrame, columns: Sequence[str], path: str, mode: str
                 conf.set(name, value)
 
 
+def write_partitions(df: DataFrame, columns: Sequence[str], path: str, mode: str = "errorifexists", overwrite: str = "static") -> None:
+    """Write ``df`` as one folder per partition.
+
+    Rows are expected to be grouped already, so that a task has few partitions
+    and can keep them all open instead of sorting (and spilling) its rows.
+    """
+    with fine_shares(df.sparkSession, **{"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARTITIONS)}):
+        writer = df.write.mode(mode).option("partitionOverwriteMode", overwrite).option("compression", "zstd")
+        writer.partitionBy(*columns).parquet(path)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
@@ -407,7 +414,8 @@ class Store:
     def materialize(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
         """Write ``df`` to a side folder of this run and read it back (cuts lineage)."""
         side = f"{self.root}/_side/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(side)
+        with fine_shares(self.spark):
+            df.write.parquet(side)
         return self.spark.read.schema(df.schema).parquet(side), side
 
     def materialize_partitioned(

@@ -200,3 +200,18 @@ def test_a_write_sorts_small_shares_however_few_partitions_the_session_has(spark
     assert written.count() == 50_000
     assert written.select("task").distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+def test_side_folders_are_written_from_small_shares_too(spark, scratch):
+    names = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {n: spark.conf.get(n) for n in names}
+    for n in names:
+        spark.conf.set(n, "1k")
+    try:
+        grouped = spark.range(50_000).groupBy(F.hash("id"), "id").count().withColumn("task", F.spark_partition_id())
+        kept, _ = Store(spark, scratch).materialize(grouped, "rows")
+    finally:
+        for n in names:
+            spark.conf.set(n, before[n])
+    assert kept.count() == 50_000
+    assert kept.select("task").distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))

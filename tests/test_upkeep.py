@@ -132,6 +132,20 @@ def test_only_missing_hours_are_asked_for_and_added(spark, loaded):
     assert upkeep.gap_backfill(store, src, "2024-06-12 11:59:00", upkeep.live_provider(failing)) == 0  # nothing is asked
 
 
+def test_answers_are_compared_with_the_requests_before_they_are_kept(spark, loaded, monkeypatch):
+    store, src = loaded
+    kept, materialize = {}, Store.materialize
+
+    def watched(self, df, label):
+        found = materialize(self, df, label)
+        kept[label] = sorted(map(str, (r["validdate"] for r in found[0].collect())))
+        return found
+
+    monkeypatch.setattr(Store, "materialize", watched)
+    assert upkeep.gap_backfill(store, src, "2024-06-12 11:59:00", upkeep.live_provider(answering)) == len(kept["gap-requests"])
+    assert kept["gap-answers"] == kept["gap-requests"]
+
+
 def test_locations_without_history_want_the_look_back(spark):
     src = fixtures.sources(spark)
     history = spark.createDataFrame([(52.52, 13.405, dt.datetime(2024, 6, 12, 8)), (48.1, 11.5, dt.datetime(2024, 6, 12, 14))], "latitude double, longitude double, validdate timestamp_ntz")
