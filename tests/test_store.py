@@ -208,7 +208,7 @@ def test_side_folders_are_written_from_small_shares_too(spark, scratch):
     for n in names:
         spark.conf.set(n, "1k")
     try:
-        grouped = spark.range(50_000).groupBy(F.hash("id"), "id").count().withColumn("task", F.spark_partition_id())
+        grouped = spark.range(50_000).groupBy((F.col("id") * 7).alias("key")).count().withColumn("task", F.spark_partition_id())
         kept, _ = Store(spark, scratch).materialize(grouped, "rows")
     finally:
         for n in names:
