@@ -45,7 +45,10 @@ LAYERS = ("config", "staging", "pstaging", "marts")
 # Partitions that a task writes at once; only a task with more of them sorts its rows first.
 OPEN_PARTITIONS = 100
 # Shares into which rows are shuffled for a write, at least; small ones are joined again, too large ones would spill.
-SHUFFLE_SHARES = 400
+# Up to 200 of them, a task writes each row to the file of its share at once; for more it gathers all its rows in memory first.
+SHUFFLE_SHARES = 200
+# Bytes of files that a task reads for a write, at most, so that what it gathers stays small with more shares too.
+READ_BYTES = 32 << 20
 # A partition of so many files is rewritten by the next merge instead of getting one more.
 MOST_FILES = 32
 # Shares into which the rows of one partition can be split for a merge.
@@ -96,16 +99,25 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     fs.create(p, True).close()
 
 
+def _bytes(spark: SparkSession, size: str) -> int:
+    """The number of bytes that a setting such as ``128m`` stands for."""
+    return spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @contextmanager
 def fine_shares(spark: SparkSession, **settings: str) -> Iterator[None]:
     """Shuffle what is written inside into shares small enough to be sorted in memory.
 
     What a task sorts then does not grow with the table, however few shuffle
-    partitions the session has.
+    partitions the session has, and neither does what it holds to deal its rows out.
     """
     conf = spark.conf
     shares = max(SHUFFLE_SHARES, int(conf.get("spark.sql.shuffle.partitions")))
-    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shares)} | settings
+    read = min(READ_BYTES, _bytes(spark, conf.get("spark.sql.files.maxPartitionBytes")))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shares),
+        "spark.sql.files.maxPartitionBytes": str(read),
+    } | settings
     before = {name: conf.get(name, None) for name in settings}
     for name, value in settings.items():
         conf.set(name, value)

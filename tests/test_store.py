@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from hourmart.sources.store import PARTITION_COLUMN, Store, write_partitions
+from hourmart.sources.store import PARTITION_COLUMN, Store, fine_shares, write_partitions
 
 D = dt.datetime
 SCHEMA = "lat double, lon double, validdate timestamp_ntz, value double, received_at timestamp_ntz"
@@ -215,3 +215,19 @@ def test_side_folders_are_written_from_small_shares_too(spark, scratch):
             spark.conf.set(n, before[n])
     assert kept.count() == 50_000
     assert kept.select("task").distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_write_deals_its_rows_out_without_gathering_them(spark):
+    read = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(read)
+    with fine_shares(spark):
+        # With more shares than this, Spark gathers all rows of a task in memory before it writes them.
+        assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) <= 200
+        assert int(spark.conf.get(read)) == 32 << 20
+    spark.conf.set(read, "1m")
+    try:
+        with fine_shares(spark):
+            assert int(spark.conf.get(read)) == 1 << 20
+        assert spark.conf.get(read) == "1m"
+    finally:
+        spark.conf.set(read, before)
