@@ -429,27 +429,27 @@ def per_location_incremental(
 
 # -- drift and corrections --------------------------------------------------------
 def outdated(landed: DataFrame, history: DataFrame) -> DataFrame:
-    """Keys whose newest delivery in ``landed`` (``newest_received``) the history does not reflect."""
+    """Keys whose newest delivery in ``landed`` (``newest_received``) the history does not reflect.
+
+    Deliveries and stored rows are grouped together, so both are shuffled once.
+    """
+    delivered = landed.select(*PROVIDER_KEYS, F.col("received_at").alias("newest_received"))
     stored = history.select(
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"),
         "validdate",
         F.col("load_timestamp").alias("stored_received"),
     )
-    joined = landed.join(stored, ["lat", "lon", "validdate"], "left")
+    latest = [F.max(c).alias(c) for c in ("newest_received", "stored_received")]
+    known = delivered.unionByName(stored, allowMissingColumns=True).groupBy(*PROVIDER_KEYS).agg(*latest)
     status = F.when(F.col("stored_received").isNull(), "missing").when(
         F.col("newest_received") > F.col("stored_received"), "stale"
     )
-    return joined.withColumn("status", status).where(F.col("status").isNotNull()).select(
+    return known.where("newest_received is not null").withColumn("status", status).where(F.col("status").isNotNull()).select(
         "lat", "lon", "validdate", "status", "stored_received", "newest_received"
     )
 
 
-def newest_landings(landed: DataFrame) -> DataFrame:
-    """When the newest delivery of each key landed."""
-    return landed.groupBy(*PROVIDER_KEYS).agg(F.max("received_at").alias("newest_received"))
-
-
 def history_drift(history: DataFrame, provider_rows: DataFrame, location_parameters: DataFrame) -> DataFrame:
     """Keys at active coordinates, up to the stored mark, whose stored version is outdated or missing.
 
@@ -460,7 +460,24 @@ def history_drift(history: DataFrame, provider_rows: DataFrame, location_paramet
     mark = history.select(F.max("validdate")).scalar()
     landed = provider_rows.where(F.col("validdate") <= mark)
     cond = (landed["lat"] == coords["latitude"]) & (landed["lon"] == coords["longitude"])
-    return outdated(newest_landings(landed.join(coords, cond, "left_semi")), history)
+    return outdated(landed.join(coords, cond, "left_semi"), history)
+
+
+def corrections_by(clock: dt.datetime | str, landed: DataFrame, drift: DataFrame) -> DataFrame:
+    """The deliveries by ``clock`` from which the newest of each key in ``drift`` can be taken.
+
+    A key's newest delivery landed at its ``newest_received``, so where all of
+    these are known by ``clock``, what landed before the first of them is not
+    read.  That is a pushed-down filter on the landed files.
+    """
+    newest, until = F.col("newest_received"), timestamp(clock)
+    first, later = drift.agg(F.min(newest), F.count_if(newest > until)).first()
+    if first is None:
+        return landed.limit(0)
+    found = landed.where(F.col("received_at") <= until)
+    if not later:
+        found = found.where(F.col("received_at") >= timestamp(first))
+    return found.join(drift, PROVIDER_KEYS, "left_semi")
 
 
 def late_correction_backfill(
@@ -485,17 +502,16 @@ def late_correction_backfill(
         checked = checked.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("taken", "up_to")})
     checked, kept = store.materialize(checked, "checked")
     fresh = cursors.landed_since(src.provider_rows.where(F.col("validdate") <= timestamp(mark)), checked)
-    landed, compared = store.materialize_partitioned(newest_landings(fresh), "validdate", "compared")
-    history = store.read(*HISTORY).where(store.in_partitions(store.partitions_of(landed)))
-    drift, side = store.materialize(outdated(store.strip(landed), history).select(*PROVIDER_KEYS), "drift")
+    history = store.read(*HISTORY).where(store.in_partitions(store.partitions_of(store.with_partitions(fresh, "validdate"))))
+    drift, side = store.materialize(outdated(fresh, history).select(*PROVIDER_KEYS, "newest_received"), "drift")
     specs = cfg.collect_specs(src.data_parameters)
-    corrections = fresh.where(F.col("received_at") <= timestamp(clock)).join(drift, PROVIDER_KEYS, "left_semi")
+    corrections = corrections_by(clock, fresh, drift)
     requested = [headers.Spec(s).provider_column for s in specs]
     append_staging(store, latest_provider_rows(corrections).select(*PROVIDER_KEYS, *requested), specs, clock)
     model_build(store, src)
     empty_staging(store)
     cursors.move_cursors(store, CHECKED_LANDINGS, checked, timestamp(clock), timestamp(mark))
-    for folder in (kept, compared, side):
+    for folder in (kept, side):
         store.release(folder)
 
 

@@ -227,6 +227,32 @@ def test_later_corrections_are_found_among_new_landings_only(spark, scratch):
     assert len(content(store, jobs.HISTORY)) == len(third)
 
 
+def test_corrections_are_read_from_the_first_newest_delivery_on(spark):
+    at = lambda hour: dt.datetime(2024, 6, 2, hour)
+    rows = [(1.0, 2.0, at(0), at(k)) for k in (1, 3, 5)] + [(3.0, 4.0, at(0), at(k)) for k in (2, 4)]
+    landed = spark.createDataFrame(rows, "lat double, lon double, validdate timestamp_ntz, received_at timestamp_ntz")
+    drift = landed.groupBy("lat", "lon", "validdate").agg(F.max("received_at").alias("newest_received"))
+    hours = lambda clock, drift: sorted(r["received_at"].hour for r in jobs.corrections_by(clock, landed, drift).collect())
+    assert hours("2024-06-02 06:00:00", drift) == [4, 5]
+    assert hours("2024-06-02 04:30:00", drift) == [1, 2, 3, 4]  # one key's newest is still to come
+    assert hours("2024-06-02 06:00:00", drift.where("lat = 1")) == [5]
+    assert hours("2024-06-02 06:00:00", drift.where("false")) == []
+
+
+def test_outdated_keys_are_found_with_one_shuffle(spark):
+    at = lambda hour: dt.datetime(2024, 6, 2, hour)
+    rows = [(float(k), 2.0, at(0), at(hour)) for k in range(4) for hour in (1, 3)]
+    landed = spark.createDataFrame(rows, "lat double, lon double, validdate timestamp_ntz, received_at timestamp_ntz")
+    stored = [(0.0, 2.0, at(0), at(3)), (1.0, 2.0, at(0), at(1)), (2.0, 2.0, at(0), at(4)), (9.0, 2.0, at(0), at(1))]
+    history = spark.createDataFrame(stored, "latitude double, longitude double, validdate timestamp_ntz, load_timestamp timestamp_ntz")
+    found = jobs.outdated(landed, history)
+    assert sorted((r["lat"], r["status"], r["stored_received"], r["newest_received"]) for r in found.collect()) == [
+        (1.0, "stale", at(1), at(3)), (3.0, "missing", None, at(3)),
+    ]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+
+
 # -- variables -----------------------------------------------------------------------------
 def test_a_new_variable_is_filled_and_then_carried(spark, loaded):
     store, src = loaded
