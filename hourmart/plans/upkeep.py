@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourmart.functions.keys import location_key
 from hourmart.functions.measures import PROVIDER_KEYS, epoch_hours, hours_to_ts
 from hourmart.operators import config as cfg
 from hourmart.operators import headers, models, places, profiles, spatial, versions
@@ -247,12 +248,15 @@ def store_location_versions(store: Store, location_parameters: DataFrame, locati
 def fact_location_drift(store: Store, location_parameters: DataFrame) -> DataFrame:
     """Facts whose location key no row of the location dimension has, with the nearest configured location.
 
-    The search runs once for each pair of coordinates, not for each fact.
+    The search runs once for each pair of coordinates, not for each fact.  A
+    fact's location key is that of its history row's coordinates, so only
+    history at such coordinates is joined with the facts.
     """
     known = store.read(*jobs.D_LOCATION).select("location_id").distinct()
     drifted = jobs.stored_table(store, jobs.FACT).select("weather_data_id", "location_id").join(known, "location_id", "left_anti")
     history = jobs.stored_table(store, jobs.HISTORY).select("weather_data_id", "latitude", "longitude", "validdate")
-    listed = drifted.join(history, "weather_data_id")
+    elsewhere = history.join(known, location_key("latitude", "longitude") == known["location_id"], "left_anti")
+    listed = drifted.join(elsewhere, "weather_data_id")
     pairs = listed.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).distinct()
     near = spatial.nearest_location(pairs, location_parameters)
     nearest = near.select(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), F.col("id").alias("nearest_id"), "distance_km")

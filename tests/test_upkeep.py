@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hourmart.operators import units, versions
+from hourmart.operators import models, units, versions
 from hourmart.operators.latest import latest_provider_rows
 from hourmart.plans import cursors, jobs, upkeep
 from hourmart.sources.schemas import CONFIGURATION_PARAMETERS, DATA_PARAMETERS, WEATHER_RAW
@@ -253,6 +253,18 @@ def test_outdated_keys_are_found_with_one_shuffle(spark):
     assert "Join" not in plan
 
 
+def test_only_history_at_unknown_locations_is_joined_with_drifted_facts(spark, loaded):
+    store, src = loaded
+    moved = src.location_parameters.withColumn("latitude", F.when(F.col("latitude") == 52.52, 52.53).otherwise(F.col("latitude")))
+    store.replace(*jobs.D_LOCATION, models.dim_location(moved))
+    found = upkeep.fact_location_drift(store, moved)
+    stored = jobs.stored_table(store, jobs.HISTORY).where("latitude = 52.52")
+    assert {r["weather_data_id"] for r in found.collect()} == {r["weather_data_id"] for r in stored.collect()} != set()
+    assert {r["latitude"] for r in found.collect()} == {52.52}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftAnti") >= 2 * plan.count("Join Inner, (weather_data_id") > 0
+
+
 # -- variables -----------------------------------------------------------------------------
 def test_a_new_variable_is_filled_and_then_carried(spark, loaded):
     store, src = loaded
